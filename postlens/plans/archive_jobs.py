@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from postlens.operators import analytics, lookups, select, text, windows
 from postlens.plans import results, rollups
 from postlens.plans.results import ResultSettings
+from postlens.session import checkpoint_dir
 from postlens.sources import feed, lookups as lookup_sources
 from postlens.sources.archive import read_post_archive, read_table
 
@@ -272,8 +273,15 @@ def enriched_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_results(spark: SparkSession, data_dir: str, settings: ResultSettings = ARCHIVE_SETTINGS
                     ) -> dict[str, DataFrame]:
-    """The ten result tables over the whole archive."""
-    return results.result_tables(enriched_archive(spark, data_dir), lexicons(spark, data_dir), settings)
+    """The ten result tables over the whole archive.
+
+    The enriched posts are checkpointed once (written to the shared
+    checkpoint folder), so the ten results share one scan and one
+    enrichment instead of repeating them.
+    """
+    checkpoint_dir(spark)
+    enriched = enriched_archive(spark, data_dir).checkpoint(eager=True)
+    return results.result_tables(enriched, lexicons(spark, data_dir), settings)
 
 
 # --- raw feed ingest -------------------------------------------------------------

@@ -89,3 +89,26 @@ def long_results(tables: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Data columns of each stored result table, as DDL.
+_COUNT = "window_start timestamp, window_end timestamp, {label}, cnt bigint, first_ts timestamp"
+RESULT_SCHEMAS = {
+    "hashtags": (_COUNT.format(label="hashtag string")),
+    "count": (_COUNT.format(label="post_type string")),
+    "links": (_COUNT.format(label="link_url string")),
+    "source": ("window_start timestamp, window_end timestamp, app string, app_url string, cnt bigint, "
+                      "first_ts timestamp"),
+    "gender": (_COUNT.format(label="gender string")),
+    "geo": ("window_start timestamp, window_end timestamp, cnt bigint, first_ts timestamp, location string, "
+                   "town string, area string, region string, country string, lat double, lon double, "
+                   "accuracy int, iso_code string"),
+    "profile-topics": ("window_start timestamp, window_end timestamp, word string, is_hashtag boolean, "
+                              "cnt bigint, first_ts timestamp"),
+    "profile-bigrams": (_COUNT.format(label="bigram string")),
+    "influencers": ("window_start timestamp, window_end timestamp, rank int, followers bigint, "
+                           "screen_name string, account_name string, img_url string"),
+    "retweets": ("window_start timestamp, window_end timestamp, rank int, retweet_count bigint, "
+                        "post_id bigint, screen_name string, account_name string, img_url string, text string, "
+                        "permalink string"),
+}

@@ -42,21 +42,13 @@ def _dated(df: DataFrame) -> DataFrame:
     return df.withColumn("date", F.to_date("window_start"))
 
 
-def ensure_table(spark: SparkSession, root: str, result: str, schema: T.StructType | str,
-                 extra_partitions: tuple[str, ...] = ()) -> None:
-    """Create an empty result table with ``schema`` (a struct or DDL) when its folder holds none."""
-    if isinstance(schema, str):
-        schema = spark.createDataFrame([], schema).schema
-    path = table_location(root, result)
-    try:
-        spark.read.parquet(path).schema
-        return
-    except Exception:
-        pass
-    fields = list(schema.fields) + [T.StructField("date", T.DateType())] + [
-        T.StructField(p, T.LongType()) for p in extra_partitions]
-    empty = spark.createDataFrame([], T.StructType(fields))
-    empty.write.mode("append").partitionBy("date", *extra_partitions).parquet(path)
+def ensure_table(spark: SparkSession, root: str, result: str) -> None:
+    """Create the result table's folder when it is missing (readers supply the schema)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_location(root, result))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        fs.mkdirs(path)
 
 
 def replace_dates(df: DataFrame, root: str, result: str) -> None:
@@ -74,7 +66,14 @@ def write_batch(df: DataFrame, root: str, result: str, batch_id: int) -> None:
                .partitionBy("date", "batch").parquet(path))
 
 
-def read_result(spark: SparkSession, root: str, result: str) -> DataFrame:
-    """A result table without its storage partition columns."""
-    df = spark.read.parquet(table_location(root, result))
+def read_result(spark: SparkSession, root: str, result: str, schema: str | None = None) -> DataFrame:
+    """A result table without its storage partition columns.
+
+    With ``schema`` (DDL of the data columns) an empty or just-created table
+    reads as an empty DataFrame instead of failing schema inference.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(table_location(root, result))
     return df.drop("date", "batch")

@@ -138,38 +138,17 @@ def run_results(enriched: DataFrame, lexicons: DataFrame, settings: StreamSettin
     return queries
 
 
+def read_result_tables(spark: SparkSession, target_root: str, names=tuple(results.RESULTS)) -> dict[str, DataFrame]:
+    """The written result tables, read with their known schemas."""
+    return {n: store.read_result(spark, target_root, n, results.RESULT_SCHEMAS[n]) for n in names}
+
+
 def read_long_results(spark: SparkSession, target_root: str, names=tuple(results.RESULTS)) -> DataFrame:
     """The written result tables in the long (result, window_start, window_end, label, cnt) form."""
-    return results.long_results({n: store.read_result(spark, target_root, n) for n in names})
+    return results.long_results(read_result_tables(spark, target_root, names))
 
 
 def ensure_result_tables(spark: SparkSession, target_root: str, names=tuple(results.RESULTS)) -> None:
-    """Create every missing result table (empty, with its schema) before the first write."""
+    """Create every missing result table before the first write."""
     for name in names:
-        store.ensure_table(spark, target_root, name, RESULT_SCHEMAS[name], extra_partitions=("batch",))
-
-
-def _schema(ddl: str) -> str:
-    return ddl
-
-
-_COUNT = "window_start timestamp, window_end timestamp, {label}, cnt bigint, first_ts timestamp"
-RESULT_SCHEMAS = {
-    "hashtags": _schema(_COUNT.format(label="hashtag string")),
-    "count": _schema(_COUNT.format(label="post_type string")),
-    "links": _schema(_COUNT.format(label="link_url string")),
-    "source": _schema("window_start timestamp, window_end timestamp, app string, app_url string, cnt bigint, "
-                      "first_ts timestamp"),
-    "gender": _schema(_COUNT.format(label="gender string")),
-    "geo": _schema("window_start timestamp, window_end timestamp, cnt bigint, first_ts timestamp, location string, "
-                   "town string, area string, region string, country string, lat double, lon double, "
-                   "accuracy int, iso_code string"),
-    "profile-topics": _schema("window_start timestamp, window_end timestamp, word string, is_hashtag boolean, "
-                              "cnt bigint, first_ts timestamp"),
-    "profile-bigrams": _schema(_COUNT.format(label="bigram string")),
-    "influencers": _schema("window_start timestamp, window_end timestamp, rank int, followers bigint, "
-                           "screen_name string, account_name string, img_url string"),
-    "retweets": _schema("window_start timestamp, window_end timestamp, rank int, retweet_count bigint, "
-                        "post_id bigint, screen_name string, account_name string, img_url string, text string, "
-                        "permalink string"),
-}
+        store.ensure_table(spark, target_root, name)
