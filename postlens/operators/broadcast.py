@@ -17,19 +17,49 @@ MAX_BROADCAST_ROWS = 2_000_000
 _KEY = "__lookup_key"
 
 
-_checked: dict[tuple[int, int], bool] = {}
+_memo: dict[tuple[str, int, int], list] = {}
+
+
+def _remembered(kind: str, df: DataFrame, bound: int, compute):
+    """``compute()`` once per (kind, logical plan, bound) in this process.
+
+    A lookup reused by several jobs in one session is then read once.  The
+    plan hash only narrows the search; ``sameSemantics`` confirms the match.
+    """
+    entries = _memo.setdefault((kind, df.semanticHash(), bound), [])
+    for seen, value in entries:
+        if seen.sameSemantics(df):
+            return value
+    value = compute()
+    entries.append((df, value))
+    return value
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1).
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return _remembered("rows", df, max_rows, lambda: df.limit(max_rows + 1).count() <= max_rows)
+
 
-    The answer is remembered per logical plan, so a lookup reused by several
-    jobs in one session is counted once.
+# Largest lookup (distinct values) that is embedded as a hash set in the plan.
+MAX_SET_VALUES = 200_000
+
+
+def lookup_values(df: DataFrame, col: str, max_values: int = MAX_SET_VALUES) -> list:
+    """The distinct values of a small lookup column, checked against ``max_values``.
+
+    Used with ``Column.isin``: above ten values Catalyst plans the test as a
+    hash-set lookup (``InSet``), so each probe costs O(1) whatever the list
+    size.  The values are shipped inside the plan, like a broadcast.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+
+    def compute() -> list:
+        rows = values.limit(max_values + 1).collect()
+        if len(rows) > max_values:
+            raise ValueError(f"lookup column {col!r} has more than {max_values} values")
+        return sorted(r[0] for r in rows)
+
+    return _remembered("values", values, max_values, compute)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

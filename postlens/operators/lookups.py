@@ -1,8 +1,8 @@
 """Dictionary lookups: geocoding free-text locations and name-based gender labels.
 
-Both fold their (size-checked) lookup table into one broadcast row of maps
-and look values up inside each post row, so the post side is never
-shuffled or exploded - the same plan works on a stream.
+Both keep the post side narrow - never shuffled or exploded - so the same
+plan works on a stream: membership is tested inside the row against a
+size-checked hash set, and values come from a broadcast hash join.
 """
 
 from __future__ import annotations
@@ -11,18 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import java_trim
-from postlens.operators.broadcast import attach_row, lookup_row
+from postlens.operators.broadcast import checked_broadcast, lookup_values
 
 PLACE_FIELDS = ("location", "town", "area", "region", "country", "lat", "lon", "accuracy", "iso_code")
 
 
-def gazetteer_row(gazetteer: DataFrame) -> DataFrame:
-    """One row holding ``__places``: alias -> best-priority place struct."""
-    place = F.struct(F.col("priority"), *[F.col(c) for c in PLACE_FIELDS])
-    best = gazetteer.groupBy("alias").agg(F.min_by(place, F.col("priority")).alias("place"))
-    return lookup_row(best, F.map_from_entries(F.collect_list(F.struct("alias", "place"))).alias("__places"))
-
-
 def resolve_locations(posts: DataFrame, gazetteer: DataFrame, col: str = "profile_location") -> DataFrame:
     """Add the place columns resolved from ``col``.
 
@@ -30,40 +23,48 @@ def resolve_locations(posts: DataFrame, gazetteer: DataFrame, col: str = "profil
     the parts that equal an alias, the best (lowest) priority wins, then the
     leftmost part; parts never disambiguate each other.  No match gives ''
     strings, null coordinates and accuracy 0.
+
+    Per priority, the leftmost matching part is found inside the row with a
+    hash-set test against that priority's (size-checked) aliases; the place
+    fields then come from a broadcast hash join on (priority, alias).
     """
-    places = F.col("__places")
-    parts = F.transform(F.split(F.lower(F.coalesce(F.col(col), F.lit(""))), ","), lambda p: java_trim(p))
-    found = F.transform(parts, lambda p, i: F.struct(F.try_element_at(places, p).alias("g"), i.alias("pos")))
-    hits = F.filter(found, lambda c: c["g"].isNotNull())
-    best = F.array_min(F.transform(hits, lambda c: F.struct(c["g"]["priority"].alias("priority"),
-                                                             c["pos"].alias("pos"), c["g"].alias("g"))))
-    joined = attach_row(posts, gazetteer_row(gazetteer)).withColumn("__best", best)
-    g = F.col("__best.g")
-    strings = {c: F.coalesce(g[c], F.lit("")) for c in ("location", "town", "area", "region", "country", "iso_code")}
-    out = joined.select(
-        *[c for c in posts.columns if c not in PLACE_FIELDS],
-        strings["location"].alias("location"), strings["town"].alias("town"), strings["area"].alias("area"),
-        strings["region"].alias("region"), strings["country"].alias("country"),
-        g["lat"].alias("lat"), g["lon"].alias("lon"),
-        F.coalesce(g["accuracy"], F.lit(0)).cast("int").alias("accuracy"),
-        strings["iso_code"].alias("iso_code"),
-    )
-    return out
+    priorities = lookup_values(gazetteer, "priority")
+    aliases = {p: lookup_values(gazetteer.where(F.col("priority") == p), "alias") for p in priorities}
+    parts = F.col("__parts")
 
+    def member_of(values: list):
+        return lambda x: x.isin(values)
 
-def names_row(lexicons: DataFrame) -> DataFrame:
-    """One row holding ``__names``: lower-cased first name -> 'Male' or 'Female'."""
-    names = lexicons.where(F.col("lexicon") == "name")
-    return lookup_row(names, F.map_from_entries(F.collect_list(F.struct("term", "label"))).alias("__names"))
+    found = [(p, F.get(F.filter(parts, member_of(aliases[p])), 0)) for p in priorities]
+    chosen_priority = F.coalesce(*[F.when(m.isNotNull(), F.lit(p)) for p, m in found], F.lit(None).cast("int"))
+    chosen_alias = F.coalesce(*[m for _, m in found], F.lit(None).cast("string"))
+    base = [c for c in posts.columns if c not in PLACE_FIELDS]
+    with_parts = posts.select(
+        *base, F.transform(F.split(F.lower(F.coalesce(F.col(col), F.lit(""))), ","), java_trim).alias("__parts"))
+    keyed = with_parts.select(*base, chosen_priority.cast("int").alias("__priority"), chosen_alias.alias("__alias"))
+    places = gazetteer.select(F.col("priority").cast("int").alias("__priority"), F.col("alias").alias("__alias"),
+                              *[F.col(c).alias(f"__g_{c}") for c in PLACE_FIELDS])
+    joined = keyed.join(checked_broadcast(places), ["__priority", "__alias"], "left")
+    g = {c: F.col(f"__g_{c}") for c in PLACE_FIELDS}
+    strings = {c: F.coalesce(g[c], F.lit("")).alias(c) for c in ("location", "town", "area", "region", "country",
+                                                                   "iso_code")}
+    return joined.select(
+        *base, strings["location"], strings["town"], strings["area"], strings["region"], strings["country"],
+        g["lat"].alias("lat"), g["lon"].alias("lon"),
+        F.coalesce(g["accuracy"], F.lit(0)).cast("int").alias("accuracy"), strings["iso_code"])
 
 
 def label_gender(posts: DataFrame, lexicons: DataFrame, col: str = "account_name") -> DataFrame:
     """Add ``gender``: the label of the lower-cased display name's first word, else ''.
 
     The first word is the text before the first space, with no trimming, so
-    a leading space or a name of only spaces gives ''.
+    a leading space or a name of only spaces gives ''.  The label comes from
+    a broadcast hash join with the (size-checked) name list.
     """
+    names = (lexicons.where(F.col("lexicon") == "name")
+             .select(F.col("term").alias("__first"), F.col("label").alias("__label")))
+    base = [c for c in posts.columns if c != "gender"]
     first = F.substring_index(F.lower(F.coalesce(F.col(col), F.lit(""))), " ", 1)
-    label = F.when(first == "", F.lit("")).otherwise(F.coalesce(F.try_element_at(F.col("__names"), first), F.lit("")))
-    joined = attach_row(posts, names_row(lexicons))
-    return joined.select(*[c for c in posts.columns if c != "gender"], label.alias("gender"))
+    joined = posts.select(*base, first.alias("__first")).join(checked_broadcast(names), "__first", "left")
+    label = F.when(F.col("__first") == "", F.lit("")).otherwise(F.coalesce(F.col("__label"), F.lit("")))
+    return joined.select(*base, label.alias("gender"))

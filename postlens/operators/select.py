@@ -3,7 +3,7 @@
 Tracking filters (terms, followed users, languages), the post-type label,
 author credit, recent retweets, and the exploded hashtag, link and
 posting-app rows the windowed counts read.  All are narrow (no shuffle);
-the rule tables are folded into one broadcast row.
+the (size-checked) tracking rules ride in the plan as literals and hash sets.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.broadcast import attach_row, lookup_row
+from postlens.operators.broadcast import lookup_values
 
 # --- tracking filters ---------------------------------------------------------
 
@@ -34,35 +34,35 @@ def term_tokens(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{Nd}#_]+"), lambda t: t != "")
 
 
-def track_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Posts that match any tracked term (column ``term``, already normalised).
+def _term_words(terms: DataFrame) -> list[list[str]]:
+    words = [[w for w in t.split(" ") if w] for t in lookup_values(terms, "term")]
+    return [w for w in words if w]
 
-    A term matches when each of its space-separated words matches a token of
-    the post text, in any order.  No terms keep no posts.
-    """
-    return _filter_by(posts, _terms_row(terms), "__terms", lambda p: _term_match(term_tokens(p["text"]), p["__terms"]))
 
+def _terms_column(words: list[list[str]]) -> Column:
+    return F.array(*[F.array(*[F.lit(w) for w in term]) for term in words]).cast("array<array<string>>")
 
-def _terms_row(terms: DataFrame) -> DataFrame:
-    return lookup_row(terms, F.collect_set(F.filter(F.split("term", " "), lambda w: w != "")).alias("__terms"))
 
+def track_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Posts that match any tracked term (column ``term``, already normalised).
 
-def _filter_by(posts: DataFrame, row: DataFrame, col: str, predicate) -> DataFrame:
-    joined = attach_row(posts, row)
-    return joined.where(predicate(joined)).drop(col)
+    A term matches when each of its space-separated words matches a token of
+    the post text, in any order.  No terms keep no posts.  The (size-checked)
+    terms ride in the plan; the tokens are split once per post.
+    """
+    words = _term_words(terms)
+    with_tokens = posts.withColumn("__tokens", term_tokens(F.col("text")))
+    return with_tokens.where(_term_match(F.col("__tokens"), _terms_column(words))).drop("__tokens")
 
 
 def follow_users(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Posts written by a followed author (``users.user_id``); a broadcast semi join."""
-    from postlens.operators.broadcast import checked_broadcast
-    return (posts.join(checked_broadcast(users.select("user_id").distinct()), "user_id", "left_semi")
-            .select(*posts.columns))
+    """Posts written by a followed author (``users.user_id``): a hash-set test on ``user_id``."""
+    return posts.where(F.coalesce(F.col("user_id").isin(lookup_values(users, "user_id")), F.lit(False)))
 
 
 def filter_languages(posts: DataFrame, langs: DataFrame) -> DataFrame:
     """Posts whose lower-cased ``lang`` is listed (``langs.lang``, lower-cased)."""
-    row = lookup_row(langs, F.collect_set("lang").alias("__langs"))
-    return _filter_by(posts, row, "__langs", lambda p: F.array_contains(p["__langs"], F.lower(p["lang"])))
+    return posts.where(F.coalesce(F.lower("lang").isin(lookup_values(langs, "lang")), F.lit(False)))
 
 
 def tracked_posts(posts: DataFrame, terms: DataFrame, users: DataFrame, langs: DataFrame) -> DataFrame:
@@ -70,25 +70,18 @@ def tracked_posts(posts: DataFrame, terms: DataFrame, users: DataFrame, langs: D
 
     A kind with no rules leaves its clause out; with no rules every post is kept.
     """
-    row = lookup_row(
-        terms.select(F.col("term"), F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("string").alias("lang"))
-        .unionByName(users.select(F.lit(None).cast("string").alias("term"), "user_id", F.lit(None).cast("string").alias("lang")))
-        .unionByName(langs.select(F.lit(None).cast("string").alias("term"), F.lit(None).cast("bigint").alias("user_id"), "lang")),
-        F.collect_set(F.filter(F.split("term", " "), lambda w: w != "")).alias("__terms"),
-        F.collect_set("user_id").alias("__users"),
-        F.collect_set("lang").alias("__langs"),
-    )
-
-    def predicate(p):
-        n_terms, n_users, n_langs = F.size(p["__terms"]), F.size(p["__users"]), F.size(p["__langs"])
-        by_term = _term_match(term_tokens(p["text"]), p["__terms"])
-        by_user = F.array_contains(p["__users"], p["user_id"])
-        first = F.when((n_terms == 0) & (n_users == 0), True).otherwise(by_term | by_user)
-        second = F.when(n_langs == 0, True).otherwise(F.coalesce(F.array_contains(p["__langs"], F.lower(p["lang"])), F.lit(False)))
-        return first & second
-
-    joined = attach_row(posts, row)
-    return joined.where(predicate(joined)).drop("__terms", "__users", "__langs")
+    words = _term_words(terms)
+    user_ids = lookup_values(users, "user_id")
+    languages = lookup_values(langs, "lang")
+    keep = F.lit(True)
+    if words or user_ids:
+        by_term = _term_match(F.col("__tokens"), _terms_column(words)) if words else F.lit(False)
+        by_user = F.coalesce(F.col("user_id").isin(user_ids), F.lit(False)) if user_ids else F.lit(False)
+        keep = by_term | by_user
+    if languages:
+        keep = keep & F.coalesce(F.lower("lang").isin(languages), F.lit(False))
+    with_tokens = posts.withColumn("__tokens", term_tokens(F.col("text")))
+    return with_tokens.where(keep).drop("__tokens")
 
 
 # --- labels and projections ---------------------------------------------------

@@ -8,8 +8,8 @@
   clause breaks or stock phrases.
 
 The token arrays are built and filtered inside each row with Spark's
-higher-order functions, and the stop lists ride along as one broadcast row
-of maps, so no text job shuffles.
+higher-order functions, and stop-list membership is an ``isin`` over the
+size-checked list (a hash-set probe per token), so no text job shuffles.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import java_trim, split_keep_leading
-from postlens.operators.broadcast import attach_row, lookup_row
+from postlens.operators.broadcast import lookup_values
 
 # Token delimiters: ASCII white space (as in a JVM regex \s), comma, full stop, semicolon.
 WORD_DELIMITERS = r" \t\n\x0B\f\r,.;"
@@ -45,15 +45,13 @@ def normalized_tokens(df: DataFrame, col: str = "text", keep: tuple[str, ...] =
     return df.select(*keep, F.posexplode(cleaned_words(F.col(col))).alias("pos", "word"))
 
 
-def stop_row(lexicons: DataFrame, *lexicon_names: str) -> DataFrame:
-    """One row with a map ``__stop_<name>`` (term -> true) per named lexicon."""
-    aggs = [F.map_from_entries(F.collect_list(F.when(F.col("lexicon") == name, F.struct(F.col("term"), F.lit(True)))))
-            .alias(f"__stop_{name}") for name in lexicon_names]
-    return lookup_row(lexicons.where(F.col("lexicon").isin(*lexicon_names)), *aggs)
+def stop_terms(lexicons: DataFrame, lexicon: str) -> list[str]:
+    """Terms of one lexicon (size-checked), for hash-set membership tests."""
+    return lookup_values(lexicons.where(F.col("lexicon") == lexicon), "term")
 
 
-def _not_in(stop: Column, word: Column) -> Column:
-    return ~F.coalesce(F.try_element_at(stop, word), F.lit(False))
+def _not_in(terms: list[str], word: Column) -> Column:
+    return ~F.coalesce(word.isin(terms), F.lit(False))
 
 
 def content_words(df: DataFrame, lexicons: DataFrame, col: str = "profile_text", lexicon: str = "profile",
@@ -62,10 +60,10 @@ def content_words(df: DataFrame, lexicons: DataFrame, col: str = "profile_text",
 
     Stop entries compare as written, after cleaning: "i've" becomes 'ive' and stays.
     """
-    stop = f"__stop_{lexicon}"
-    joined = attach_row(df, stop_row(lexicons, lexicon))
-    words = F.filter(cleaned_words(F.col(col)), lambda w: _not_in(F.col(stop), w))
-    return joined.select(*keep, F.posexplode(words).alias("pos", "word"))
+    stop = stop_terms(lexicons, lexicon)
+    words = F.filter(F.col("__words"), lambda w: _not_in(stop, w))
+    return (df.select(*keep, cleaned_words(F.col(col)).alias("__words"))
+            .select(*keep, F.posexplode(words).alias("pos", "word")))
 
 
 def _pairs(tokens: Column) -> Column:
@@ -82,11 +80,10 @@ def text_bigrams(df: DataFrame, lexicons: DataFrame, col: str = "text", keep: tu
     Pairing comes before filtering, so the words either side of a stop word
     never form a pair.  Output: ``keep`` columns, pos (the first token's index) and bigram.
     """
-    stop = F.col("__stop_general")
-    joined = attach_row(df, stop_row(lexicons, "general"))
+    stop = stop_terms(lexicons, "general")
     pairs = F.filter(_pairs(F.col("__tokens")),
                      lambda p: _not_in(stop, F.lower(p["a"])) & _not_in(stop, F.lower(p["b"])))
-    return (joined.select(*keep, "__stop_general", word_tokens(F.col(col)).alias("__tokens"))
+    return (df.select(*keep, word_tokens(F.col(col)).alias("__tokens"))
             .select(*keep, F.explode(pairs).alias("p"))
             .select(*keep, F.col("p.i").alias("pos"), F.lower(F.concat_ws(" ", "p.a", "p.b")).alias("bigram")))
 
@@ -100,8 +97,7 @@ def profile_bigrams(df: DataFrame, lexicons: DataFrame, col: str = "profile_text
     order) and kept when longer than 3 characters, free of ', ' and '. ', and
     not a stock phrase.  Output: ``keep`` columns, pos and bigram.
     """
-    general, phrases = F.col("__stop_general"), F.col("__stop_bigram")
-    joined = attach_row(df, stop_row(lexicons, "general", "bigram"))
+    general, phrases = stop_terms(lexicons, "general"), stop_terms(lexicons, "bigram")
     tokens = F.col("__tokens")
 
     def usable(t):
@@ -114,7 +110,6 @@ def profile_bigrams(df: DataFrame, lexicons: DataFrame, col: str = "profile_text
     kept = F.filter(joined_text, lambda p: (F.length(p["bigram"]) > 3)
                     & ~p["bigram"].contains(", ") & ~p["bigram"].contains(". ")
                     & _not_in(phrases, p["bigram"]))
-    with_tokens = joined.select(*keep, "__stop_general", "__stop_bigram",
-                                split_keep_leading(java_trim(F.col(col)), PHRASE_DELIMITERS).alias("__tokens"))
+    with_tokens = df.select(*keep, split_keep_leading(java_trim(F.col(col)), PHRASE_DELIMITERS).alias("__tokens"))
     return (with_tokens.select(*keep, F.explode(kept).alias("p"))
             .select(*keep, F.col("p.i").alias("pos"), F.col("p.bigram").alias("bigram")))
