@@ -1,6 +1,7 @@
 """Reusable column expressions built only from Spark's built-in functions."""
 
 from postlens.functions.core import (
+    bind,
     blank_to_empty,
     first_order,
     java_trim,
@@ -10,6 +11,7 @@ from postlens.functions.core import (
 )
 
 __all__ = [
+    "bind",
     "blank_to_empty",
     "first_order",
     "java_trim",

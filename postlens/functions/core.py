@@ -47,3 +47,14 @@ def window_bounds(window_col: str = "window") -> list[Column]:
 def first_order(*cols: str) -> Column:
     """The order that defines 'first' and 'last' rows: (ts, id[, pos])."""
     return F.struct(*[F.col(c) for c in (cols or ("ts", "id"))])
+
+
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and hand it to ``body`` (a let-binding).
+
+    Catalyst substitutes a projected alias into every place that refers to
+    it, so an expensive value (a regex split) used several times inside
+    lambdas would be recomputed each time.  Passing it through a one-element
+    ``transform`` binds it to a lambda variable instead.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

@@ -7,10 +7,10 @@ size-checked hash set, and values come from a broadcast hash join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions import java_trim
+from postlens.functions import bind, java_trim
 from postlens.operators.broadcast import checked_broadcast, lookup_values
 
 PLACE_FIELDS = ("location", "town", "area", "region", "country", "lat", "lon", "accuracy", "iso_code")
@@ -30,18 +30,20 @@ def resolve_locations(posts: DataFrame, gazetteer: DataFrame, col: str = "profil
     """
     priorities = lookup_values(gazetteer, "priority")
     aliases = {p: lookup_values(gazetteer.where(F.col("priority") == p), "alias") for p in priorities}
-    parts = F.col("__parts")
 
     def member_of(values: list):
         return lambda x: x.isin(values)
 
-    found = [(p, F.get(F.filter(parts, member_of(aliases[p])), 0)) for p in priorities]
-    chosen_priority = F.coalesce(*[F.when(m.isNotNull(), F.lit(p)) for p, m in found], F.lit(None).cast("int"))
-    chosen_alias = F.coalesce(*[m for _, m in found], F.lit(None).cast("string"))
+    def choose(parts: Column) -> Column:
+        found = [(p, F.get(F.filter(parts, member_of(aliases[p])), 0)) for p in priorities]
+        priority = F.coalesce(*[F.when(m.isNotNull(), F.lit(p)) for p, m in found], F.lit(None).cast("int"))
+        alias = F.coalesce(*[m for _, m in found], F.lit(None).cast("string"))
+        return F.struct(priority.cast("int").alias("p"), alias.alias("a"))
+
     base = [c for c in posts.columns if c not in PLACE_FIELDS]
-    with_parts = posts.select(
-        *base, F.transform(F.split(F.lower(F.coalesce(F.col(col), F.lit(""))), ","), java_trim).alias("__parts"))
-    keyed = with_parts.select(*base, chosen_priority.cast("int").alias("__priority"), chosen_alias.alias("__alias"))
+    split_parts = F.transform(F.split(F.lower(F.coalesce(F.col(col), F.lit(""))), ","), java_trim)
+    keyed = posts.select(*base, bind(split_parts, choose).alias("__best")).select(
+        *base, F.col("__best.p").alias("__priority"), F.col("__best.a").alias("__alias"))
     places = gazetteer.select(F.col("priority").cast("int").alias("__priority"), F.col("alias").alias("__alias"),
                               *[F.col(c).alias(f"__g_{c}") for c in PLACE_FIELDS])
     joined = keyed.join(checked_broadcast(places), ["__priority", "__alias"], "left")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions import bind
 from postlens.operators.broadcast import lookup_values
 
 # --- tracking filters ---------------------------------------------------------
@@ -50,9 +51,8 @@ def track_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
     the post text, in any order.  No terms keep no posts.  The (size-checked)
     terms ride in the plan; the tokens are split once per post.
     """
-    words = _term_words(terms)
-    with_tokens = posts.withColumn("__tokens", term_tokens(F.col("text")))
-    return with_tokens.where(_term_match(F.col("__tokens"), _terms_column(words))).drop("__tokens")
+    terms_col = _terms_column(_term_words(terms))
+    return posts.where(bind(term_tokens(F.col("text")), lambda tokens: _term_match(tokens, terms_col)))
 
 
 def follow_users(posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -75,13 +75,14 @@ def tracked_posts(posts: DataFrame, terms: DataFrame, users: DataFrame, langs: D
     languages = lookup_values(langs, "lang")
     keep = F.lit(True)
     if words or user_ids:
-        by_term = _term_match(F.col("__tokens"), _terms_column(words)) if words else F.lit(False)
+        terms_col = _terms_column(words)
+        by_term = (bind(term_tokens(F.col("text")), lambda tokens: _term_match(tokens, terms_col))
+                   if words else F.lit(False))
         by_user = F.coalesce(F.col("user_id").isin(user_ids), F.lit(False)) if user_ids else F.lit(False)
-        keep = by_term | by_user
+        keep = by_user | by_term
     if languages:
-        keep = keep & F.coalesce(F.lower("lang").isin(languages), F.lit(False))
-    with_tokens = posts.withColumn("__tokens", term_tokens(F.col("text")))
-    return with_tokens.where(keep).drop("__tokens")
+        keep = F.coalesce(F.lower("lang").isin(languages), F.lit(False)) & keep
+    return posts.where(keep)
 
 
 # --- labels and projections ---------------------------------------------------

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions import java_trim, split_keep_leading
+from postlens.functions import bind, java_trim, split_keep_leading
 from postlens.operators.broadcast import lookup_values
 
 # Token delimiters: ASCII white space (as in a JVM regex \s), comma, full stop, semicolon.
@@ -67,11 +67,16 @@ def content_words(df: DataFrame, lexicons: DataFrame, col: str = "profile_text",
 
 
 def _pairs(tokens: Column) -> Column:
-    """Neighbouring token pairs as structs (i, a, b); empty below two tokens."""
-    n = F.size(tokens)
-    idx = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(F.array().cast("array<int>"))
-    return F.transform(idx, lambda i: F.struct(i.alias("i"), F.get(tokens, i).alias("a"),
-                                               F.get(tokens, i + 1).alias("b")))
+    """Neighbouring token pairs as structs (i, a, b); empty below two tokens.
+
+    The token array is bound once per row (see ``bind``).
+    """
+    def pairs_of(toks: Column) -> Column:
+        n = F.size(toks)
+        idx = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(F.array().cast("array<int>"))
+        return F.transform(idx, lambda i: F.struct(i.alias("i"), F.get(toks, i).alias("a"),
+                                                   F.get(toks, i + 1).alias("b")))
+    return bind(tokens, pairs_of)
 
 
 def text_bigrams(df: DataFrame, lexicons: DataFrame, col: str = "text", keep: tuple[str, ...] = ("id",)) -> DataFrame:
