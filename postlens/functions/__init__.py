@@ -5,6 +5,7 @@ from postlens.functions.core import (
     blank_to_empty,
     first_order,
     java_trim,
+    keep_rows,
     split_keep_leading,
     tumbling,
     window_bounds,
@@ -15,6 +16,7 @@ __all__ = [
     "blank_to_empty",
     "first_order",
     "java_trim",
+    "keep_rows",
     "split_keep_leading",
     "tumbling",
     "window_bounds",

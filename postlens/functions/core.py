@@ -5,7 +5,7 @@ All of them are JVM-side expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -58,3 +58,18 @@ def bind(value: Column, body) -> Column:
     ``transform`` binds it to a lambda variable instead.
     """
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def keep_rows(df: DataFrame, condition: Column, ts: str = "ts") -> DataFrame:
+    """``df.where(condition)`` that, on a stream, stays above the watermark.
+
+    Catalyst pushes a streaming filter below ``withWatermark`` when it does
+    not mention the event-time column; the watermark then only sees the rows
+    that pass, so each result would close windows on its own latest row
+    instead of the latest post read.  On a stream the condition is folded,
+    with the event-time column, into one predicate that cannot be split off
+    and pushed.  Batch plans are unchanged (the filter still reaches the scan).
+    """
+    if df.isStreaming:
+        condition = F.coalesce(condition & F.col(ts).isNotNull(), F.lit(False))
+    return df.where(condition)

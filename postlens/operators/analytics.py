@@ -20,7 +20,7 @@ from postlens.operators.windows import (
     windowed_counts,
     with_window,
 )
-from postlens.functions import tumbling, window_bounds
+from postlens.functions import keep_rows, tumbling, window_bounds
 
 
 def hashtag_counts(posts: DataFrame, size: str = DEFAULT_SIZE, min_count: int = 2) -> DataFrame:
@@ -50,12 +50,12 @@ def client_app_counts(posts: DataFrame, size: str = DEFAULT_SIZE) -> DataFrame:
 
 def gender_counts(posts: DataFrame, size: str = DEFAULT_SIZE) -> DataFrame:
     """Posts per window and non-empty gender label (posts, not people)."""
-    return windowed_counts(posts.where(F.col("gender") != ""), "gender", size, key_name="gender")
+    return windowed_counts(keep_rows(posts, F.col("gender") != ""), "gender", size, key_name="gender")
 
 
 def location_counts(posts: DataFrame, size: str = DEFAULT_SIZE) -> DataFrame:
     """Posts per window and resolved place label, with the first post's place fields."""
-    placed = posts.where(F.col("accuracy") > 0)
+    placed = keep_rows(posts, F.col("accuracy") > 0)
     carry = {c: c for c in ("town", "area", "region", "country", "lat", "lon", "accuracy", "iso_code")}
     out = windowed_counts(placed, "location", size, key_name="location", carry=carry)
     return out.select("window_start", "window_end", "cnt", "first_ts", "location", *carry)
@@ -64,7 +64,7 @@ def location_counts(posts: DataFrame, size: str = DEFAULT_SIZE) -> DataFrame:
 def profile_topic_counts(posts: DataFrame, lexicons: DataFrame, size: str = DEFAULT_SIZE,
                          min_count: int = 2) -> DataFrame:
     """Bio words of unverified posters per window, once per post and occurrence."""
-    eligible = posts.where(~F.col("verified") & (F.col("profile_text") != ""))
+    eligible = keep_rows(posts, ~F.col("verified") & (F.col("profile_text") != ""))
     words = text.content_words(eligible, lexicons, "profile_text", "profile", keep=("id", "ts"))
     out = windowed_counts(words, "word", size, min_count, key_name="word")
     return out.select("window_start", "window_end", "word", F.col("word").startswith("#").alias("is_hashtag"),
@@ -74,7 +74,7 @@ def profile_topic_counts(posts: DataFrame, lexicons: DataFrame, size: str = DEFA
 def profile_bigram_counts(posts: DataFrame, lexicons: DataFrame, size: str = DEFAULT_SIZE,
                           min_count: int = 2) -> DataFrame:
     """Bio phrases per window from each unverified user's latest bio in that window."""
-    eligible = posts.where(~F.col("verified") & (F.length("profile_text") > 1))
+    eligible = keep_rows(posts, ~F.col("verified") & (F.length("profile_text") > 1))
     latest = latest_per_window(eligible, "user_id", size, cols=("id", "ts", "profile_text"))
     phrases = text.profile_bigrams(latest, lexicons, "profile_text", keep=("window_start", "window_end", "ts"))
     return (phrases.groupBy("window_start", "window_end", "bigram")

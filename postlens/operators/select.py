@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions import bind
+from postlens.functions import bind, keep_rows
 from postlens.operators.broadcast import lookup_values
 
 # --- tracking filters ---------------------------------------------------------
@@ -125,7 +125,7 @@ def recent_retweets(posts: DataFrame, as_of: str | None, max_age: str = "5 days"
     """
     now = F.current_timestamp() if as_of is None else F.to_timestamp(F.lit(as_of))
     limit = now - F.expr(f"INTERVAL {max_age}")
-    return (posts.where(F.col("is_retweet") & (F.col("ts") > limit))
+    return (keep_rows(posts, F.col("is_retweet") & (F.col("ts") > limit))
             .select("id", "ts",
                     F.col("retweet_id").alias("post_id"),
                     "retweet_count",
@@ -138,7 +138,7 @@ def recent_retweets(posts: DataFrame, as_of: str | None, max_age: str = "5 days"
 
 def explode_hashtags(posts: DataFrame) -> DataFrame:
     """One row per hashtag occurrence (id, ts, pos, hashtag) of posts flagged ``has_hashtags``."""
-    return (posts.where(F.col("has_hashtags"))
+    return (keep_rows(posts, F.col("has_hashtags"))
             .select("id", "ts", F.posexplode("hashtags").alias("pos", "hashtag")))
 
 
@@ -148,7 +148,7 @@ def external_links(posts: DataFrame, exclude: str = "twitter.com/") -> DataFrame
     Links whose lower-cased form contains ``exclude`` (the feed's own status
     pages) are left out.
     """
-    return (posts.where(F.col("has_links"))
+    return (keep_rows(posts, F.col("has_links"))
             .select("id", "ts", F.posexplode("links").alias("pos", "link_url"))
             .where(~F.coalesce(F.lower("link_url").contains(exclude.lower()), F.lit(False))))
 
@@ -160,7 +160,7 @@ SOURCE_ANCHOR = r'\A<a href="([^"]+)"([^>]*)>(.+?)</a>\z'
 
 def client_apps(posts: DataFrame) -> DataFrame:
     """Posting app name and URL (id, ts, app, app_url) from a well-formed source anchor."""
-    return (posts.where(F.col("source").rlike(SOURCE_ANCHOR))
+    return (keep_rows(posts, F.col("source").rlike(SOURCE_ANCHOR))
             .select("id", "ts",
                     F.regexp_extract("source", SOURCE_ANCHOR, 3).alias("app"),
                     F.regexp_extract("source", SOURCE_ANCHOR, 1).alias("app_url")))

@@ -16,6 +16,8 @@ targets::
     link_exclude = twitter.com/
     targets = /results            # one folder per result table
     checkpoints = /checkpoints/live
+    enriched = /tables/enriched   # optional: ingest and enrich once into this
+                                  # table; the ten result queries stream from it
 
 The ``(spark, data_dir)`` functions at the bottom run such jobs once
 (``availableNow``) over the tables in ``data_dir`` and return what they wrote.
@@ -51,6 +53,7 @@ class LiveJob:
     targets: str
     checkpoints: str
     settings: live.StreamSettings
+    enriched: str | None = None
 
 
 def load_settings(spark: SparkSession, path: str) -> LiveJob:
@@ -71,7 +74,8 @@ def load_settings(spark: SparkSession, path: str) -> LiveJob:
     return LiveJob(
         source_kind=conf["source.kind"], source_path=conf["source.path"], source_glob=conf.get("source.glob") or None,
         track_rules=conf.get("track_rules") or None, gazetteer=conf["gazetteer"], lexicons=conf["lexicons"],
-        targets=conf["targets"], checkpoints=conf["checkpoints"], settings=stream)
+        targets=conf["targets"], checkpoints=conf["checkpoints"], settings=stream,
+        enriched=conf.get("enriched") or None)
 
 
 def write_settings(spark: SparkSession, path: str, conf: dict[str, str]) -> None:
@@ -103,13 +107,32 @@ def post_stream(spark: SparkSession, job: LiveJob) -> DataFrame:
 
 
 def run_live_job(spark: SparkSession, settings_path: str, wait: bool = True):
-    """Start the ten result queries of the job the settings file describes."""
+    """Start the queries of the job the settings file describes.
+
+    Without ``enriched`` each result query parses and enriches the source
+    itself.  With it, one query parses and enriches every post once into
+    that date-partitioned table (exactly once, through the file sink's log),
+    and the ten result queries stream from the table.
+    """
     job = load_settings(spark, settings_path)
     gazetteer = lookup_sources.load_gazetteer(spark.read.parquet(job.gazetteer))
     lexicons = lookup_sources.load_lexicons(spark.read.parquet(job.lexicons))
     enriched = results.enrich_posts(post_stream(spark, job), gazetteer, lexicons)
     live.ensure_result_tables(spark, job.targets)
-    return live.run_results(enriched, lexicons, job.settings, job.targets, job.checkpoints, wait=wait)
+    if not job.enriched:
+        return live.run_results(enriched, lexicons, job.settings, job.targets, job.checkpoints, wait=wait)
+    dated = enriched.withColumn("date", F.to_date("ts"))
+    ingest = (dated.writeStream.outputMode("append").format("parquet").partitionBy("date")
+              .option("checkpointLocation", f"{job.checkpoints.rstrip('/')}/enriched")
+              .trigger(**job.settings.trigger).start(job.enriched))
+    one_shot = bool({"availableNow", "once"} & set(job.settings.trigger))
+    if one_shot:
+        ingest.awaitTermination()
+    shared = live.read_stream(spark, job.enriched, dated.schema).drop("date")
+    queries = live.run_results(shared, lexicons, job.settings, job.targets, job.checkpoints, wait=wait)
+    if wait and not one_shot:
+        ingest.awaitTermination()
+    return [ingest, *queries]
 
 
 # --- runs over the stored tables ------------------------------------------------------
@@ -125,6 +148,7 @@ def _live_over_tables(spark: SparkSession, data_dir: str, kind: str, table: str,
         "gazetteer": table_path(data_dir, "gazetteer_lines"), "lexicons": table_path(data_dir, "lexicon_lines"),
         "window": "60 seconds", "lateness": "2 hours", "as_of": archive_jobs.ARCHIVE_AS_OF,
         "link_exclude": archive_jobs.FEED_OWN_HOST, "targets": f"{run}/results", "checkpoints": f"{run}/checkpoints",
+        "enriched": f"{run}/enriched",
     }
     if rules:
         conf["track_rules"] = table_path(data_dir, "track_rules")

@@ -69,3 +69,19 @@ def all_result_documents(tables: dict[str, DataFrame], ascii_labels: bool = True
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def write_documents(docs: DataFrame, fmt: str, options: dict[str, str] | None = None,
+                    per_index: bool = True) -> None:
+    """Write documents through any Spark data source (a search-index connector, say).
+
+    With ``per_index`` each result goes to its own index named after it (the
+    ``index`` column), created by the connector when missing.
+    """
+    names = [r["index"] for r in docs.select("index").distinct().collect()] if per_index else [None]
+    for name in names:
+        part = docs if name is None else docs.where(F.col("index") == name)
+        writer = part.select(F.col("doc")).write.format(fmt).mode("append")
+        for key, value in (options or {}).items():
+            writer = writer.option(key, value)
+        writer.save(name) if name is not None else writer.save()

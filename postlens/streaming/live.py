@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlens.functions import tumbling, window_bounds
+from postlens.functions import keep_rows, tumbling, window_bounds
 from postlens.operators import analytics, select, text
 from postlens.operators.windows import DEFAULT_SIZE, top_n_per_window
 from postlens.plans import results
@@ -51,11 +51,29 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
+def read_topic_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
+                      options: dict[str, str] | None = None) -> DataFrame:
+    """A message topic as a raw feed stream: (seq, received_at, value binary).
+
+    Needs Spark's Kafka connector on the classpath.  The partition offset
+    (with the partition in the high bits) serves as ``seq``; decode ``value``
+    with ``sources.avro`` (binary records) or cast it to string for the JSON
+    feed.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    raw = reader.load()
+    return raw.select((F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
+                      F.col("timestamp").alias("received_at"), "value")
+
+
 # --- per-result streams -------------------------------------------------------
 
 def profile_bigram_counts_stream(posts: DataFrame, lexicons: DataFrame, size: str, min_count: int = 2) -> DataFrame:
     """Bio phrases per window from each user's latest bio; both stages use one event-time window."""
-    eligible = posts.where(~F.col("verified") & (F.length("profile_text") > 1))
+    eligible = keep_rows(posts, ~F.col("verified") & (F.length("profile_text") > 1))
     latest = (eligible.groupBy(tumbling("ts", size).alias("window"), "user_id")
               .agg(F.max_by(F.struct("id", "ts", "profile_text"), F.struct("ts", "id")).alias("last"))
               .select("window", "last.id", "last.ts", "last.profile_text"))

@@ -80,3 +80,34 @@ def test_streaming_limit_notices_equal_batch(spark):
     expected = archive_jobs.limit_notices(spark, data_dir)
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0
+
+
+def _batch_live_equivalent(spark, data_dir, posts):
+    gaz, lex = archive_jobs.gazetteer(spark, data_dir), archive_jobs.lexicons(spark, data_dir)
+    tables = results.result_tables(results.enrich_posts(posts, gaz, lex), lex, archive_jobs.ARCHIVE_SETTINGS)
+    max_ts = posts.agg(F.max("ts")).first()[0]
+    return _closed(results.long_results(tables), max_ts)
+
+
+def test_json_feed_live_job_equals_batch(spark):
+    from postlens.sources import feed
+    from postlens.sources.lookups import followed_users, tracked_languages, tracked_terms
+    from postlens.operators import select
+    data_dir = str(data_root() / SCALE)
+    got = live_jobs.json_feed_live_results(spark, data_dir)
+    rules = spark.read.parquet(table_path(data_dir, "track_rules"))
+    posts = select.tracked_posts(feed.ingest_json_posts(spark.read.parquet(table_path(data_dir, "feed_messages"))),
+                                 tracked_terms(rules), followed_users(rules), tracked_languages(rules))
+    expected = _batch_live_equivalent(spark, data_dir, posts)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
+
+
+def test_avro_topic_live_job_equals_batch(spark):
+    from postlens.sources import avro
+    data_dir = str(data_root() / SCALE)
+    got = live_jobs.avro_topic_live_results(spark, data_dir)
+    posts = avro.ingest_avro_posts(spark.read.parquet(table_path(data_dir, "avro_records")))
+    expected = _batch_live_equivalent(spark, data_dir, posts)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
