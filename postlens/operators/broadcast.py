@@ -62,6 +62,24 @@ def lookup_values(df: DataFrame, col: str, max_values: int = MAX_SET_VALUES) ->
     return _remembered("values", values, max_values, compute)
 
 
+def lookup_rows(df: DataFrame, *cols: str, max_rows: int = MAX_SET_VALUES) -> list[tuple]:
+    """All rows of a small lookup projected to ``cols``, in one bounded job.
+
+    Raises when the lookup holds more than ``max_rows`` rows; a caller that
+    got rows back therefore also holds a proven size bound for broadcasting
+    the same table.
+    """
+    projected = df.select(*cols)
+
+    def compute() -> list[tuple]:
+        rows = projected.limit(max_rows + 1).collect()
+        if len(rows) > max_rows:
+            raise ValueError(f"lookup table has more than {max_rows} rows")
+        return [tuple(r) for r in rows]
+
+    return _remembered("table", projected, max_rows, compute)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when its size is within the bound, else ``df`` unchanged.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import bind, java_trim
-from postlens.operators.broadcast import checked_broadcast, lookup_values
+from postlens.operators.broadcast import lookup_rows
 
 PLACE_FIELDS = ("location", "town", "area", "region", "country", "lat", "lon", "accuracy", "iso_code")
 
@@ -28,8 +28,12 @@ def resolve_locations(posts: DataFrame, gazetteer: DataFrame, col: str = "profil
     hash-set test against that priority's (size-checked) aliases; the place
     fields then come from a broadcast hash join on (priority, alias).
     """
-    priorities = lookup_values(gazetteer, "priority")
-    aliases = {p: lookup_values(gazetteer.where(F.col("priority") == p), "alias") for p in priorities}
+    aliases: dict[int, set] = {}
+    for priority, alias in lookup_rows(gazetteer, "priority", "alias"):
+        if priority is not None and alias is not None:
+            aliases.setdefault(priority, set()).add(alias)
+    priorities = sorted(aliases)
+    aliases = {p: sorted(v) for p, v in aliases.items()}
 
     def member_of(values: list):
         return lambda x: x.isin(values)
@@ -46,7 +50,8 @@ def resolve_locations(posts: DataFrame, gazetteer: DataFrame, col: str = "profil
         *base, F.col("__best.p").alias("__priority"), F.col("__best.a").alias("__alias"))
     places = gazetteer.select(F.col("priority").cast("int").alias("__priority"), F.col("alias").alias("__alias"),
                               *[F.col(c).alias(f"__g_{c}") for c in PLACE_FIELDS])
-    joined = keyed.join(checked_broadcast(places), ["__priority", "__alias"], "left")
+    # lookup_rows above proved the gazetteer's size, so the broadcast is bounded.
+    joined = keyed.join(F.broadcast(places), ["__priority", "__alias"], "left")
     g = {c: F.col(f"__g_{c}") for c in PLACE_FIELDS}
     strings = {c: F.coalesce(g[c], F.lit("")).alias(c) for c in ("location", "town", "area", "region", "country",
                                                                    "iso_code")}
@@ -63,10 +68,11 @@ def label_gender(posts: DataFrame, lexicons: DataFrame, col: str = "account_name
     a leading space or a name of only spaces gives ''.  The label comes from
     a broadcast hash join with the (size-checked) name list.
     """
+    lookup_rows(lexicons, "lexicon", "term")  # proves the size bound for the broadcast below
     names = (lexicons.where(F.col("lexicon") == "name")
              .select(F.col("term").alias("__first"), F.col("label").alias("__label")))
     base = [c for c in posts.columns if c != "gender"]
     first = F.substring_index(F.lower(F.coalesce(F.col(col), F.lit(""))), " ", 1)
-    joined = posts.select(*base, first.alias("__first")).join(checked_broadcast(names), "__first", "left")
+    joined = posts.select(*base, first.alias("__first")).join(F.broadcast(names), "__first", "left")
     label = F.when(F.col("__first") == "", F.lit("")).otherwise(F.coalesce(F.col("__label"), F.lit("")))
     return joined.select(*base, label.alias("gender"))

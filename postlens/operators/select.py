@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import bind, keep_rows
-from postlens.operators.broadcast import lookup_values
+from postlens.operators.broadcast import lookup_rows, lookup_values
 
 # --- tracking filters ---------------------------------------------------------
 
@@ -36,7 +36,7 @@ def term_tokens(text: Column) -> Column:
 
 
 def _term_words(terms: DataFrame) -> list[list[str]]:
-    words = [[w for w in t.split(" ") if w] for t in lookup_values(terms, "term")]
+    words = [[w for w in t.split(" ") if w] for t in sorted({t for (t,) in lookup_rows(terms, "term")})]
     return [w for w in words if w]
 
 

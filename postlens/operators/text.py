@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import bind, java_trim, split_keep_leading
-from postlens.operators.broadcast import lookup_values
+from postlens.operators.broadcast import lookup_rows
 
 # Token delimiters: ASCII white space (as in a JVM regex \s), comma, full stop, semicolon.
 WORD_DELIMITERS = r" \t\n\x0B\f\r,.;"
@@ -46,8 +46,11 @@ def normalized_tokens(df: DataFrame, col: str = "text", keep: tuple[str, ...] =
 
 
 def stop_terms(lexicons: DataFrame, lexicon: str) -> list[str]:
-    """Terms of one lexicon (size-checked), for hash-set membership tests."""
-    return lookup_values(lexicons.where(F.col("lexicon") == lexicon), "term")
+    """Terms of one lexicon (size-checked), for hash-set membership tests.
+
+    The whole (small) lexicon table is read once per session and split here.
+    """
+    return sorted({t for name, t in lookup_rows(lexicons, "lexicon", "term") if name == lexicon and t is not None})
 
 
 def _not_in(terms: list[str], word: Column) -> Column:

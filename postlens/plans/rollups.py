@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.operators.broadcast import attach_row, checked_broadcast
+from postlens.operators.broadcast import attach_row
 
 
 def in_range(df: DataFrame, start: str | None = None, end: str | None = None, col: str = "window_start") -> DataFrame:
@@ -187,7 +187,6 @@ def region_totals(location_counts: DataFrame, country: str = "UK", min_accuracy:
 
 
 __all__ = [
-    "checked_broadcast",
     "gender_breakdown", "hashtag_timeline", "in_range", "influencer_leaderboard", "nested_top",
     "post_timeline", "post_type_breakdown", "region_totals", "retweet_leaderboard", "top_client_apps",
     "top_hashtags", "top_links", "top_profile_bigrams", "top_profile_hashtags", "top_profile_topics",
