@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from postlens.operators import analytics, lookups, select, text, windows
 from postlens.plans import results, rollups
 from postlens.plans.results import ResultSettings
-from postlens.session import checkpoint_dir
 from postlens.sources import feed, lookups as lookup_sources
-from postlens.sources.archive import read_post_archive, read_table
+from postlens.sources.archive import read_post_archive, read_table, spread
 
 # The captured feed's own status-page host: links back to it are not counted
 # as shared links.
@@ -275,19 +274,18 @@ def archive_results(spark: SparkSession, data_dir: str, settings: ResultSettings
                     ) -> dict[str, DataFrame]:
     """The ten result tables over the whole archive.
 
-    The enriched posts are checkpointed once (written to the shared
-    checkpoint folder), so the ten results share one scan and one
-    enrichment instead of repeating them.
+    Each result scans only the archive columns it needs (the archive is
+    columnar) and adds only its own enrichment; copying the enriched posts
+    once would write every column, long texts included, before ten reads.
     """
-    checkpoint_dir(spark)
-    enriched = enriched_archive(spark, data_dir).checkpoint(eager=True)
-    return results.result_tables(enriched, lexicons(spark, data_dir), settings)
+    return results.result_tables(posts(spark, data_dir), lexicons(spark, data_dir), settings,
+                                 gazetteer(spark, data_dir))
 
 
 # --- raw feed ingest -------------------------------------------------------------
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_messages")
+    return spread(read_table(spark, data_dir, "feed_messages"))
 
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,4 +306,4 @@ def malformed_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_avro_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     from postlens.sources import avro
-    return avro.ingest_avro_posts(read_table(spark, data_dir, "avro_records"))
+    return avro.ingest_avro_posts(spread(read_table(spark, data_dir, "avro_records")))

@@ -8,6 +8,7 @@ checkpoint folder and return what was written.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from postlens.schema import ENRICHED_COLUMNS
 from postlens.session import shared_path
 from postlens.sinks import documents, store
 from postlens.sources import feed
-from postlens.sources.archive import read_table
+from postlens.sources.archive import read_table, spread
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:
@@ -27,15 +28,21 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 # --- backfill ------------------------------------------------------------------------
 
 def backfill_results(tables: dict[str, DataFrame], target_root: str, start: str | None = None,
-                     end: str | None = None) -> None:
+                     end: str | None = None, parallel: int = 4) -> None:
     """Write each result table for windows starting in ``[start, end)``.
 
     Tables are partitioned by date and created when missing; a rerun
     replaces only the dates it writes, leaving the other dates as they were.
+    Up to ``parallel`` tables are written at once (separate Spark jobs
+    submitted from separate threads share the cluster).
     """
-    for name, table in tables.items():
+    def write(item):
+        name, table = item
         store.replace_dates(rollups.in_range(table, start, end), target_root, name)
 
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, tables.items()))
+
 
 def archive_backfill_results(spark: SparkSession, data_dir: str, start: str | None = None,
                              end: str | None = None, target_root: str | None = None) -> DataFrame:
@@ -65,7 +72,7 @@ def write_enriched_posts(raw_feed: DataFrame, gazetteer: DataFrame, lexicons: Da
 
 def enriched_post_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_folder(spark, "enriched")
-    write_enriched_posts(read_table(spark, data_dir, "feed_messages"), archive_jobs.gazetteer(spark, data_dir),
+    write_enriched_posts(spread(read_table(spark, data_dir, "feed_messages")), archive_jobs.gazetteer(spark, data_dir),
                          archive_jobs.lexicons(spark, data_dir), f"{run}/posts", f"{run}/quarantine")
     return spark.read.parquet(f"{run}/posts").select("seq", *ENRICHED_COLUMNS)
 

@@ -54,27 +54,39 @@ def enrich_posts(posts: DataFrame, gazetteer: DataFrame, lexicons: DataFrame) ->
     return lookups.label_gender(placed, lexicons)
 
 
-def result_tables(enriched: DataFrame, lexicons: DataFrame, settings: ResultSettings = ResultSettings()
-                  ) -> dict[str, DataFrame]:
-    """The ten result tables from enriched posts, keyed by result name."""
+def result_tables(posts: DataFrame, lexicons: DataFrame, settings: ResultSettings = ResultSettings(),
+                  gazetteer: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The ten result tables, keyed by result name.
+
+    ``posts`` may already be enriched (a live stream's shared table); when a
+    result's enrichment column is missing it is added for that result only,
+    so over a columnar archive each result reads just the columns it needs.
+    """
     s = settings
-    as_of = s.as_of
-    if as_of is None:
+    if s.as_of is None:
         raise ValueError("as_of is required for batch results")
+    placed = posts if "accuracy" in posts.columns else lookups.resolve_locations(posts, _need(gazetteer))
+    labelled = posts if "gender" in posts.columns else lookups.label_gender(posts, lexicons)
     return {
-        "hashtags": analytics.hashtag_counts(enriched, s.size),
-        "count": analytics.post_type_counts(enriched, s.size),
-        "links": analytics.link_counts(enriched, s.size, s.link_exclude),
-        "source": analytics.client_app_counts(enriched, s.size),
-        "gender": analytics.gender_counts(enriched, s.size),
-        "geo": analytics.location_counts(enriched, s.size),
-        "profile-topics": analytics.profile_topic_counts(enriched, lexicons, s.size),
-        "profile-bigrams": analytics.profile_bigram_counts(enriched, lexicons, s.size),
-        "influencers": analytics.top_influencers(enriched, s.size, s.top_n),
-        "retweets": analytics.top_retweets(enriched, as_of, s.size, s.top_n),
+        "hashtags": analytics.hashtag_counts(posts, s.size),
+        "count": analytics.post_type_counts(posts, s.size),
+        "links": analytics.link_counts(posts, s.size, s.link_exclude),
+        "source": analytics.client_app_counts(posts, s.size),
+        "gender": analytics.gender_counts(labelled, s.size),
+        "geo": analytics.location_counts(placed, s.size),
+        "profile-topics": analytics.profile_topic_counts(posts, lexicons, s.size),
+        "profile-bigrams": analytics.profile_bigram_counts(posts, lexicons, s.size),
+        "influencers": analytics.top_influencers(posts, s.size, s.top_n),
+        "retweets": analytics.top_retweets(posts, s.as_of, s.size, s.top_n),
     }
 
 
+def _need(gazetteer: DataFrame | None) -> DataFrame:
+    if gazetteer is None:
+        raise ValueError("posts without place columns need a gazetteer")
+    return gazetteer
+
+
 def to_long(result: str, table: DataFrame) -> DataFrame:
     """One result table in the long form (result, window_start, window_end, label, cnt)."""
     label, value = RESULTS[result]

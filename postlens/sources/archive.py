@@ -17,6 +17,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core when a scan comes in fewer, larger pieces than there are cores.
+
+    A table stored as a few unsplittable files (one row group each) scans in
+    one task per file, which leaves the per-row work (parsing, decoding,
+    splitting text) on a handful of cores.  Such a scan is spread round-robin
+    over the session's default parallelism; a large table, already read in
+    at least that many splits, is returned unchanged and never shuffled.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def normalize_posts(df: DataFrame) -> DataFrame:
     """Posts as stored, with every null string read as the '' sentinel.
 
@@ -35,7 +50,7 @@ def normalize_posts(df: DataFrame) -> DataFrame:
 
 def read_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``post_archive`` and apply the sentinel defaults."""
-    return normalize_posts(read_table(spark, data_dir, "post_archive"))
+    return normalize_posts(spread(read_table(spark, data_dir, "post_archive")))
 
 
 def post_columns(df: DataFrame) -> list[str]:

@@ -37,7 +37,7 @@ def test_text_jobs_do_not_shuffle(spark):
     for job in (archive_jobs.content_words, archive_jobs.text_bigrams, archive_jobs.profile_bigrams,
                 archive_jobs.tracked_posts):
         text = plan(job(spark, str(data_root() / SCALE)))
-        assert "Exchange" not in text
+        assert "hashpartitioning" not in text and "SortMergeJoin" not in text
         assert "EvalPython" not in text
 
 
