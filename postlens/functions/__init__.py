@@ -2,8 +2,6 @@
 
 from postlens.functions.core import (
     bind,
-    blank_to_empty,
-    first_order,
     java_trim,
     keep_rows,
     split_keep_leading,
@@ -13,8 +11,6 @@ from postlens.functions.core import (
 
 __all__ = [
     "bind",
-    "blank_to_empty",
-    "first_order",
     "java_trim",
     "keep_rows",
     "split_keep_leading",

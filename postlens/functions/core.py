@@ -13,9 +13,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def blank_to_empty(c: Column | str) -> Column:
-    """Null strings read as the empty-string sentinel."""
-    return F.coalesce(_col(c), F.lit(""))
 
 
 def java_trim(c: Column | str) -> Column:
@@ -44,9 +41,6 @@ def window_bounds(window_col: str = "window") -> list[Column]:
             F.col(f"{window_col}.end").alias("window_end")]
 
 
-def first_order(*cols: str) -> Column:
-    """The order that defines 'first' and 'last' rows: (ts, id[, pos])."""
-    return F.struct(*[F.col(c) for c in (cols or ("ts", "id"))])
 
 
 def bind(value: Column, body) -> Column:

@@ -1,9 +1,9 @@
-"""Size-checked broadcasts of lookup tables.
+"""Size-checked use of small lookup tables.
 
 Lookups (places, word lists, tracking rules) are small, but they come from
-files a user can grow, so a broadcast is only planned after the table's row
-count has been checked against a bound.  Beyond the bound the caller's
-shuffle-based plan is used (or an error names the limit).
+files a user can grow, so they are read only after their size has been
+checked against a bound, and a broadcast of them relies on that proof.
+Beyond the bound an error names the limit.
 """
 
 from __future__ import annotations
@@ -11,12 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (rows) that is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
 _KEY = "__lookup_key"
 
-
 _memo: dict[tuple[str, int, int], list] = {}
 
 
@@ -35,11 +31,6 @@ def _remembered(kind: str, df: DataFrame, bound: int, compute):
     return value
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return _remembered("rows", df, max_rows, lambda: df.limit(max_rows + 1).count() <= max_rows)
-
-
 # Largest lookup (distinct values) that is embedded as a hash set in the plan.
 MAX_SET_VALUES = 200_000
 
@@ -80,24 +71,8 @@ def lookup_rows(df: DataFrame, *cols: str, max_rows: int = MAX_SET_VALUES) -> li
     return _remembered("table", projected, max_rows, compute)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is within the bound, else ``df`` unchanged.
-
-    Without the hint, adaptive execution still converts the join to a
-    broadcast when the measured shuffle output is small enough.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def lookup_row(table: DataFrame, *aggregates, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Fold a lookup table into one row of arrays or maps.
-
-    The table is checked against ``max_rows`` first, since the row must fit in
-    one task's memory on every executor.
-    """
-    if not fits_broadcast(table, max_rows):
-        raise ValueError(f"lookup table exceeds {max_rows} rows; too large to hold in one row")
-    return table.agg(*aggregates)
 
 
 def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:

@@ -265,9 +265,6 @@ def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- whole result sets -----------------------------------------------------------
 
-def enriched_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived posts with post type, place and gender added."""
-    return results.enrich_posts(posts(spark, data_dir), gazetteer(spark, data_dir), lexicons(spark, data_dir))
 
 
 def archive_results(spark: SparkSession, data_dir: str, settings: ResultSettings = ARCHIVE_SETTINGS

@@ -111,9 +111,6 @@ def result_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- dashboard -----------------------------------------------------------------------
 
-PANEL_SCHEMA = "panel string, rank int, label string, bucket_start timestamp, value double, share double"
-
-
 def _panel(name: str, df: DataFrame, label, value, rank=None, share=None, bucket=None) -> DataFrame:
     return df.select(
         F.lit(name).alias("panel"),

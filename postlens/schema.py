@@ -39,12 +39,3 @@ STRING_POST_COLUMNS = [n for n, t in POST_FIELDS if isinstance(t, T.StringType)]
 # Columns that enrichment adds: post type, resolved place, gender label.
 PLACE_COLUMNS = ["location", "town", "area", "region", "country", "lat", "lon", "accuracy", "iso_code"]
 ENRICHED_COLUMNS = POST_COLUMNS + ["post_type"] + PLACE_COLUMNS + ["gender"]
-
-# The long form shared by the ten result tables.
-RESULT_LONG_SCHEMA = T.StructType([
-    T.StructField("result", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
-    T.StructField("label", T.StringType()),
-    T.StructField("cnt", T.LongType()),
-])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.schema import POST_COLUMNS, STRING_POST_COLUMNS
+from postlens.schema import STRING_POST_COLUMNS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -52,7 +52,3 @@ def read_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``post_archive`` and apply the sentinel defaults."""
     return normalize_posts(spread(read_table(spark, data_dir, "post_archive")))
 
-
-def post_columns(df: DataFrame) -> list[str]:
-    """The post-record columns of ``df`` in table order, then any extras."""
-    return [c for c in POST_COLUMNS if c in df.columns] + [c for c in df.columns if c not in POST_COLUMNS]
