@@ -131,26 +131,37 @@ _OUT_SCHEMA = pa.schema([pa.field("seq", pa.int64())] + [
     for name in POST_COLUMNS])
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        seqs = batch.column("seq").to_pylist()
-        values = batch.column("value").to_pylist()
-        columns: dict[str, list] = {name: [] for name in _OUT_SCHEMA.names}
-        for seq, value in zip(seqs, values):
+def _decoder(drop_malformed: bool):
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _decode_batch(batch, drop_malformed)
+    return decode_batches
+
+
+def _decode_batch(batch: pa.RecordBatch, drop_malformed: bool) -> pa.RecordBatch:
+    seqs = batch.column("seq").to_pylist()
+    values = batch.column("value").to_pylist()
+    columns: dict[str, list] = {name: [] for name in _OUT_SCHEMA.names}
+    for seq, value in zip(seqs, values):
+        try:
             if value is None:
                 raise RecordDecodeError(f"record {seq} is null")
             rec = decode_record(value)
-            columns["seq"].append(seq)
-            for col, field in FIELD_OF_COLUMN.items():
-                columns[col].append(rec[field])
-            columns["ts"].append(rec["date"] * 1000)
-            links = rec["links"]
-            columns["links"].append(links.split(" ") if links else [])
-        arrays = [pa.array(columns[f.name], type=f.type if f.name != "ts" else pa.int64())
-                  for f in _OUT_SCHEMA]
-        arrays[_OUT_SCHEMA.get_field_index("ts")] = arrays[_OUT_SCHEMA.get_field_index("ts")].cast(
-            pa.timestamp("us", tz="UTC"))
-        yield pa.RecordBatch.from_arrays(arrays, schema=_OUT_SCHEMA)
+        except (RecordDecodeError, UnicodeDecodeError, IndexError):
+            if drop_malformed:
+                continue
+            raise
+        columns["seq"].append(seq)
+        for col, field in FIELD_OF_COLUMN.items():
+            columns[col].append(rec[field])
+        columns["ts"].append(rec["date"] * 1000)
+        links = rec["links"]
+        columns["links"].append(links.split(" ") if links else [])
+    arrays = [pa.array(columns[f.name], type=f.type if f.name != "ts" else pa.int64())
+              for f in _OUT_SCHEMA]
+    arrays[_OUT_SCHEMA.get_field_index("ts")] = arrays[_OUT_SCHEMA.get_field_index("ts")].cast(
+        pa.timestamp("us", tz="UTC"))
+    return pa.RecordBatch.from_arrays(arrays, schema=_OUT_SCHEMA)
 
 
 def _has_avro_module(df: DataFrame) -> bool:
@@ -162,21 +173,28 @@ def _has_avro_module(df: DataFrame) -> bool:
         return False
 
 
-def ingest_avro_posts(raw: DataFrame, native: bool | None = None) -> DataFrame:
+def ingest_avro_posts(raw: DataFrame, native: bool | None = None, mode: str = "FAILFAST") -> DataFrame:
     """Post rows (seq, then the post record) from binary records in column ``value``.
 
     ``ts`` is the record's ``date`` (epoch milliseconds, UTC); ``links`` is
     its space-joined string split on single spaces (``[]`` when empty).
+    ``mode`` is ``FAILFAST`` (a record that does not decode fails the job)
+    or ``DROPMALFORMED`` (such records are left out).
     """
+    if mode not in ("FAILFAST", "DROPMALFORMED"):
+        raise ValueError("mode must be FAILFAST or DROPMALFORMED")
+    drop = mode == "DROPMALFORMED"
     use_native = _has_avro_module(raw) if native is None else native
     if use_native:
         from pyspark.sql.avro.functions import from_avro
-        rec = from_avro(F.col("value"), avro_schema_json(), {"mode": "FAILFAST"})
+        rec = from_avro(F.col("value"), avro_schema_json(), {"mode": "PERMISSIVE" if drop else "FAILFAST"})
         decoded = raw.select("seq", rec.alias("r"))
+        if drop:
+            decoded = decoded.where(F.col("r").isNotNull())
         cols = {c: F.col(f"r.{f}") for c, f in FIELD_OF_COLUMN.items()}
         cols["ts"] = F.timestamp_millis(F.col("r.date"))
         cols["links"] = F.when(F.col("r.links") == "", F.array().cast("array<string>")).otherwise(
             F.split(F.col("r.links"), " ", -1))
         return decoded.select("seq", *[cols[c].alias(c) for c in POST_COLUMNS])
     spark_schema = "seq bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in POST_SCHEMA)
-    return raw.select("seq", "value").mapInArrow(_decode_batches, spark_schema)
+    return raw.select("seq", "value").mapInArrow(_decoder(drop), spark_schema)

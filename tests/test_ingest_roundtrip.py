@@ -89,6 +89,7 @@ def test_binary_records_round_trip(spark, sample_posts):
 
 
 def test_bad_record_fails_the_job(spark, sample_posts):
+    # Deliberately corrupted records, made up for the test: a trailing byte, a truncated record.
     good = encode(sample_posts[0])
     raw = spark.createDataFrame([(1, bytearray(good + b"\x02")), (2, bytearray(good[:-3]))],
                                 "seq bigint, value binary")
@@ -96,6 +97,14 @@ def test_bad_record_fails_the_job(spark, sample_posts):
         avro.ingest_avro_posts(raw).collect()
 
 
+def test_malformed_records_can_be_dropped(spark, sample_posts):
+    # Deliberately corrupted records, made up for the test.
+    good = encode(sample_posts[0])
+    raw = spark.createDataFrame([(1, bytearray(good)), (2, bytearray(good + b"\x02")), (3, bytearray(good[:-3]))],
+                                "seq bigint, value binary")
+    assert [r.seq for r in avro.ingest_avro_posts(raw, mode="DROPMALFORMED").collect()] == [1]
+
+
 def status_json(post: dict, first_key: str) -> str:
     """A status document for a post (test-side writer); keys start with ``first_key``."""
     user = {"id": post["user_id"], "name": post["account_name"], "screen_name": post["screen_name"],
