@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from postlens.plans import archive_jobs
+from postlens.plans import archive_jobs, exports, live_jobs
 from tests.conftest import data_root, duckdb_rows, spark_rows
 
 SQL_DIR = Path(archive_jobs.__file__).resolve().parent / "sql"
@@ -17,7 +17,8 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_sql(spark, name, scale):
     data_dir = data_root() / scale
-    columns, got = spark_rows(getattr(archive_jobs, name)(spark, str(data_dir)))
+    job = next(getattr(m, name) for m in (archive_jobs, exports, live_jobs) if hasattr(m, name))
+    columns, got = spark_rows(job(spark, str(data_dir)))
     expected = duckdb_rows((SQL_DIR / f"{name}.sql").read_text(), data_dir, columns)
     assert len(got) == len(expected)
     mismatches = [(a, b) for a, b in zip(got, expected) if a != b]
