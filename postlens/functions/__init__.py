@@ -6,6 +6,7 @@ from postlens.functions.core import (
     keep_rows,
     split_keep_leading,
     tumbling,
+    utc_date,
     window_bounds,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "keep_rows",
     "split_keep_leading",
     "tumbling",
+    "utc_date",
     "window_bounds",
 ]

@@ -67,3 +67,8 @@ def keep_rows(df: DataFrame, condition: Column, ts: str = "ts") -> DataFrame:
     if df.isStreaming:
         condition = F.coalesce(condition & F.col(ts).isNotNull(), F.lit(False))
     return df.where(condition)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

@@ -22,7 +22,7 @@ from postlens.sources.archive import read_post_archive, read_table, spread
 # as shared links.
 FEED_OWN_HOST = "pebble.example/"
 # Reference time for the five-day retweet limit when replaying the archive.
-ARCHIVE_AS_OF = "2026-05-21 14:00:00"
+ARCHIVE_AS_OF = "2026-05-21T14:00:00Z"
 ARCHIVE_SETTINGS = ResultSettings(as_of=ARCHIVE_AS_OF, link_exclude=FEED_OWN_HOST)
 
 

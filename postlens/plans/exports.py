@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions import utc_date
 from postlens.plans import archive_jobs, results, rollups
 from postlens.schema import ENRICHED_COLUMNS
 from postlens.session import shared_path
@@ -64,7 +65,7 @@ def write_enriched_posts(raw_feed: DataFrame, gazetteer: DataFrame, lexicons: Da
     """
     posts = feed.ingest_json_posts(raw_feed)
     enriched = results.enrich_posts(posts, gazetteer, lexicons).select("seq", *ENRICHED_COLUMNS)
-    store.with_retry(lambda: enriched.withColumn("date", F.to_date("ts")).write.mode("overwrite")
+    store.with_retry(lambda: enriched.withColumn("date", utc_date("ts")).write.mode("overwrite")
                      .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(target))
     bad = feed.malformed_feed_messages(raw_feed)
     store.with_retry(lambda: bad.write.mode("overwrite").parquet(quarantine))

@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions import utc_date
 from postlens.operators import lookups as lookup_ops
 from postlens.operators import select
 from postlens.plans import archive_jobs, results
@@ -121,7 +122,7 @@ def run_live_job(spark: SparkSession, settings_path: str, wait: bool = True):
     live.ensure_result_tables(spark, job.targets)
     if not job.enriched:
         return live.run_results(enriched, lexicons, job.settings, job.targets, job.checkpoints, wait=wait)
-    dated = enriched.withColumn("date", F.to_date("ts"))
+    dated = enriched.withColumn("date", utc_date("ts"))
     ingest = (dated.writeStream.outputMode("append").format("parquet").partitionBy("date")
               .option("checkpointLocation", f"{job.checkpoints.rstrip('/')}/enriched")
               .trigger(**job.settings.trigger).start(job.enriched))
@@ -216,7 +217,7 @@ def stream_limit_notices(spark: SparkSession, source_path: str, source_glob: str
                          checkpoint: str, trigger: dict | None = None):
     """Append the feed's rate-limit notices to ``target`` (parquet, exactly once via the checkpoint)."""
     raw = live.read_stream(spark, source_path, "seq bigint, received_at timestamp, value string", source_glob)
-    notices = feed.limit_notices(raw).withColumn("date", F.to_date("ts"))
+    notices = feed.limit_notices(raw).withColumn("date", utc_date("ts"))
     return (notices.writeStream.outputMode("append").format("parquet").partitionBy("date")
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
             .start(target))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.functions import utc_date
+
 WRITE_ATTEMPTS = 5
 RETRY_DELAY_SECONDS = 2.0
 
@@ -39,7 +41,7 @@ def table_location(root: str, result: str) -> str:
 
 
 def _dated(df: DataFrame) -> DataFrame:
-    return df.withColumn("date", F.to_date("window_start"))
+    return df.withColumn("date", utc_date("window_start"))
 
 
 def ensure_table(spark: SparkSession, root: str, result: str) -> None:
