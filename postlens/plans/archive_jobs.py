@@ -9,12 +9,15 @@ lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import analytics, lookups, select, text, windows
 from postlens.plans import results, rollups
 from postlens.plans.results import ResultSettings
+from postlens.session import shared_path
 from postlens.sources import feed, lookups as lookup_sources
 from postlens.sources.archive import read_post_archive, read_table, spread
 
@@ -207,6 +210,19 @@ def approx_unique_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- dashboard rollups ---------------------------------------------------------
 
+def _stored(spark: SparkSession, result: DataFrame) -> DataFrame:
+    """A result table written once to the shared checkpoint folder and read back.
+
+    The nested leaderboards read their input more than once (the level-one
+    winners, then the paths below them); they then reread this small stored
+    table, as they do in production, instead of recomputing the top-n (two
+    aggregations and a join over the archive) for each read.
+    """
+    path = shared_path(spark, "postlens-runs", f"result-{uuid.uuid4().hex[:12]}")
+    result.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def total_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.total_posts(post_type_counts(spark, data_dir))
 
@@ -252,11 +268,11 @@ def top_profile_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def influencer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.influencer_leaderboard(top_influencers(spark, data_dir))
+    return rollups.influencer_leaderboard(_stored(spark, top_influencers(spark, data_dir)))
 
 
 def retweet_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.retweet_leaderboard(top_retweets(spark, data_dir))
+    return rollups.retweet_leaderboard(_stored(spark, top_retweets(spark, data_dir)))
 
 
 def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
