@@ -35,6 +35,10 @@ def _remembered(kind: str, df: DataFrame, bound: int, compute):
 MAX_SET_VALUES = 200_000
 
 
+class LookupTooLarge(ValueError):
+    """A lookup table is above the bound for holding it in every task."""
+
+
 def lookup_values(df: DataFrame, col: str, max_values: int = MAX_SET_VALUES) -> list:
     """The distinct values of a small lookup column, checked against ``max_values``.
 
@@ -47,7 +51,7 @@ def lookup_values(df: DataFrame, col: str, max_values: int = MAX_SET_VALUES) ->
     def compute() -> list:
         rows = values.limit(max_values + 1).collect()
         if len(rows) > max_values:
-            raise ValueError(f"lookup column {col!r} has more than {max_values} values")
+            raise LookupTooLarge(f"lookup column {col!r} has more than {max_values} values")
         return sorted(r[0] for r in rows)
 
     return _remembered("values", values, max_values, compute)
@@ -65,7 +69,7 @@ def lookup_rows(df: DataFrame, *cols: str, max_rows: int = MAX_SET_VALUES) -> li
     def compute() -> list[tuple]:
         rows = projected.limit(max_rows + 1).collect()
         if len(rows) > max_rows:
-            raise ValueError(f"lookup table has more than {max_rows} rows")
+            raise LookupTooLarge(f"lookup table has more than {max_rows} rows")
         return [tuple(r) for r in rows]
 
     return _remembered("table", projected, max_rows, compute)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import bind, keep_rows
-from postlens.operators.broadcast import lookup_rows, lookup_values
+from postlens.operators.broadcast import LookupTooLarge, lookup_rows, lookup_values
 
 # --- tracking filters ---------------------------------------------------------
 
@@ -55,9 +55,26 @@ def track_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
     return posts.where(bind(term_tokens(F.col("text")), lambda tokens: _term_match(tokens, terms_col)))
 
 
+def _followed_flag(posts: DataFrame, users: DataFrame) -> tuple[DataFrame, Column]:
+    """``posts`` and a column that is true for followed authors.
+
+    A followed-account list within the set bound is a hash-set test on
+    ``user_id``; a larger one is a left join on it (broadcast or shuffled as
+    the planner decides).
+    """
+    try:
+        ids = lookup_values(users, "user_id")
+    except LookupTooLarge:
+        marked = users.select("user_id").distinct().withColumn("__followed", F.lit(True))
+        joined = posts.join(marked, "user_id", "left").select(*posts.columns, "__followed")
+        return joined, F.coalesce(F.col("__followed"), F.lit(False))
+    return posts, F.coalesce(F.col("user_id").isin(ids), F.lit(False)) if ids else F.lit(False)
+
+
 def follow_users(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Posts written by a followed author (``users.user_id``): a hash-set test on ``user_id``."""
-    return posts.where(F.coalesce(F.col("user_id").isin(lookup_values(users, "user_id")), F.lit(False)))
+    """Posts written by a followed author (``users.user_id``)."""
+    flagged, followed = _followed_flag(posts, users)
+    return flagged.where(followed).select(*posts.columns)
 
 
 def filter_languages(posts: DataFrame, langs: DataFrame) -> DataFrame:
@@ -71,18 +88,18 @@ def tracked_posts(posts: DataFrame, terms: DataFrame, users: DataFrame, langs: D
     A kind with no rules leaves its clause out; with no rules every post is kept.
     """
     words = _term_words(terms)
-    user_ids = lookup_values(users, "user_id")
+    has_users = bool(lookup_rows(users.select("user_id").limit(1), "user_id"))
     languages = lookup_values(langs, "lang")
+    flagged, by_user = _followed_flag(posts, users) if has_users else (posts, F.lit(False))
     keep = F.lit(True)
-    if words or user_ids:
+    if words or has_users:
         terms_col = _terms_column(words)
         by_term = (bind(term_tokens(F.col("text")), lambda tokens: _term_match(tokens, terms_col))
                    if words else F.lit(False))
-        by_user = F.coalesce(F.col("user_id").isin(user_ids), F.lit(False)) if user_ids else F.lit(False)
         keep = by_user | by_term
     if languages:
         keep = F.coalesce(F.lower("lang").isin(languages), F.lit(False)) & keep
-    return posts.where(keep)
+    return flagged.where(keep).select(*posts.columns)
 
 
 # --- labels and projections ---------------------------------------------------

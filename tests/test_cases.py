@@ -175,6 +175,18 @@ def test_places(spark):
     assert out[13].iso_code == "GB-UKM"
 
 
+def test_large_gazetteer_join_path_matches_set_path(spark):
+    from tests.conftest import data_root
+    data_dir = str(data_root() / "sf0.01")
+    from postlens.plans import archive_jobs
+    posts = archive_jobs.posts(spark, data_dir).select("id", "ts", "profile_location")
+    gaz = archive_jobs.gazetteer(spark, data_dir)
+    by_set = lookups.resolve_locations(posts, gaz)
+    by_join = lookups.resolve_locations(posts, gaz, max_set_rows=10)
+    assert by_set.count() == by_join.count() == posts.count()
+    assert by_set.exceptAll(by_join).count() == 0
+
+
 # --- first seen and top-n -----------------------------------------------------
 
 def test_top_influencers_once_each(spark):
@@ -296,3 +308,26 @@ def test_tracking_filters(spark):
     no_rules = rules.where(F.lit(False))
     assert select.tracked_posts(df, tracked_terms(no_rules), followed_users(no_rules),
                                 tracked_languages(no_rules)).count() == len(rows)
+
+
+def test_large_follow_list_join_path(spark, monkeypatch):
+    from tests.conftest import data_root
+    from postlens.operators import broadcast
+    from postlens.plans import archive_jobs
+    data_dir = str(data_root() / "sf0.01")
+    by_set = archive_jobs.follow_users(spark, data_dir)
+    tracked_by_set = archive_jobs.tracked_posts(spark, data_dir)
+    real = select.lookup_values
+
+    def too_large(df, col, *args, **kwargs):
+        if col == "user_id":
+            raise broadcast.LookupTooLarge("forced for the test")
+        return real(df, col, *args, **kwargs)
+
+    monkeypatch.setattr(select, "lookup_values", too_large)
+    by_join = archive_jobs.follow_users(spark, data_dir)
+    assert by_join.columns == by_set.columns
+    assert by_set.count() == by_join.count() > 0 and by_set.exceptAll(by_join).count() == 0
+    tracked_by_join = archive_jobs.tracked_posts(spark, data_dir)
+    assert tracked_by_set.count() == tracked_by_join.count() > 0
+    assert tracked_by_set.exceptAll(tracked_by_join).count() == 0
