@@ -55,8 +55,8 @@ def track_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
     return posts.where(bind(term_tokens(F.col("text")), lambda tokens: _term_match(tokens, terms_col)))
 
 
-def _followed_flag(posts: DataFrame, users: DataFrame) -> tuple[DataFrame, Column]:
-    """``posts`` and a column that is true for followed authors.
+def _followed_flag(posts: DataFrame, users: DataFrame) -> tuple[DataFrame, Column, bool]:
+    """``posts``, a column that is true for followed authors, and whether any are followed.
 
     A followed-account list within the set bound is a hash-set test on
     ``user_id``; a larger one is a left join on it (broadcast or shuffled as
@@ -67,13 +67,13 @@ def _followed_flag(posts: DataFrame, users: DataFrame) -> tuple[DataFrame, Colum
     except LookupTooLarge:
         marked = users.select("user_id").distinct().withColumn("__followed", F.lit(True))
         joined = posts.join(marked, "user_id", "left").select(*posts.columns, "__followed")
-        return joined, F.coalesce(F.col("__followed"), F.lit(False))
-    return posts, F.coalesce(F.col("user_id").isin(ids), F.lit(False)) if ids else F.lit(False)
+        return joined, F.coalesce(F.col("__followed"), F.lit(False)), True
+    return posts, (F.coalesce(F.col("user_id").isin(ids), F.lit(False)) if ids else F.lit(False)), bool(ids)
 
 
 def follow_users(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Posts written by a followed author (``users.user_id``)."""
-    flagged, followed = _followed_flag(posts, users)
+    flagged, followed, _ = _followed_flag(posts, users)
     return flagged.where(followed).select(*posts.columns)
 
 
@@ -88,9 +88,8 @@ def tracked_posts(posts: DataFrame, terms: DataFrame, users: DataFrame, langs: D
     A kind with no rules leaves its clause out; with no rules every post is kept.
     """
     words = _term_words(terms)
-    has_users = bool(lookup_rows(users.select("user_id").limit(1), "user_id"))
     languages = lookup_values(langs, "lang")
-    flagged, by_user = _followed_flag(posts, users) if has_users else (posts, F.lit(False))
+    flagged, by_user, has_users = _followed_flag(posts, users)
     keep = F.lit(True)
     if words or has_users:
         terms_col = _terms_column(words)
