@@ -92,7 +92,11 @@ def first_seen_windows(rows: DataFrame, key: str, frozen: Sequence[str], size: s
             state.update((first[0], first[1], json.dumps(first[2]),
                           json.dumps({str(w): list(v) for w, v in open_windows.items()})))
             if open_windows:
-                state.setTimeoutTimestamp((min(open_windows) + size_us) // 1000)
+                # A timeout fires once the watermark passes it; one millisecond
+                # before the window's end makes that "watermark >= end", the
+                # rule every key uses above, so a window closes for all keys
+                # in the same micro-batch.
+                state.setTimeoutTimestamp((min(open_windows) + size_us) // 1000 - 1)
         if rows_out:
             yield pd.DataFrame(rows_out, columns=out_schema.names)
 
