@@ -87,3 +87,16 @@ def test_dashboard_has_every_panel(spark):
     data_dir = str(data_root() / SCALE)
     panels = {r.panel for r in exports.dashboard_refresh(spark, data_dir).select("panel").distinct().collect()}
     assert len(panels) == 16
+
+
+def test_rollup_time_range_is_half_open_on_window_start(spark):
+    from postlens.plans import rollups
+    data_dir = str(data_root() / SCALE)
+    counts = archive_jobs.post_type_counts(spark, data_dir)
+    start, end = "2026-05-16T13:00:00Z", "2026-05-16T14:00:00Z"
+    total = rollups.total_posts(counts, start, end).first().total
+    posts = archive_jobs.posts(spark, data_dir)
+    expected = posts.where((F.col("ts") >= F.to_timestamp(F.lit(start)))
+                           & (F.col("ts") < F.to_timestamp(F.lit(end)))).count()
+    assert total == expected > 0
+    assert rollups.total_posts(counts, end, start).first().total == 0
