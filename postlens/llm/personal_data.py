@@ -36,10 +36,12 @@ IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 TERM = r"\p{L}{4,}+"
 # Characters on either side of an entity in which terms count as standing beside it.
 CONTEXT_CHARS = 80
-# Share of an entity's information that a term has to give away: 1 means it occurs with that entity only.
-MAX_DISCLOSURE = 0.8
-# Different surroundings in which a term has to stand beside an entity, so that copies of one text are no evidence.
+# Share of an entity's information that a term may give away: 1 means it occurs with that entity only.
+MAX_DISCLOSURE = 0.95
+# Copies of one text are no evidence: a term has to stand beside an entity in at least so many different
+# surroundings, and these have to make up half of the documents with both.
 MIN_CONTEXTS = 3
+SURROUNDING_CHARS = 20
 
 
 def _digits(value: Column) -> Column:
@@ -101,12 +103,15 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     # Words that the edge of the context cuts are left out.
     around = F.concat_ws(" ", F.regexp_replace(before, r"^\p{L}+", ""), F.regexp_replace(
         F.substring(F.col("text"), end + 1, F.lit(CONTEXT_CHARS)), r"\p{L}+$", ""))
-    beside = (found.select("doc_id", F.col("entity.value").alias("entity"), ascii_lower(around).alias("around"))
-              .select("doc_id", "entity", F.xxhash64("around").alias("context"),
+    next_to = F.xxhash64(F.substring(F.col("text"), start + 1 - F.least(start, F.lit(SURROUNDING_CHARS)),
+                                     end - start + 2 * SURROUNDING_CHARS))
+    beside = (found.select("doc_id", F.col("entity.value").alias("entity"), ascii_lower(around).alias("around"),
+                           next_to.alias("context"))
+              .select("doc_id", "entity", "context",
                       F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(TERM), F.lit(0)))).alias("term")))
     together = (beside.groupBy("entity", "term")
                 .agg(F.countDistinct("doc_id").alias("n_both"), F.countDistinct("context").alias("n_contexts"))
-                .where(F.col("n_contexts") >= MIN_CONTEXTS))
+                .where((F.col("n_contexts") >= MIN_CONTEXTS) & (2 * F.col("n_contexts") >= F.col("n_both"))))
     with_entity = (found.select("doc_id", F.col("entity.value").alias("entity"))
                    .groupBy("entity").agg(F.countDistinct("doc_id").alias("n_entity")))
     with_term = (_terms_among(docs.select("text"), together).groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
