@@ -27,9 +27,10 @@ from postlens.llm.text import WordHashes, read_documents
 from postlens.session import checkpoint_dir
 
 SHARED = 3
-# Of its keys that other documents have as well, a document is compared under the first ones; pairs that meet under
-# later ones only are looked up on their own.
+# A document is compared under its homes: the first so many of its shared keys at each level of commonness, as near
+# copies in a large group have common shingles in common.  Pairs that meet under other keys only are looked up on their own.
 HOMES = 2
+LEVEL_SHIFT = 57
 # Documents under one key are dealt to tiles of about this many.
 TILE = 2000
 SIGNATURE_BITS = 4096
@@ -94,7 +95,7 @@ def _shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             sizes, digests, keys = [], [], []
             for text in batch["text"]:
                 found = shingles(text.as_py(), hashes, size)
-                ordered = (levels[(found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] << np.uint64(57)) | (found >> np.uint64(7))
+                ordered = (levels[(found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] << np.uint64(LEVEL_SHIFT)) | (found >> np.uint64(64 - LEVEL_SHIFT))
                 begin = len(found) - -(-percent * len(found) // 100) + SHARED
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
@@ -135,12 +136,12 @@ def linked_pairs(doc_ids: list[int], sets: list[np.ndarray], percent: int) -> li
 def _links_in_tiles(texts: DataFrame, homes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between documents with a common home."""
     by_key = homes.select("doc_id", F.explode("homes").alias("key"))
-    crowds = by_key.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts")).where("parts > 1")
+    crowds = (by_key.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+              .select("key", F.ceil(F.col("n") / TILE).alias("parts")))
     # The documents of a crowded key are cut into parts, and every two parts meet in one tile.
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    tiles = (by_key.join(crowds, "key", "left").withColumn("part", F.coalesce(part, F.lit(0)))
+    tiles = (by_key.join(crowds, "key").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
              .select("doc_id", "key", F.explode(F.transform(
-                 F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("parts"), F.lit(1)).cast("long") - 1),
+                 F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
                  lambda other: F.struct(F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))).alias("tile"))
              .groupBy("doc_id").agg(F.collect_list(F.struct("key", "tile")).alias("tiles")))
 
@@ -201,8 +202,11 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
              .select("first.doc_id", "first.n_shingles", F.explode("first.keys").alias("key")))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     keyed = keyed.join(shared.select("key"), "key", "left_semi").checkpoint()
-    homes = (keyed.groupBy("doc_id").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-             .where(F.size("keys") >= SHARED).select("doc_id", F.slice("keys", 1, HOMES).alias("homes")).checkpoint())
+    level = F.shiftright("key", LEVEL_SHIFT)
+    homes = (keyed.groupBy("doc_id", level.alias("level")).agg(F.sort_array(F.collect_set("key")).alias("keys"))
+             .groupBy("doc_id").agg(F.sum(F.size("keys")).alias("n"),
+                                    F.flatten(F.collect_list(F.slice("keys", 1, HOMES))).alias("homes"))
+             .where(F.col("n") >= SHARED).select("doc_id", "homes").checkpoint())
     candidates = texts.where(may_contain(key_bits(homes, "doc_id"), F.col("doc_id")))
     links = _links_in_tiles(candidates, homes, size, percent).checkpoint()
     more = _links_elsewhere(candidates, keyed, homes, connected_components(links), size, percent)
