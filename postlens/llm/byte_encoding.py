@@ -9,7 +9,6 @@ the ids come back, each document is put together by position.
 from __future__ import annotations
 
 import os
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,18 +16,17 @@ import pandas as pd
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.arrays import packed, ragged, unpacked
 from postlens.llm.text import read_documents
 from postlens.llm.tokens import SPLIT_PATTERN, load_ranks, split_encoding
+from postlens.llm.word_blocks import word_blocks
 
 # White space as encoders define it; the pattern module's \s has four control characters more.
 WORD = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 
-# A block ends with the document that brings it to so many characters.
-BLOCK_CHARS = 10_000_000
 # A block's words go out in so many shares by hash; one task encodes one share of so many blocks.
 SHARES = 64
 BLOCKS_TOGETHER = 1024
@@ -38,51 +36,9 @@ ROW = "block long, share int, words binary, texts binary, sizes binary, doc_ids
 BETWEEN = b"\xff"
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Numbers as compressed bytes: all lowest bytes first, then all second ones, and so on."""
-    planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def unpacked(data: bytes, kind: type = np.uint32) -> np.ndarray:
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
-def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Indexes start, start + 1, ... of every run, one run after the other."""
-    ends = np.cumsum(sizes)
-    return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray], list[str]]]:
-    """Document ids, texts as word numbers, and the words in the order of their numbers."""
-    def fresh() -> tuple[list, list, defaultdict]:
-        numbers: defaultdict[str, int] = defaultdict()
-        numbers.default_factory = numbers.__len__
-        return [], [], numbers
-
-    doc_ids, texts, numbers = fresh()
-    chars = 0
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            words = WORD.findall(text := text.as_py() or "")
-            doc_ids.append(doc_id.as_py())
-            texts.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
-            chars += len(text)
-            if chars >= BLOCK_CHARS:
-                yield doc_ids, texts, list(numbers)
-                doc_ids, texts, numbers = fresh()
-                chars = 0
-    if doc_ids:
-        yield doc_ids, texts, list(numbers)
-
-
 def _send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of words to encode, and per block one row of what stays as it is."""
-    first = TaskContext.get().partitionId() << 24
-    for block, (doc_ids, texts, words) in enumerate(_blocks(batches), first):
+    for block, rows, texts, words in word_blocks(batches, WORD.findall):
         shares: list[list[bytes]] = [[] for _ in range(SHARES)]
         share_of = np.empty(len(words), np.uint8)
         for k, word in enumerate(words):
@@ -90,7 +46,7 @@ def _send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             share_of[k] = share = xxhash.xxh32_intdigest(raw) % SHARES
             shares[share].append(raw)
         sent = [(block, k, BETWEEN.join(own), None, None, None) for k, own in enumerate(shares) if own]
-        ids = pd.array(doc_ids, "Int64")
+        ids = pd.array(rows["doc_id"], "Int64")
         known = np.array([ids.isna(), ids.fillna(0)], np.int64).ravel()
         sizes = np.array([len(text) for text in texts], np.uint32)
         stays = (block, -1, packed(share_of), packed(np.concatenate(texts)), packed(sizes), packed(known))
