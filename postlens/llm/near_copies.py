@@ -39,7 +39,12 @@ COUNT_BITS = 18
 
 
 def shingles(text: str | None, hashes: WordHashes, size: int) -> np.ndarray:
-    """Sorted hashes of the distinct word runs of a text, with A-Z in lower case.
+    """Sorted hashes of the distinct word runs of a text."""
+    return np.unique(word_runs(text, hashes, size))
+
+
+def word_runs(text: str | None, hashes: WordHashes, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words of a text, with A-Z in lower case.
 
     A shorter text is one run as a whole, and one without words has none.
     """
@@ -52,7 +57,7 @@ def shingles(text: str | None, hashes: WordHashes, size: int) -> np.ndarray:
     for k in range(size):
         mixed = (mixed ^ single[k:k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    return mixed
 
 
 def overlap_needed(one: int | np.ndarray, other: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -67,8 +72,7 @@ def _commonness(docs: DataFrame, size: int) -> np.ndarray:
         hashes, counts = WordHashes(), np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                found = shingles(text.as_py(), hashes, size) >> np.uint64(64 - COUNT_BITS)
-                np.add.at(counts, found.astype(np.int64), 1)
+                np.add.at(counts, (word_runs(text.as_py(), hashes, size) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
         parts = counts.reshape(-1, 1 << 12)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array([p.tobytes() for p in parts])], ["part", "n"])
 
