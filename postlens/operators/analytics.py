@@ -157,7 +157,7 @@ def approx_trending_hashtags(posts: DataFrame, size: str = "1 hour", n: int = 10
                     F.col("item.item").alias("tag"), F.col("item.count").cast("double").alias("est_cnt")))
 
 
-def approx_unique_authors(posts: DataFrame, size: str = "1 hour", rsd: float = 0.02) -> DataFrame:
+def approx_unique_authors(posts: DataFrame, size: str = "1 hour", rsd: float = 0.01) -> DataFrame:
     """Approximate distinct posting accounts per window (HyperLogLog++, relative error ``rsd``)."""
     return (posts.groupBy(tumbling("ts", size).alias("window"))
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("authors"))

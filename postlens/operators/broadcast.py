@@ -13,24 +13,6 @@ from pyspark.sql import functions as F
 
 _KEY = "__lookup_key"
 
-_memo: dict[tuple[str, int, int], list] = {}
-
-
-def _remembered(kind: str, df: DataFrame, bound: int, compute):
-    """``compute()`` once per (kind, logical plan, bound) in this process.
-
-    A lookup reused by several jobs in one session is then read once.  The
-    plan hash only narrows the search; ``sameSemantics`` confirms the match.
-    """
-    entries = _memo.setdefault((kind, df.semanticHash(), bound), [])
-    for seen, value in entries:
-        if seen.sameSemantics(df):
-            return value
-    value = compute()
-    entries.append((df, value))
-    return value
-
-
 # Largest lookup (distinct values) that is embedded as a hash set in the plan.
 MAX_SET_VALUES = 200_000
 
@@ -47,14 +29,10 @@ def lookup_values(df: DataFrame, col: str, max_values: int = MAX_SET_VALUES) ->
     size.  The values are shipped inside the plan, like a broadcast.
     """
     values = df.select(col).where(F.col(col).isNotNull()).distinct()
-
-    def compute() -> list:
-        rows = values.limit(max_values + 1).collect()
-        if len(rows) > max_values:
-            raise LookupTooLarge(f"lookup column {col!r} has more than {max_values} values")
-        return sorted(r[0] for r in rows)
-
-    return _remembered("values", values, max_values, compute)
+    rows = values.limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        raise LookupTooLarge(f"lookup column {col!r} has more than {max_values} values")
+    return sorted(r[0] for r in rows)
 
 
 def lookup_rows(df: DataFrame, *cols: str, max_rows: int = MAX_SET_VALUES) -> list[tuple]:
@@ -64,19 +42,10 @@ def lookup_rows(df: DataFrame, *cols: str, max_rows: int = MAX_SET_VALUES) -> li
     got rows back therefore also holds a proven size bound for broadcasting
     the same table.
     """
-    projected = df.select(*cols)
-
-    def compute() -> list[tuple]:
-        rows = projected.limit(max_rows + 1).collect()
-        if len(rows) > max_rows:
-            raise LookupTooLarge(f"lookup table has more than {max_rows} rows")
-        return [tuple(r) for r in rows]
-
-    return _remembered("table", projected, max_rows, compute)
-
-
-
-
+    rows = df.select(*cols).limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise LookupTooLarge(f"lookup table has more than {max_rows} rows")
+    return [tuple(r) for r in rows]
 
 
 def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:

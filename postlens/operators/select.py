@@ -169,14 +169,21 @@ def external_links(posts: DataFrame, exclude: str = "twitter.com/") -> DataFrame
             .where(~F.coalesce(F.lower("link_url").contains(exclude.lower()), F.lit(False))))
 
 
-# A posting app's HTML anchor, matched against the whole source value:
-# <a href="URL" ATTRS>NAME</a>, href first, URL and NAME non-empty.
-SOURCE_ANCHOR = r'\A<a href="([^"]+)"([^>]*)>(.+?)</a>\z'
+ANCHOR_HEAD, ANCHOR_TAIL = '<a href="', "</a>"
 
 
 def client_apps(posts: DataFrame) -> DataFrame:
-    """Posting app name and URL (id, ts, app, app_url) from a well-formed source anchor."""
-    return (keep_rows(posts, F.col("source").rlike(SOURCE_ANCHOR))
-            .select("id", "ts",
-                    F.regexp_extract("source", SOURCE_ANCHOR, 3).alias("app"),
-                    F.regexp_extract("source", SOURCE_ANCHOR, 1).alias("app_url")))
+    """Posting app name and URL (id, ts, app, app_url) from a well-formed source anchor.
+
+    The anchor is the whole source: ``href`` comes first, and neither the URL nor
+    the name, which is a single line, is empty.
+    """
+    source = F.col("source")
+    inner = F.substring(source, F.lit(len(ANCHOR_HEAD) + 1), F.length(source) - len(ANCHOR_HEAD + ANCHOR_TAIL))
+    url = F.substring_index(inner, '"', 1)
+    after_url = F.substring(inner, F.length(url) + 2, F.length(inner))
+    tag_end = F.instr(after_url, ">")
+    name = F.substring(after_url, tag_end + 1, F.length(after_url))
+    whole = (source.startswith(ANCHOR_HEAD) & source.endswith(ANCHOR_TAIL) & (url != "") & (tag_end > 0)
+             & (name != "") & ~name.rlike(r"\R"))
+    return keep_rows(posts, whole).select("id", "ts", name.alias("app"), url.alias("app_url"))

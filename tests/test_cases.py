@@ -107,20 +107,19 @@ def test_profile_bigrams(spark):
         (1, "data nerd"), (2, "back views"), (2, "expressed; x"), (3, "colon ok"), (3, "semi; colon")]
 
 
-BIOS = ["Marine biologist, loves cheese", "Father, loves Cheese", "Doctor, loves cheese",
-        "Wealthy industrialist, hates cheese, dislikes sport", "Loves Sports", "Loves cheese, dislikes sport"]
+BIOS = ["Night nurse, restores clocks", "Baker, restores bicycles", "restores clocks", "Quiet tenor, restores clocks"]
 
 
 def test_profile_topics(spark):
     df = posts_df(spark, [{"user_id": i, "profile_text": b} for i, b in enumerate(BIOS, start=1)])
     out = analytics.profile_topic_counts(df, lexicons(spark))
-    assert collect(out, "word", "cnt") == [("cheese", 5), ("dislikes", 2), ("sport", 2)]
+    assert collect(out, "word", "cnt") == [("clocks", 3), ("restores", 4)]
 
 
 def test_profile_bigram_counts(spark):
     df = posts_df(spark, [{"user_id": i, "profile_text": b} for i, b in enumerate(BIOS, start=1)])
     out = analytics.profile_bigram_counts(df, lexicons(spark))
-    assert collect(out, "bigram", "cnt") == [("dislikes sport", 2), ("loves cheese", 4)]
+    assert collect(out, "bigram", "cnt") == [("restores clocks", 3)]
 
 
 def test_repeat_poster_counts_twice_for_topics_once_for_phrases(spark):
@@ -154,8 +153,8 @@ def test_gender_labels(spark):
 
 def test_places(spark):
     gaz = gazetteer(spark)
-    locations = ["Oxford, UK", "unknown town, oxfordshire", "unknown town, scotland",
-                 "unknown town, randomshire, uk", "houston", "texas", "TX", "random place, unknown area, france",
+    locations = ["Oxford, UK", "Lower Quibble, oxfordshire", "Lower Quibble, scotland",
+                 "Lower Quibble, Wobbleshire, uk", "houston", "texas", "TX", "Rue Imaginaire, Lyonnais",
                  "Houston, UK", "Portland, Maine", "", "  Leeds  ", "united kingdom"]
     df = posts_df(spark, [{"profile_location": loc} for loc in locations])
     out = {r.id: r for r in lookups.resolve_locations(df, gaz).collect()}
@@ -190,12 +189,14 @@ def test_large_gazetteer_join_path_matches_set_path(spark):
 # --- first seen and top-n -----------------------------------------------------
 
 def test_top_influencers_once_each(spark):
-    order = [3, 11, 7, 1, 14, 10, 5, 9, 2, 13, 8, 4, 12, 6]
-    rows = [{"ts": at(i), "screen_name": f"user{u}", "followers": 1000 * u} for i, u in enumerate(order)]
-    rows += [{"ts": at(20 + k), "screen_name": "user10", "followers": 10000} for k in range(3)]
-    out = analytics.top_influencers(posts_df(spark, rows))
-    assert sorted(r.screen_name for r in out.collect()) == sorted(f"user{u}" for u in range(5, 15))
-    assert [r.followers for r in out.orderBy("rank").collect()] == [1000 * u for u in range(14, 4, -1)]
+    # Twelve made-up accounts, each posting twice in one window and once in the next, where two more fall silent.
+    names = ["ash", "birch", "cedar", "elm", "fir", "gum", "hazel", "ivy", "juniper", "larch", "maple", "oak"]
+    reach = {name: 70 + 13 * k for k, name in enumerate(names)}
+    rows = [{"ts": at(2 * k + turn), "screen_name": n, "followers": reach[n]} for turn in (0, 1) for k, n in enumerate(names)]
+    rows += [{"ts": at(60 + k), "screen_name": n, "followers": reach[n]} for k, n in enumerate(names[2:])]
+    out = analytics.top_influencers(posts_df(spark, rows)).orderBy("window_start", "rank").collect()
+    assert [r.screen_name for r in out] == 2 * names[:1:-1]
+    assert [r.followers for r in out] == 2 * [reach[n] for n in names[:1:-1]]
 
 
 def test_first_seen_versus_latest_in_window(spark):
