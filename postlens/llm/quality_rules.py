@@ -91,8 +91,10 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = TRUST
     corpus[counts["bucket"]], target[counts["bucket"]] = counts["corpus"], counts["target"]
     if not target.sum():
         return np.zeros(1 << BUCKET_BITS)
-    share = [(c + SMOOTHING) / (c.sum() + SMOOTHING * len(c)) for c in (target, corpus)]
-    return np.log(share[0] / share[1])
+    # Trusted counts lean on the corpus, so that few of them reject little.
+    corpus = (corpus + SMOOTHING) / (corpus.sum() + SMOOTHING * len(corpus))
+    weight = SMOOTHING * len(corpus)
+    return np.log((target + weight * corpus) / (target.sum() + weight) / corpus)
 
 
 def quality_measures(spark: SparkSession, log_ratios: np.ndarray, text: str = "text",

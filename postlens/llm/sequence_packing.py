@@ -28,7 +28,9 @@ SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 FIT_STEPS = 200
 # Pieces of up to one in so many parts of a sequence count as short.
-SHORT_SHARE = 16
+SHORT_SHARE = 8
+# Share of the fitted repeats that is used; the other pieces are packed best-fit.
+USED_SHARE = 0.8
 # Rows of one length are numbered in so many groups, so that a common length is not numbered by one task.
 GROUPS = 4096
 
@@ -83,7 +85,7 @@ def packing_plan(histogram: np.ndarray, capacity: int) -> list[tuple[int, list[t
     left[:len(short)] = 0
     patterns = length_patterns(left, capacity)
     # Rounding the running total keeps the sum where single repeats are below one.
-    repeats = np.diff(np.floor(np.cumsum(fit_repeats(patterns, left)) + 0.5), prepend=0).astype(np.int64)
+    repeats = np.diff(np.floor(np.cumsum(USED_SHARE * fit_repeats(patterns, left)) + 0.5), prepend=0).astype(np.int64)
     for k in np.flatnonzero(repeats):
         need: dict[int, int] = defaultdict(int)
         for length in patterns[k].tolist():
