@@ -2,6 +2,8 @@
 
 from postlens.functions.core import (
     bind,
+    exploded,
+    in_utc_days,
     java_trim,
     keep_rows,
     split_keep_leading,
@@ -12,6 +14,8 @@ from postlens.functions.core import (
 
 __all__ = [
     "bind",
+    "exploded",
+    "in_utc_days",
     "java_trim",
     "keep_rows",
     "split_keep_leading",

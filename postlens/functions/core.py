@@ -54,21 +54,52 @@ def bind(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+# Before any event time.
+EARLIEST = "0001-01-02 00:00:00"
+
+
 def keep_rows(df: DataFrame, condition: Column, ts: str = "ts") -> DataFrame:
     """``df.where(condition)`` that, on a stream, stays above the watermark.
 
     Catalyst pushes a streaming filter below ``withWatermark`` when it does
     not mention the event-time column; the watermark then only sees the rows
     that pass, so each result would close windows on its own latest row
-    instead of the latest post read.  On a stream the condition is folded,
-    with the event-time column, into one predicate that cannot be split off
-    and pushed.  Batch plans are unchanged (the filter still reaches the scan).
+    instead of the latest post read.  On a stream the condition is tested
+    under one on the event-time column, which keeps the two in one predicate
+    that cannot be split off and pushed.  Batch plans are unchanged (the
+    filter still reaches the scan).
     """
     if df.isStreaming:
-        condition = F.coalesce(condition & F.col(ts).isNotNull(), F.lit(False))
+        condition = F.when(F.col(ts) > F.lit(EARLIEST).cast("timestamp"), condition).otherwise(F.lit(False))
     return df.where(condition)
 
 
+def exploded(df: DataFrame, array: Column, ts: str = "ts") -> Column:
+    """``array``, ready to be exploded, for rows of ``df``.
+
+    Catalyst adds a filter on non-empty arrays below an explode.  On a stream
+    the array is tied to the event-time column, so that this filter stays
+    above the watermark too (see ``keep_rows``).
+    """
+    return F.when(F.col(ts) > F.lit(EARLIEST).cast("timestamp"), array) if df.isStreaming else array
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
+def in_utc_days(df: DataFrame, start: str | None, end: str | None, col: str = "ts", margin: str = "0 seconds") -> DataFrame:
+    """Rows with ``col`` on any UTC day that ``[start, end)`` touches, or up to ``margin`` after the last.
+
+    The bounds are constants to the planner, so they reach the scan.
+    """
+    def midnight(ts: Column) -> Column:
+        return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 86400) * 86400)
+
+    if start is not None:
+        df = df.where(F.col(col) >= midnight(F.to_timestamp(F.lit(start))))
+    if end is not None:
+        last = midnight(F.to_timestamp(F.lit(end)) - F.expr("INTERVAL 1 MICROSECOND"))
+        df = df.where(F.col(col) < last + F.expr("INTERVAL 24 HOURS") + F.expr(f"INTERVAL {margin}"))
+    return df

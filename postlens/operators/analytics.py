@@ -65,7 +65,7 @@ def profile_topic_counts(posts: DataFrame, lexicons: DataFrame, size: str = DEFA
                          min_count: int = 2) -> DataFrame:
     """Bio words of unverified posters per window, once per post and occurrence."""
     eligible = keep_rows(posts, ~F.col("verified") & (F.col("profile_text") != ""))
-    words = text.content_words(eligible, lexicons, "profile_text", "profile", keep=("id", "ts"))
+    words = text.content_word_rows(eligible, lexicons, "profile_text", "profile", keep=("id", "ts"))
     out = windowed_counts(words, "word", size, min_count, key_name="word")
     return out.select("window_start", "window_end", "word", F.col("word").startswith("#").alias("is_hashtag"),
                       "cnt", "first_ts")

@@ -1,8 +1,8 @@
 """Dictionary lookups: geocoding free-text locations and name-based gender labels.
 
 Both keep the post side narrow - never shuffled or exploded - so the same
-plan works on a stream: membership is tested inside the row against a
-size-checked hash set, and values come from a broadcast hash join.
+plan works on a stream: places are tested inside the row against a
+size-checked hash set, and values come from a join with the dictionary.
 """
 
 from __future__ import annotations
@@ -104,13 +104,12 @@ def label_gender(posts: DataFrame, lexicons: DataFrame, col: str = "account_name
 
     The first word is the text before the first space, with no trimming, so
     a leading space or a name of only spaces gives ''.  The label comes from
-    a broadcast hash join with the (size-checked) name list.
+    a join with the name list, broadcast or shuffled as Spark decides.
     """
-    lookup_rows(lexicons, "lexicon", "term")  # proves the size bound for the broadcast below
     names = (lexicons.where(F.col("lexicon") == "name")
              .select(F.col("term").alias("__first"), F.col("label").alias("__label")))
     base = [c for c in posts.columns if c != "gender"]
     first = F.substring_index(F.lower(F.coalesce(F.col(col), F.lit(""))), " ", 1)
-    joined = posts.select(*base, first.alias("__first")).join(F.broadcast(names), "__first", "left")
+    joined = posts.select(*base, first.alias("__first")).join(names, "__first", "left")
     label = F.when(F.col("__first") == "", F.lit("")).otherwise(F.coalesce(F.col("__label"), F.lit("")))
     return joined.select(*base, label.alias("gender"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions import bind, keep_rows
+from postlens.functions import bind, exploded, keep_rows
 from postlens.operators.broadcast import LookupTooLarge, lookup_rows, lookup_values
 
 # --- tracking filters ---------------------------------------------------------
@@ -73,13 +73,16 @@ def _followed_flag(posts: DataFrame, users: DataFrame) -> tuple[DataFrame, Colum
 
 def follow_users(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Posts written by a followed author (``users.user_id``)."""
-    flagged, followed, _ = _followed_flag(posts, users)
-    return flagged.where(followed).select(*posts.columns)
+    return posts.join(users.select("user_id"), "user_id", "left_semi").select(*posts.columns)
 
 
 def filter_languages(posts: DataFrame, langs: DataFrame) -> DataFrame:
     """Posts whose lower-cased ``lang`` is listed (``langs.lang``, lower-cased)."""
-    return posts.where(F.coalesce(F.lower("lang").isin(lookup_values(langs, "lang")), F.lit(False)))
+    try:
+        return posts.where(F.coalesce(F.lower("lang").isin(lookup_values(langs, "lang")), F.lit(False)))
+    except LookupTooLarge:
+        listed = langs.select(F.col("lang").alias("__lang"))
+        return posts.join(listed, F.lower("lang") == F.col("__lang"), "left_semi")
 
 
 def tracked_posts(posts: DataFrame, terms: DataFrame, users: DataFrame, langs: DataFrame) -> DataFrame:
@@ -88,17 +91,14 @@ def tracked_posts(posts: DataFrame, terms: DataFrame, users: DataFrame, langs: D
     A kind with no rules leaves its clause out; with no rules every post is kept.
     """
     words = _term_words(terms)
-    languages = lookup_values(langs, "lang")
-    flagged, by_user, has_users = _followed_flag(posts, users)
-    keep = F.lit(True)
-    if words or has_users:
-        terms_col = _terms_column(words)
-        by_term = (bind(term_tokens(F.col("text")), lambda tokens: _term_match(tokens, terms_col))
-                   if words else F.lit(False))
-        keep = by_user | by_term
-    if languages:
-        keep = F.coalesce(F.lower("lang").isin(languages), F.lit(False)) & keep
-    return flagged.where(keep).select(*posts.columns)
+    listed = posts if langs.where(F.col("lang").isNotNull()).isEmpty() else filter_languages(posts, langs)
+    flagged, by_user, has_users = _followed_flag(listed, users)
+    if not words and not has_users:
+        return listed
+    terms_col = _terms_column(words)
+    by_term = (bind(term_tokens(F.col("text")), lambda tokens: _term_match(tokens, terms_col))
+               if words else F.lit(False))
+    return flagged.where(by_user | by_term).select(*posts.columns)
 
 
 # --- labels and projections ---------------------------------------------------
@@ -155,7 +155,7 @@ def recent_retweets(posts: DataFrame, as_of: str | None, max_age: str = "5 days"
 def explode_hashtags(posts: DataFrame) -> DataFrame:
     """One row per hashtag occurrence (id, ts, pos, hashtag) of posts flagged ``has_hashtags``."""
     return (keep_rows(posts, F.col("has_hashtags"))
-            .select("id", "ts", F.posexplode("hashtags").alias("pos", "hashtag")))
+            .select("id", "ts", F.posexplode(exploded(posts, F.col("hashtags"))).alias("pos", "hashtag")))
 
 
 def external_links(posts: DataFrame, exclude: str = "twitter.com/") -> DataFrame:
@@ -165,7 +165,7 @@ def external_links(posts: DataFrame, exclude: str = "twitter.com/") -> DataFrame
     pages) are left out.
     """
     return (keep_rows(posts, F.col("has_links"))
-            .select("id", "ts", F.posexplode("links").alias("pos", "link_url"))
+            .select("id", "ts", F.posexplode(exploded(posts, F.col("links"))).alias("pos", "link_url"))
             .where(~F.coalesce(F.lower("link_url").contains(exclude.lower()), F.lit(False))))
 
 

@@ -8,8 +8,8 @@
   clause breaks or stock phrases.
 
 The token arrays are built and filtered inside each row with Spark's
-higher-order functions, and stop-list membership is an ``isin`` over the
-size-checked list (a hash-set probe per token), so no text job shuffles.
+higher-order functions, and stop-list membership is a hash-set probe per
+token, so no text job shuffles.  A stop list too long for that is joined.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions import bind, java_trim, split_keep_leading
-from postlens.operators.broadcast import lookup_rows
+from postlens.functions import bind, exploded, java_trim, split_keep_leading
+from postlens.operators.broadcast import LookupTooLarge, lookup_values
 
 # Token delimiters: ASCII white space (as in a JVM regex \s), comma, full stop, semicolon.
 WORD_DELIMITERS = r" \t\n\x0B\f\r,.;"
@@ -45,16 +45,28 @@ def normalized_tokens(df: DataFrame, col: str = "text", keep: tuple[str, ...] =
     return df.select(*keep, F.posexplode(cleaned_words(F.col(col))).alias("pos", "word"))
 
 
-def stop_terms(lexicons: DataFrame, lexicon: str) -> list[str]:
-    """Terms of one lexicon (size-checked), for hash-set membership tests.
+def without_terms(df: DataFrame, words: tuple[str, ...], lexicons: DataFrame, lexicon: str) -> DataFrame:
+    """Rows of ``df`` in which none of the columns ``words`` is a term of the lexicon.
 
-    The whole (small) lexicon table is read once per session and split here.
+    A list within the bound for the plan is a hash-set test; a longer one is an anti join.
     """
-    return sorted({t for name, t in lookup_rows(lexicons, "lexicon", "term") if name == lexicon and t is not None})
+    terms = lexicons.where(F.col("lexicon") == lexicon).select(F.col("term").alias("__term"))
+    try:
+        listed = lookup_values(terms, "__term")
+    except LookupTooLarge:
+        for word in words:
+            df = df.join(terms, F.col(word) == F.col("__term"), "left_anti")
+        return df
+    for word in words:
+        df = df.where(~F.coalesce(F.col(word).isin(listed), F.lit(False)))
+    return df
 
 
-def _not_in(terms: list[str], word: Column) -> Column:
-    return ~F.coalesce(word.isin(terms), F.lit(False))
+def content_word_rows(df: DataFrame, lexicons: DataFrame, col: str = "profile_text", lexicon: str = "profile",
+                      keep: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Cleaned words minus the ``lexicon`` stop list, without positions, so a stream can use it too."""
+    words = df.select(*keep, F.explode(exploded(df, cleaned_words(F.col(col)))).alias("word"))
+    return without_terms(words, ("word",), lexicons, lexicon)
 
 
 def content_words(df: DataFrame, lexicons: DataFrame, col: str = "profile_text", lexicon: str = "profile",
@@ -62,11 +74,23 @@ def content_words(df: DataFrame, lexicons: DataFrame, col: str = "profile_text",
     """Cleaned words minus the ``lexicon`` stop list; pos is the position after removal.
 
     Stop entries compare as written, after cleaning: "i've" becomes 'ive' and stays.
+    A list within the bound for the plan is tested inside each row.  Beyond it, the
+    stop words that occur in each distinct text are looked up by a join first.
     """
-    stop = stop_terms(lexicons, lexicon)
-    words = F.filter(F.col("__words"), lambda w: _not_in(stop, w))
-    return (df.select(*keep, cleaned_words(F.col(col)).alias("__words"))
-            .select(*keep, F.posexplode(words).alias("pos", "word")))
+    terms = lexicons.where(F.col("lexicon") == lexicon).select(F.col("term").alias("__word"))
+    texts = df.select(*keep, F.col(col).alias("__text"))
+    try:
+        listed = lookup_values(terms, "__word")
+        is_stop = lambda word: word.isin(listed)
+    except LookupTooLarge:
+        stops = (texts.select("__text").distinct()
+                 .select("__text", F.explode(F.array_distinct(cleaned_words(F.col("__text")))).alias("__word"))
+                 .join(terms, "__word", "left_semi")
+                 .groupBy("__text").agg(F.collect_set("__word").alias("__stops")))
+        texts = texts.join(stops, "__text", "left")
+        is_stop = lambda word: F.array_contains("__stops", word)
+    kept = F.filter(cleaned_words(F.col("__text")), lambda word: ~F.coalesce(is_stop(word), F.lit(False)))
+    return texts.select(*keep, F.posexplode(kept).alias("pos", "word"))
 
 
 def _pairs(tokens: Column) -> Column:
@@ -88,12 +112,9 @@ def text_bigrams(df: DataFrame, lexicons: DataFrame, col: str = "text", keep: tu
     Pairing comes before filtering, so the words either side of a stop word
     never form a pair.  Output: ``keep`` columns, pos (the first token's index) and bigram.
     """
-    stop = stop_terms(lexicons, "general")
-    pairs = F.filter(_pairs(F.col("__tokens")),
-                     lambda p: _not_in(stop, F.lower(p["a"])) & _not_in(stop, F.lower(p["b"])))
-    return (df.select(*keep, word_tokens(F.col(col)).alias("__tokens"))
-            .select(*keep, F.explode(pairs).alias("p"))
-            .select(*keep, F.col("p.i").alias("pos"), F.lower(F.concat_ws(" ", "p.a", "p.b")).alias("bigram")))
+    pairs = (df.select(*keep, F.explode(_pairs(word_tokens(F.col(col)))).alias("p"))
+             .select(*keep, F.col("p.i").alias("pos"), F.lower("p.a").alias("__a"), F.lower("p.b").alias("__b")))
+    return without_terms(pairs, ("__a", "__b"), lexicons, "general").select(*keep, "pos", F.concat_ws(" ", "__a", "__b").alias("bigram"))
 
 
 def profile_bigrams(df: DataFrame, lexicons: DataFrame, col: str = "profile_text",
@@ -105,19 +126,12 @@ def profile_bigrams(df: DataFrame, lexicons: DataFrame, col: str = "profile_text
     order) and kept when longer than 3 characters, free of ', ' and '. ', and
     not a stock phrase.  Output: ``keep`` columns, pos and bigram.
     """
-    general, phrases = stop_terms(lexicons, "general"), stop_terms(lexicons, "bigram")
-    tokens = F.col("__tokens")
-
-    def usable(t):
-        return ~t.startswith("#") & _not_in(general, F.lower(t))
-
-    candidates = F.filter(_pairs(tokens), lambda p: usable(p["a"]) & usable(p["b"]))
-    joined_text = F.transform(candidates, lambda p: F.struct(
-        p["i"].alias("i"),
-        F.regexp_replace(F.lower(F.concat_ws(" ", p["a"], p["b"])), r";?\.?,?\z", "").alias("bigram")))
-    kept = F.filter(joined_text, lambda p: (F.length(p["bigram"]) > 3)
-                    & ~p["bigram"].contains(", ") & ~p["bigram"].contains(". ")
-                    & _not_in(phrases, p["bigram"]))
-    with_tokens = df.select(*keep, split_keep_leading(java_trim(F.col(col)), PHRASE_DELIMITERS).alias("__tokens"))
-    return (with_tokens.select(*keep, F.explode(kept).alias("p"))
-            .select(*keep, F.col("p.i").alias("pos"), F.col("p.bigram").alias("bigram")))
+    tokens = split_keep_leading(java_trim(F.col(col)), PHRASE_DELIMITERS)
+    pairs = F.filter(_pairs(tokens), lambda p: ~p["a"].startswith("#") & ~p["b"].startswith("#"))
+    bigram = F.col("bigram")
+    phrases = (df.select(*keep, F.explode(pairs).alias("p"))
+               .select(*keep, F.col("p.i").alias("pos"), F.lower("p.a").alias("__a"), F.lower("p.b").alias("__b"))
+               .withColumn("bigram", F.regexp_replace(F.concat_ws(" ", "__a", "__b"), r";?\.?,?\z", ""))
+               .where((F.length(bigram) > 3) & ~bigram.contains(", ") & ~bigram.contains(". ")))
+    phrases = without_terms(phrases, ("__a", "__b"), lexicons, "general")
+    return without_terms(phrases, ("bigram",), lexicons, "bigram").select(*keep, "pos", "bigram")

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions import in_utc_days
 from postlens.operators import analytics, lookups, select, text, windows
 from postlens.plans import results, rollups
 from postlens.plans.results import ResultSettings
@@ -283,16 +284,23 @@ def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def archive_results(spark: SparkSession, data_dir: str, settings: ResultSettings = ARCHIVE_SETTINGS
-                    ) -> dict[str, DataFrame]:
-    """The ten result tables over the whole archive.
+def archive_results(spark: SparkSession, data_dir: str, settings: ResultSettings = ARCHIVE_SETTINGS,
+                    start: str | None = None, end: str | None = None) -> dict[str, DataFrame]:
+    """The ten result tables over the whole archive, or for the UTC dates that ``[start, end)`` touches.
+
+    Only the two top-n tables read older posts then, for the first values of each key.
 
     Each result scans only the archive columns it needs (the archive is
     columnar) and adds only its own enrichment; copying the enriched posts
     once would write every column, long texts included, before ten reads.
     """
-    return results.result_tables(posts(spark, data_dir), lexicons(spark, data_dir), settings,
-                                 gazetteer(spark, data_dir))
+    every = posts(spark, data_dir)
+    tables = results.result_tables(in_utc_days(every, start, end, margin=settings.size), lexicons(spark, data_dir),
+                                   settings, gazetteer(spark, data_dir))
+    return tables | {
+        "influencers": analytics.top_influencers(every, settings.size, settings.top_n),
+        "retweets": analytics.top_retweets(every, settings.as_of, settings.size, settings.top_n),
+    }
 
 
 # --- raw feed ingest -------------------------------------------------------------

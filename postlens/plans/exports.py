@@ -30,16 +30,16 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 
 def backfill_results(tables: dict[str, DataFrame], target_root: str, start: str | None = None,
                      end: str | None = None, parallel: int = 4) -> None:
-    """Write each result table for windows starting in ``[start, end)``.
+    """Write each result table for the UTC dates that ``[start, end)`` touches.
 
     Tables are partitioned by date and created when missing; a rerun
-    replaces only the dates it writes, leaving the other dates as they were.
+    replaces the dates of its range, leaving the other dates as they were.
     Up to ``parallel`` tables are written at once (separate Spark jobs
     submitted from separate threads share the cluster).
     """
     def write(item):
         name, table = item
-        store.replace_dates(rollups.in_range(table, start, end), target_root, name)
+        store.replace_dates(table, target_root, name, start, end)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(write, tables.items()))
@@ -49,7 +49,7 @@ def archive_backfill_results(spark: SparkSession, data_dir: str, start: str | No
                              end: str | None = None, target_root: str | None = None) -> DataFrame:
     """Backfill the ten result tables from the archive (all dates by default); returns the long form."""
     root = target_root or f"{_run_folder(spark, 'backfill')}/results"
-    backfill_results(archive_jobs.archive_results(spark, data_dir), root, start, end)
+    backfill_results(archive_jobs.archive_results(spark, data_dir, start=start, end=end), root, start, end)
     return results.long_results({n: store.read_result(spark, root, n, results.RESULT_SCHEMAS[n])
                                  for n in results.RESULTS})
 
@@ -57,18 +57,19 @@ def archive_backfill_results(spark: SparkSession, data_dir: str, start: str | No
 # --- enriched post table -------------------------------------------------------------
 
 def write_enriched_posts(raw_feed: DataFrame, gazetteer: DataFrame, lexicons: DataFrame, target: str,
-                         quarantine: str) -> None:
+                         quarantine: str, batch: str = "feed") -> None:
     """Ingest the raw feed once into a date-partitioned table of enriched posts.
 
-    A rerun over the same messages replaces the dates it covers, so rows are
-    never duplicated.  Unreadable messages go to ``quarantine``.
+    ``batch`` names the messages read, such as their file.  A rerun over the same
+    batch replaces it, so rows are never duplicated, and other batches stay,
+    also those of the same dates.  Unreadable messages go to ``quarantine``.
     """
     posts = feed.ingest_json_posts(raw_feed)
     enriched = results.enrich_posts(posts, gazetteer, lexicons).select("seq", *ENRICHED_COLUMNS)
     store.with_retry(lambda: enriched.withColumn("date", utc_date("ts")).write.mode("overwrite")
-                     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(target))
+                     .partitionBy("date").parquet(f"{target}/batch={batch}"))
     bad = feed.malformed_feed_messages(raw_feed)
-    store.with_retry(lambda: bad.write.mode("overwrite").parquet(quarantine))
+    store.with_retry(lambda: bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch}"))
 
 
 def enriched_post_table(spark: SparkSession, data_dir: str) -> DataFrame:

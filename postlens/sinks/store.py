@@ -1,9 +1,9 @@
 """Date-partitioned result tables: create, replace a date range, append idempotently.
 
 Each result lives in its own folder ``<root>/<result>``, partitioned by
-``date`` (the UTC date of ``window_start``).  Batch backfills overwrite only
-the dates they produce (dynamic partition overwrite), so a rerun over the
-same range replaces instead of doubling.  Streaming appends go through
+``date`` (the UTC date of ``window_start``).  Batch backfills overwrite the
+dates of their range, so a rerun over the same range replaces instead of
+doubling.  Streaming appends go through
 ``foreachBatch`` and are keyed by the micro-batch id, so a replayed batch
 overwrites its own earlier output.
 """
@@ -11,13 +11,15 @@ overwrites its own earlier output.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions import utc_date
+from postlens.functions import in_utc_days, utc_date
+from postlens.session import shared_path
 
 WRITE_ATTEMPTS = 5
 RETRY_DELAY_SECONDS = 2.0
@@ -53,11 +55,27 @@ def ensure_table(spark: SparkSession, root: str, result: str) -> None:
         fs.mkdirs(path)
 
 
-def replace_dates(df: DataFrame, root: str, result: str) -> None:
-    """Write ``df`` partitioned by date, replacing only the dates it holds."""
-    path = table_location(root, result)
-    with_retry(lambda: _dated(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def replace_dates(df: DataFrame, root: str, result: str, start: str | None = None, end: str | None = None) -> None:
+    """Replace the UTC dates that ``[start, end)`` touches with the rows ``df`` has for them.
+
+    The range is widened to whole dates, so a rerun of one hour keeps the rest of its
+    day.  A stored date without rows in ``df`` becomes empty; other dates stay.
+    """
+    spark, path = df.sparkSession, table_location(root, result)
+    rows = _dated(in_utc_days(df, start, end, "window_start"))
+    ensure_table(spark, root, result)
+    stored = in_utc_days(read_result(spark, root, result, df.schema), start, end, "window_start")
+    stored_dates = {r.date for r in stored.select(utc_date("window_start").alias("date")).distinct().collect()}
+    if stored_dates:
+        # Computed in full before the first stored date is touched.
+        fresh = shared_path(spark, "postlens-runs", f"{result}-{uuid.uuid4().hex[:12]}")
+        with_retry(lambda: rows.write.mode("overwrite").parquet(fresh))
+        rows = spark.read.schema(rows.schema).parquet(fresh)
+        stored_dates -= {r.date for r in rows.select("date").distinct().collect()}
+    with_retry(lambda: rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("date").parquet(path))
+    for date in stored_dates:
+        with_retry(lambda: rows.drop("date").limit(0).write.mode("overwrite").parquet(f"{path}/date={date}"))
 
 
 def write_batch(df: DataFrame, root: str, result: str, batch_id: int) -> None:
@@ -68,7 +86,7 @@ def write_batch(df: DataFrame, root: str, result: str, batch_id: int) -> None:
                .partitionBy("date", "batch").parquet(path))
 
 
-def read_result(spark: SparkSession, root: str, result: str, schema: str | None = None) -> DataFrame:
+def read_result(spark: SparkSession, root: str, result: str, schema: str | T.StructType | None = None) -> DataFrame:
     """A result table without its storage partition columns.
 
     With ``schema`` (DDL of the data columns) an empty or just-created table

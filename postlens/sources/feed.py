@@ -1,7 +1,6 @@
 """The raw JSON feed: routing, post ingest, rate-limit notices, quarantine.
 
-Every message is parsed once against one fixed status schema (with a
-corrupt-record column), then routed on the parsed fields - whatever the key
+Every message is parsed once against one fixed status schema, then routed on the parsed fields - whatever the key
 order - into posts, rate-limit notices and other messages.  All of it is
 narrow, so the same functions run on a stream.
 """
@@ -36,7 +35,7 @@ _ORIGINAL_USER = T.StructType([
 # read as raw text: only its presence matters.
 STATUS_SCHEMA = T.StructType([
     T.StructField("created_at", T.StringType()),
-    T.StructField("id", T.LongType()),
+    T.StructField("id", T.VariantType()),
     T.StructField("text", T.StringType()),
     T.StructField("source", T.StringType()),
     T.StructField("lang", T.StringType()),
@@ -53,30 +52,39 @@ STATUS_SCHEMA = T.StructType([
         T.StructField("user", _ORIGINAL_USER),
     ])),
     T.StructField("limit", T.StructType([
-        T.StructField("track", T.LongType()),
+        T.StructField("track", T.VariantType()),
         T.StructField("timestamp_ms", T.StringType()),
     ])),
     T.StructField("delete", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# created_at as written by the feed, e.g. "Sat May 16 12:00:02 +0000 2026",
-# read without its weekday.
+# created_at as written by the feed, e.g. "Sat May 16 12:00:02 +0000 2026".
+# Spark reads no weekdays, so the pattern checks that part.
+CREATED_AT = r"\A(Mon|Tue|Wed|Thu|Fri|Sat|Sun) \w{3} \d\d \d\d:\d\d:\d\d \+0000 \d{4}\z"
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
+def _is_number(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.lit(False))
+
+
 def parse_messages(raw: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``msg`` (the parsed status struct) and ``kind`` ('post', 'limit' or 'other')."""
-    parsed = raw.withColumn("msg", F.from_json(F.col(value), STATUS_SCHEMA, _PARSE_OPTIONS))
+    """Add ``msg`` (the parsed status struct) and ``kind`` ('post', 'limit' or 'other').
+
+    A message is read as the only element of a JSON array, so that anything after
+    its object makes it unreadable.  The explode of one value makes Spark
+    parse each message once, however often the columns below are used.
+    """
+    elements = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), T.ArrayType(STATUS_SCHEMA), _STRICT)
+    parsed = raw.select("*", F.explode(F.array(elements)).alias("__elements"))
+    parsed = parsed.withColumn("msg", F.when(F.size("__elements") == 1, F.get("__elements", F.lit(0)))).drop("__elements")
     m = F.col("msg")
-    readable = m.isNotNull() & m["_corrupt"].isNull()
-    is_post = readable & m["created_at"].isNotNull() & m["id"].isNotNull() & m["user"].isNotNull()
-    is_limit = (readable & m["limit"].isNotNull() & m["limit"]["track"].isNotNull()
+    is_post = m["created_at"].isNotNull() & _is_number(m["id"]) & m["user"].isNotNull()
+    is_limit = (_is_number(m["limit"]["track"])
                 & F.coalesce(m["limit"]["timestamp_ms"].rlike(r"\A[0-9]+\z"), F.lit(False)))
-    kind = F.when(is_post, "post").when(is_limit, "limit").otherwise("other")
-    return parsed.withColumn("kind", kind)
+    return parsed.withColumn("kind", F.when(is_post, "post").when(is_limit, "limit").otherwise("other"))
 
 
 def route_messages(raw: DataFrame) -> DataFrame:
@@ -86,7 +94,8 @@ def route_messages(raw: DataFrame) -> DataFrame:
 
 def created_at_ts(created_at: Column) -> Column:
     """Parse ``EEE MMM dd HH:mm:ss +0000 yyyy`` (UTC); null when it does not parse."""
-    return F.try_to_timestamp(F.substring(created_at, 5, 1 << 20), F.lit(CREATED_AT_FORMAT))
+    return F.when(created_at.rlike(CREATED_AT),
+                  F.try_to_timestamp(F.substring(created_at, 5, 1 << 20), F.lit(CREATED_AT_FORMAT)))
 
 
 def _s(c: Column) -> Column:
@@ -104,7 +113,7 @@ def status_to_post(m: Column) -> list[Column]:
     links = F.coalesce(F.transform(ents["urls"], lambda u: u["expanded_url"]), F.array().cast("array<string>"))
     tags = F.coalesce(F.transform(ents["hashtags"], lambda h: h["text"]), F.array().cast("array<string>"))
     columns = {
-        "id": m["id"],
+        "id": F.try_variant_get(m["id"], "$", "bigint"),
         "ts": created_at_ts(m["created_at"]),
         "text": _s(F.when(is_rt, rs["text"]).otherwise(m["text"])),
         "lang": _s(m["lang"]),
@@ -148,7 +157,7 @@ def limit_notices(raw: DataFrame) -> DataFrame:
     notices = parse_messages(raw).where(F.col("kind") == "limit")
     return notices.select(
         "seq",
-        F.col("msg.limit.track").alias("limited"),
+        F.try_variant_get("msg.limit.track", "$", "bigint").alias("limited"),
         F.timestamp_millis(F.col("msg.limit.timestamp_ms").try_cast("bigint")).alias("ts"),
     )
 
@@ -157,8 +166,8 @@ def malformed_feed_messages(raw: DataFrame) -> DataFrame:
     """Quarantine: non-blank messages that are no post, limit or delete notice, and posts whose time does not parse."""
     parsed = parse_messages(raw)
     m = F.col("msg")
-    is_delete = m.isNotNull() & m["_corrupt"].isNull() & m["delete"].isNotNull()
+    is_delete = m["delete"].isNotNull()
     blank = java_trim(F.col("value")) == ""
     bad_post = (F.col("kind") == "post") & created_at_ts(m["created_at"]).isNull()
-    unreadable = (F.col("kind") == "other") & ~is_delete & ~blank
+    unreadable = (F.col("kind") == "other") & ~F.coalesce(is_delete, F.lit(False)) & ~blank
     return parsed.where(unreadable | bad_post).select("seq", "value")

@@ -332,3 +332,42 @@ def test_large_follow_list_join_path(spark, monkeypatch):
     tracked_by_join = archive_jobs.tracked_posts(spark, data_dir)
     assert tracked_by_set.count() == tracked_by_join.count() > 0
     assert tracked_by_set.exceptAll(tracked_by_join).count() == 0
+
+
+def test_feed_messages_are_read_strictly(spark):
+    from postlens.sources import feed
+    # Made up for the test, some deliberately malformed.
+    post = '{"created_at": "Sat May 16 12:00:02 +0000 2026", "id": 5, "user": {"id": 1}}'
+    cases = [
+        (post, "post", True), (f" \n{post} ", "post", True),
+        (post.replace("5,", "5.0,"), "post", True),
+        (post.replace('{"id": 1}', '{"followers_count": "many"}'), "post", True),
+        (post.replace("Sat", "Xxx"), "post", False), (post.replace("+0000", "+0100"), "post", False),
+        (post.replace("5,", '"5",'), "other", False), (post.replace("5,", "NaN,"), "other", False),
+        (post + " more", "other", False), (post + post, "other", False), (f"{post},{post}", "other", False),
+        (post.replace('"', "'"), "other", False), (post[:-1], "other", False), ("", "other", False),
+        (None, "other", False), ('{"limit": {"track": 7, "timestamp_ms": "1000"}}', "limit", False),
+        ('{"limit": {"track": "7", "timestamp_ms": "1000"}}', "other", False),
+    ]
+    raw = spark.createDataFrame([(k, value) for k, (value, _, _) in enumerate(cases)], "seq long, value string")
+    assert collect(feed.route_messages(raw), "seq", "kind") == [(k, kind) for k, (_, kind, _) in enumerate(cases)]
+    posts = feed.ingest_json_posts(raw)
+    assert collect(posts, "seq", "id") == [(k, 5) for k, (_, _, read) in enumerate(cases) if read]
+    assert posts._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_long_stop_lists_are_joined_with_the_same_result(spark, monkeypatch):
+    from postlens.operators import broadcast
+    from postlens.plans import archive_jobs
+    from tests.conftest import data_root
+    data_dir = str(data_root() / "sf0.001")
+    jobs = (archive_jobs.content_words, archive_jobs.text_bigrams, archive_jobs.profile_bigrams,
+            archive_jobs.profile_topic_counts)
+    in_plan = [sorted(map(tuple, job(spark, data_dir).collect())) for job in jobs]
+
+    def too_large(*args, **kwargs):
+        raise broadcast.LookupTooLarge("forced for the test")
+
+    monkeypatch.setattr(text, "lookup_values", too_large)
+    assert [sorted(map(tuple, job(spark, data_dir).collect())) for job in jobs] == in_plan
+    assert all(in_plan[:3])

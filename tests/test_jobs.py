@@ -27,6 +27,44 @@ def test_backfill_rerun_replaces_only_its_dates(spark):
     assert total == archive_jobs.posts(spark, data_dir).count()
 
 
+def test_backfill_of_one_hour_keeps_its_day_and_empties_dates_without_rows(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/results"
+    schema = results.RESULT_SCHEMAS["count"]
+    rows = spark.sql("""SELECT ts AS window_start, ts + INTERVAL 1 MINUTE AS window_end, 'Reply' AS post_type,
+                               1L AS cnt, ts AS first_ts
+                        FROM VALUES (timestamp_seconds(0)), (timestamp_seconds(7200)), (timestamp_seconds(90000)),
+                                    (timestamp_seconds(180000)) AS t(ts)""")
+
+    def stored():
+        found = store.read_result(spark, root, "count", schema).select(F.unix_seconds("window_start")).collect()
+        return sorted(s for (s,) in found)
+
+    exports.backfill_results({"count": rows}, root)
+    exports.backfill_results({"count": rows}, root, "1970-01-01T02:00:00Z", "1970-01-01T03:00:00Z")
+    assert stored() == [0, 7200, 90000, 180000]
+    exports.backfill_results({"count": rows.where("window_start < timestamp_seconds(90000)")}, root,
+                             "1970-01-01T00:00:00Z", "1970-01-03T00:00:00Z")
+    assert stored() == [0, 7200, 180000]
+
+
+def test_a_short_backfill_prunes_the_scan(spark):
+    tables = archive_jobs.archive_results(spark, str(data_root() / SCALE), start="2026-05-16T13:00:00Z",
+                                          end="2026-05-16T14:00:00Z")
+    plan = tables["count"]._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ts" in plan and "LessThan(ts" in plan
+
+
+def test_a_second_feed_file_keeps_the_first(spark):
+    data_dir = str(data_root() / SCALE)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = spark.read.parquet(f"{data_dir}/feed_messages.parquet")
+    gaz, lex = archive_jobs.gazetteer(spark, data_dir), archive_jobs.lexicons(spark, data_dir)
+    for batch in ("even", "odd", "odd"):
+        exports.write_enriched_posts(raw.where(F.col("seq") % 2 == int(batch == "odd")), gaz, lex, f"{run}/posts",
+                                     f"{run}/quarantine", batch)
+    assert spark.read.parquet(f"{run}/posts").count() == archive_jobs.ingest_json_posts(spark, data_dir).count()
+
+
 def test_enriched_table_rerun_does_not_duplicate(spark):
     data_dir = str(data_root() / SCALE)
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
