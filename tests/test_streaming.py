@@ -111,3 +111,33 @@ def test_avro_topic_live_job_equals_batch(spark):
     expected = _batch_live_equivalent(spark, data_dir, posts)
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0
+
+
+def test_windows_close_on_the_latest_post_whatever_it_holds(spark):
+    data_dir = str(data_root() / "sf0.001")
+    names = ("hashtags", "links", "source", "gender", "geo", "profile-topics")
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stored = spark.read.parquet(table_path(data_dir, "post_archive"))
+    # Made up for the test: the last post has no tag, link, app, name, place or bio.
+    last = (stored.where(F.col("ts").isNotNull()).orderBy(F.desc("ts")).limit(1)
+            .withColumns({"ts": F.col("ts") + F.expr("INTERVAL 5 HOURS"), "has_hashtags": F.lit(False),
+                          "hashtags": F.array().cast("array<string>"), "has_links": F.lit(False),
+                          "links": F.array().cast("array<string>"),
+                          **{c: F.lit("") for c in ("source", "account_name", "profile_location", "profile_text")}}))
+    stored.unionByName(last).coalesce(1).write.mode("append").parquet(landing)
+    gaz, lex = archive_jobs.gazetteer(spark, data_dir), archive_jobs.lexicons(spark, data_dir)
+    settings = live.StreamSettings(as_of=archive_jobs.ARCHIVE_AS_OF, link_exclude=archive_jobs.FEED_OWN_HOST,
+                                   results=names)
+    stream = results.enrich_posts(normalize_posts(live.read_stream(spark, landing, stored.schema)), gaz, lex)
+    live.ensure_result_tables(spark, f"{out}/results", names)
+    live.run_results(stream, lex, settings, f"{out}/results", f"{out}/checkpoints")
+    got = live.read_result_tables(spark, f"{out}/results", names)
+    posts = normalize_posts(spark.read.parquet(landing))
+    max_ts = posts.agg(F.max("ts")).first()[0]
+    expected = results.result_tables(posts, lex, archive_jobs.ARCHIVE_SETTINGS, gaz)
+    for name in names:
+        closed = results.to_long(name, _closed(expected[name], max_ts))
+        written = results.to_long(name, got[name])
+        assert written.count() == closed.count() > 0, name
+        assert closed.exceptAll(written).count() == 0, name
