@@ -69,31 +69,38 @@ DISTANCES = np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW))
 MASK = np.where(DISTANCES < 0, -np.inf, 0).astype(np.float32)
 
 
-def attend(p: dict[str, np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hidden state at every place of each window, from that place and those before it."""
-    x = p["embedding"][ids]
-    query, key, value = x @ p["query"], x @ p["key"], x @ p["value"]
-    scores = query @ key.transpose(0, 2, 1) / np.float32(np.sqrt(DIMENSIONS)) + p["distance"][np.abs(DISTANCES)] + MASK
-    weights = np.exp(np.minimum(scores, 80))
+def blend(own: np.ndarray, query: np.ndarray, key: np.ndarray, value: np.ndarray, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hidden state at every place of each window, from that place and those before it, and the weights of all places."""
+    weights = query @ key.transpose(0, 2, 1)
+    weights += distance[np.abs(DISTANCES)] + MASK
+    np.exp(np.minimum(weights, 80, out=weights), out=weights)
     weights /= weights.sum(axis=2, keepdims=True)
-    return weights @ value + x @ p["own"], weights, x, query, key, value
+    hidden = weights @ value
+    hidden += own
+    return hidden, weights
+
+
+def projected(p: dict[str, np.ndarray]) -> np.ndarray:
+    """What each id brings to :func:`blend`, side by side, so that scoring only looks it up."""
+    scaled = p["query"] / np.float32(np.sqrt(DIMENSIONS))
+    return p["embedding"] @ np.concatenate([p["own"], scaled, p["key"], p["value"]], axis=1)
 
 
 def log_probabilities(p: dict[str, np.ndarray], tree: Tree, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log P(target) after each hidden state."""
     nodes, sides, starts = tree.decisions(targets)
-    rows = np.repeat(np.arange(len(targets)), tree.lengths[targets])
-    margins = np.einsum("ij,ij->i", hidden[rows], p["branch"][nodes]) + p["guess"][nodes]
+    margins = np.einsum("ij,ij->i", np.repeat(hidden, tree.lengths[targets], axis=0), p["branch"][nodes]) + p["guess"][nodes]
     return -np.add.reduceat(np.log1p(np.exp(np.minimum(-sides * margins, 80))), starts, dtype=np.float64)
 
 
 def train_step(p: dict[str, np.ndarray], squares: dict[str, np.ndarray], tree: Tree, ids: np.ndarray, targets: np.ndarray) -> None:
     """One step up the gradient of the mean log probability, with a rate per parameter (Adagrad)."""
-    hidden, weights, x, query, key, value = attend(p, ids)
-    flat = hidden.reshape(-1, DIMENSIONS)
+    x = p["embedding"][ids]
+    query, key, value = x @ p["query"], x @ p["key"], x @ p["value"]
+    hidden, weights = blend(x @ p["own"], query / np.float32(np.sqrt(DIMENSIONS)), key, value, p["distance"])
     nodes, sides, starts = tree.decisions(targets.ravel())
-    rows = np.repeat(np.arange(targets.size), tree.lengths[targets.ravel()])
-    own, branch = flat[rows], p["branch"][nodes]
+    own = np.repeat(hidden.reshape(-1, DIMENSIONS), tree.lengths[targets.ravel()], axis=0)
+    branch = p["branch"][nodes]
     pull = sides / (1 + np.exp(np.clip(sides * (np.einsum("ij,ij->i", own, branch) + p["guess"][nodes]), -30, 30)))
     d_hidden = np.add.reduceat(pull[:, None] * branch, starts).reshape(hidden.shape)
     d_weights = d_hidden @ value.transpose(0, 2, 1)
@@ -106,9 +113,11 @@ def train_step(p: dict[str, np.ndarray], squares: dict[str, np.ndarray], tree: T
         squares[name] += (gradient / targets.size) ** 2
         p[name] += (RATE * gradient / targets.size / np.sqrt(squares[name] + 1e-8)).astype(np.float32)
     for name, at, gradient in (("branch", nodes, pull[:, None] * own), ("guess", nodes, pull), ("embedding", ids.ravel(), d_x.reshape(-1, DIMENSIONS))):
-        order = np.argsort(at, kind="stable")
-        found, first = np.unique(at[order], return_index=True)
-        gradient = np.add.reduceat(gradient[order], first) / targets.size
+        # Numbers of 16 bits sort in linear time.
+        order = np.argsort(at.astype(np.min_scalar_type(at.max())), kind="stable")
+        at = at[order]
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        found, gradient = at[first], np.add.reduceat(gradient[order], first) / targets.size
         squares[name][found] += gradient ** 2
         p[name][found] += RATE * gradient / np.sqrt(squares[name][found] + 1e-8)
 
