@@ -7,6 +7,9 @@ targets::
     source.kind = json            # json (raw feed), avro (binary records) or posts
     source.path = /landing/feed   # folder the source's parquet files land in
     source.glob = *.parquet       # optional file-name filter
+    source.topic = posts          # instead of source.path: a message topic, for json and avro
+    source.servers = host:9092    # the topic's servers
+    trigger = 30 seconds          # optional; without it the job handles what is there and ends
     track_rules = /config/track_rules.parquet     # optional (json feeds)
     gazetteer = /config/gazetteer_lines.parquet
     lexicons = /config/lexicon_lines.parquet
@@ -46,7 +49,7 @@ from postlens.streaming import live
 @dataclass(frozen=True)
 class LiveJob:
     source_kind: str
-    source_path: str
+    source_path: str | None
     source_glob: str | None
     track_rules: str | None
     gazetteer: str
@@ -55,6 +58,8 @@ class LiveJob:
     checkpoints: str
     settings: live.StreamSettings
     enriched: str | None = None
+    topic: str | None = None
+    servers: str | None = None
 
 
 def load_settings(spark: SparkSession, path: str) -> LiveJob:
@@ -71,12 +76,15 @@ def load_settings(spark: SparkSession, path: str) -> LiveJob:
         lateness=conf.get("lateness", "2 hours"),
         as_of=conf.get("as_of") or None,
         link_exclude=conf.get("link_exclude", "twitter.com/"),
+        trigger={"processingTime": conf["trigger"]} if conf.get("trigger") else {"availableNow": True},
     )
+    if bool(conf.get("source.path")) == bool(conf.get("source.topic")):
+        raise ValueError("a live job needs either source.path or source.topic")
     return LiveJob(
-        source_kind=conf["source.kind"], source_path=conf["source.path"], source_glob=conf.get("source.glob") or None,
+        source_kind=conf["source.kind"], source_path=conf.get("source.path") or None, source_glob=conf.get("source.glob") or None,
         track_rules=conf.get("track_rules") or None, gazetteer=conf["gazetteer"], lexicons=conf["lexicons"],
         targets=conf["targets"], checkpoints=conf["checkpoints"], settings=stream,
-        enriched=conf.get("enriched") or None)
+        enriched=conf.get("enriched") or None, topic=conf.get("source.topic") or None, servers=conf.get("source.servers") or None)
 
 
 def write_settings(spark: SparkSession, path: str, conf: dict[str, str]) -> None:
@@ -85,12 +93,18 @@ def write_settings(spark: SparkSession, path: str, conf: dict[str, str]) -> None
     spark.createDataFrame(rows, "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
+def message_stream(spark: SparkSession, job: LiveJob, value_type: str) -> DataFrame:
+    """The job's raw messages, from its topic or from landed files."""
+    if job.topic:
+        raw = live.read_topic_stream(spark, job.servers, job.topic, starting_offsets="earliest")
+        return raw.withColumn("value", F.col("value").cast(value_type))
+    return live.read_stream(spark, job.source_path, f"seq bigint, received_at timestamp, value {value_type}", job.source_glob)
+
+
 def post_stream(spark: SparkSession, job: LiveJob) -> DataFrame:
     """The job's source as a post stream (tracking rules applied to the JSON feed)."""
     if job.source_kind == "json":
-        raw = live.read_stream(spark, job.source_path, "seq bigint, received_at timestamp, value string",
-                               job.source_glob)
-        posts = feed.ingest_json_posts(raw)
+        posts = feed.ingest_json_posts(message_stream(spark, job, "string"))
         if job.track_rules:
             rules = spark.read.parquet(job.track_rules)
             posts = select.tracked_posts(posts, lookup_sources.tracked_terms(rules),
@@ -98,17 +112,15 @@ def post_stream(spark: SparkSession, job: LiveJob) -> DataFrame:
                                          lookup_sources.tracked_languages(rules))
         return posts
     if job.source_kind == "avro":
-        raw = live.read_stream(spark, job.source_path, "seq bigint, received_at timestamp, value binary",
-                               job.source_glob)
-        return avro.ingest_avro_posts(raw)
-    if job.source_kind == "posts":
+        return avro.ingest_avro_posts(message_stream(spark, job, "binary"))
+    if job.source_kind == "posts" and job.source_path:
         schema = spark.read.parquet(f"{job.source_path.rstrip('/')}/{job.source_glob or '*'}").schema
         return normalize_posts(live.read_stream(spark, job.source_path, schema, job.source_glob))
     raise ValueError(f"unknown source kind {job.source_kind!r}")
 
 
-def run_live_job(spark: SparkSession, settings_path: str, wait: bool = True):
-    """Start the queries of the job the settings file describes.
+def run_live_job(spark: SparkSession, settings_path: str, wait: bool = True, own: dict[str, live.OwnResult] | None = None):
+    """Start the queries of the job the settings file describes, and those of the caller's ``own`` results.
 
     Without ``enriched`` each result query parses and enriches the source
     itself.  With it, one query parses and enriches every post once into
@@ -119,9 +131,9 @@ def run_live_job(spark: SparkSession, settings_path: str, wait: bool = True):
     gazetteer = lookup_sources.load_gazetteer(spark.read.parquet(job.gazetteer))
     lexicons = lookup_sources.load_lexicons(spark.read.parquet(job.lexicons))
     enriched = results.enrich_posts(post_stream(spark, job), gazetteer, lexicons)
-    live.ensure_result_tables(spark, job.targets)
+    live.ensure_result_tables(spark, job.targets, (*results.RESULTS, *(own or {})))
     if not job.enriched:
-        return live.run_results(enriched, lexicons, job.settings, job.targets, job.checkpoints, wait=wait)
+        return live.run_results(enriched, lexicons, job.settings, job.targets, job.checkpoints, wait=wait, own=own)
     dated = enriched.withColumn("date", utc_date("ts"))
     ingest = (dated.writeStream.outputMode("append").format("parquet").partitionBy("date")
               .option("checkpointLocation", f"{job.checkpoints.rstrip('/')}/enriched")
@@ -130,7 +142,7 @@ def run_live_job(spark: SparkSession, settings_path: str, wait: bool = True):
     if one_shot:
         ingest.awaitTermination()
     shared = live.read_stream(spark, job.enriched, dated.schema).drop("date")
-    queries = live.run_results(shared, lexicons, job.settings, job.targets, job.checkpoints, wait=wait)
+    queries = live.run_results(shared, lexicons, job.settings, job.targets, job.checkpoints, wait=wait, own=own)
     if wait and not one_shot:
         ingest.awaitTermination()
     return [ingest, *queries]

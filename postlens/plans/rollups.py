@@ -134,32 +134,31 @@ def nested_top(df: DataFrame, levels: Sequence[str], metric: str, agg: str, n: i
     row per kept full path, with the last level's score.
 
     The input is first reduced to one row per full path (sum and count, or
-    max).  Level one is a bounded ``orderBy().limit(n)``, broadcast back as a
-    filter; every deeper level is a window partitioned by its parent path,
-    and all of those share the level-one hash partitioning, so the plan has
-    no further shuffle.  Filtering a level removes whole parent paths, so
-    the scores below are still over all rows of each kept path.
+    max).  Each level's scores are aggregated from those rows, and every task
+    keeps the n best values of a parent before they are shuffled, so a parent
+    that most rows share, such as a default image, never comes to one task in
+    full.  The kept paths of a level are those that extend a kept parent.
     """
     if agg == "avg":
         paths = df.groupBy(*levels).agg(F.sum(metric).alias("__s"), F.count(metric).alias("__c"))
-        def score(w):
-            return F.sum("__s").over(w) / F.sum("__c").over(w)
-        level_one = paths.groupBy(levels[0]).agg((F.sum("__s") / F.sum("__c")).alias("__score1"))
+        score = F.sum("__s") / F.sum("__c")
     elif agg == "max":
         paths = df.groupBy(*levels).agg(F.max(metric).alias("__s"))
-        def score(w):
-            return F.max("__s").over(w)
-        level_one = paths.groupBy(levels[0]).agg(F.max("__s").alias("__score1"))
+        score = F.max("__s")
     else:
         raise ValueError("agg must be 'max' or 'avg'")
-    top_one = level_one.orderBy(F.col("__score1").desc(), F.col(levels[0])).limit(n)
-    kept = paths.join(F.broadcast(top_one), levels[0], "inner")
+    order = [F.col(score_name).desc(), F.col("own")]
+    kept = (paths.where(F.col(levels[0]).isNotNull()).groupBy(F.col(levels[0]).alias("own")).agg(score.alias(score_name))
+            .orderBy(*order).limit(n).withColumnRenamed("own", levels[0]))
     for depth in range(2, len(levels) + 1):
-        name = f"__score{depth}"
-        kept = kept.withColumn(name, score(Window.partitionBy(*levels[:depth])))
-        parent = Window.partitionBy(*levels[:depth - 1]).orderBy(F.col(name).desc(), F.col(levels[depth - 1]))
-        kept = kept.withColumn("__rank", F.dense_rank().over(parent)).where(F.col("__rank") <= n)
-    return kept.select(*levels, F.col(f"__score{len(levels)}").alias(score_name))
+        above = levels[:depth - 1]
+        scored = paths.groupBy(*above, F.col(levels[depth - 1]).alias("own")).agg(score.alias(score_name))
+        best = (scored.withColumn("__rank", F.row_number().over(Window.partitionBy(*above).orderBy(*order)))
+                .where(F.col("__rank") <= n).withColumnRenamed("own", levels[depth - 1]))
+        parents = kept.select(*[F.col(c).alias(f"__{c}") for c in above])
+        same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in above]
+        kept = best.join(parents, same, "left_semi")
+    return kept.select(*levels, score_name)
 
 
 def influencer_leaderboard(top_influencers: DataFrame, n: int = 10, start: str | None = None,

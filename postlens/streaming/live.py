@@ -27,6 +27,10 @@ from postlens.sinks import store
 from postlens.streaming.state import first_seen_windows
 
 
+# A caller's own result: a windowed stream made from the enriched posts.
+OwnResult = Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """How a live job windows and bounds its state."""
@@ -145,9 +149,14 @@ def start_result_query(name: str, stream: DataFrame, finish: Callable[[DataFrame
 
 
 def run_results(enriched: DataFrame, lexicons: DataFrame, settings: StreamSettings, target_root: str,
-                checkpoint_root: str, wait: bool = True) -> list[StreamingQuery]:
-    """Start (and with ``wait`` run to completion) one query per result."""
-    streams = result_streams(enriched, lexicons, settings)
+                checkpoint_root: str, wait: bool = True, own: dict[str, OwnResult] | None = None) -> list[StreamingQuery]:
+    """Start (and with ``wait`` run to completion) one query per result.
+
+    ``own`` adds results by name: each is a function from the enriched posts, with
+    their watermark, to an append-mode stream with ``window_start`` and ``window_end``.
+    """
+    posts = enriched.withWatermark("ts", settings.lateness)
+    streams = result_streams(enriched, lexicons, settings) | {name: (make(posts), None) for name, make in (own or {}).items()}
     queries = [start_result_query(name, stream, finish, target_root, checkpoint_root, settings.trigger)
                for name, (stream, finish) in streams.items()]
     if wait:

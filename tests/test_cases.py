@@ -246,6 +246,14 @@ def test_nested_leaderboard_limits_each_level(spark):
         ("i1", "a1", "s1", 10), ("i1", "a1", "s2", 30), ("i1", "a2", "s3", 20), ("i2", "a3", "s4", 25)]
 
 
+def test_leaderboard_with_one_image_for_many_authors(spark):
+    rows = [("default.png", f"name {k % 40}", f"user{k}", k) for k in range(400)] + [("own.png", None, "solo", 1000), (None, "x", "y", 5000)]
+    posts = spark.createDataFrame(rows, "img string, name string, who string, n int")
+    got = rollups.nested_top(posts, ["img", "name", "who"], "n", "max", 2, "n").collect()
+    assert {tuple(row) for row in got} == {("own.png", None, "solo", 1000), *(
+        ("default.png", f"name {k % 40}", f"user{k}", k) for k in (358, 359, 398, 399))}
+
+
 def test_top_terms_share_uses_all_labels(spark):
     df = spark.createDataFrame([("a", 5), ("b", 3), ("c", 2)], "label string, cnt bigint")
     out = rollups.top_terms(df, "label", 2, share=True).orderBy("rank").collect()

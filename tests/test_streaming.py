@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.operators.windows import windowed_counts
 from postlens.plans import archive_jobs, live_jobs, results
+from postlens.sinks import store
 from postlens.sources.archive import normalize_posts, table_path
 from postlens.streaming import live
 from tests.conftest import data_root
@@ -141,3 +143,35 @@ def test_windows_close_on_the_latest_post_whatever_it_holds(spark):
         written = results.to_long(name, got[name])
         assert written.count() == closed.count() > 0, name
         assert closed.exceptAll(written).count() == 0, name
+
+
+def test_job_that_keeps_running_with_a_result_of_the_callers_own(spark):
+    data_dir, run = str(data_root() / "sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    live_jobs.write_settings(spark, f"{run}/settings", {
+        "source.kind": "posts", "source.path": data_dir, "source.glob": "post_archive.parquet", "trigger": "1 second",
+        "gazetteer": table_path(data_dir, "gazetteer_lines"), "lexicons": table_path(data_dir, "lexicon_lines"),
+        "targets": f"{run}/results", "checkpoints": f"{run}/checkpoints"})
+
+    def posts_by_language(posts):
+        return windowed_counts(posts, "lang")
+
+    queries = live_jobs.run_live_job(spark, f"{run}/settings", wait=False, own={"languages": posts_by_language})
+    try:
+        assert len(queries) == len(results.RESULTS) + 1
+        queries[-1].processAllAvailable()
+        assert all(q.isActive for q in queries)
+    finally:
+        for q in queries:
+            q.stop()
+    posts = archive_jobs.posts(spark, data_dir)
+    want = _closed(posts_by_language(posts), posts.agg(F.max("ts")).first()[0])
+    got = store.read_result(spark, f"{run}/results", "languages", want.schema)
+    assert want.count() > 0
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_topic_or_path_is_needed(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/settings"
+    live_jobs.write_settings(spark, path, {"source.kind": "json", "gazetteer": "g", "lexicons": "l", "targets": "t", "checkpoints": "c"})
+    with pytest.raises(ValueError, match="source.topic"):
+        live_jobs.load_settings(spark, path)
