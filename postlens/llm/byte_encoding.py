@@ -45,7 +45,7 @@ def _send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             raw = word.encode()
             share_of[k] = share = xxhash.xxh32_intdigest(raw) % SHARES
             shares[share].append(raw)
-        sent = [(block, k, BETWEEN.join(own), None, None, None) for k, own in enumerate(shares) if own]
+        sent = [(block, k, packed(np.frombuffer(BETWEEN.join(own), np.uint8)), None, None, None) for k, own in enumerate(shares) if own]
         ids = pd.array(rows["doc_id"], "Int64")
         known = np.array([ids.isna(), ids.fillna(0)], np.int64).ravel()
         sizes = np.array([len(text) for text in texts], np.uint32)
@@ -93,7 +93,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
             for row in batch.to_pylist():
                 if row["share"] >= 0:
                     found = []
-                    for word in row["words"].split(BETWEEN):
+                    for word in unpacked(row["words"], np.uint8).tobytes().split(BETWEEN):
                         if word not in known:
                             known[word] = encoding.encode_ordinary(word.decode())
                         found.append(known[word])
