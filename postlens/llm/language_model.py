@@ -2,7 +2,7 @@
 
 Word counts over all training texts give the frequency score and the subword
 frequencies that the attention model starts from.  The model is then trained on
-a fixed share of the training texts, where they lie: every task improves its own copy, and
+every training text, where it lies: every task improves its own copy, and
 the changes are averaged.  Both grow with the corpus.
 """
 
@@ -26,8 +26,7 @@ from postlens.llm.tokens import load_ranks, split_encoding
 from postlens.llm.word_blocks import word_blocks
 from postlens.session import checkpoint_dir
 
-# One in so many training texts trains the attention model, in each of the rounds.
-TRAINED_SHARE = 12
+# The attention model is trained in so many rounds, each on its own part of the texts; together they take every one.
 ROUNDS = 2
 WINDOWS_PER_STEP = 64
 # The model's changes are added up in parts of so many numbers.
@@ -93,7 +92,7 @@ def subword_counts(blocks: DataFrame, size: int) -> np.ndarray:
 
 
 def train_model(blocks: DataFrame, tree: attention.Tree) -> dict[str, np.ndarray]:
-    """Train on a share of the training texts; a number moves by its mean change over the tasks that changed it."""
+    """Train once on every training text; a number moves by its mean change over the tasks that changed it."""
     spark, end = blocks.sparkSession, len(tree.lengths) - 1
     model = attention.first_parameters(tree)
     for turn in range(ROUNDS):
@@ -106,7 +105,7 @@ def train_model(blocks: DataFrame, tree: attention.Tree) -> dict[str, np.ndarray
             rng = np.random.default_rng(turn)
             for row in (row for batch in batches for row in batch.to_pylist()):
                 docs, texts, subwords = _texts_of(row)
-                chosen = [subwords(t) for k, (t, train) in enumerate(zip(texts, docs["train"])) if train and k % TRAINED_SHARE == turn]
+                chosen = [subwords(t) for k, (t, train) in enumerate(zip(texts, docs["train"])) if train and k % ROUNDS == turn]
                 if chosen:
                     ids, targets, _ = map(np.concatenate, zip(*(attention.windows(t, end) for t in chosen)))
                     order = rng.permutation(len(ids))

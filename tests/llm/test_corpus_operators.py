@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 
 from postlens.llm import (
+    attention_model,
     byte_encoding,
     exact_copies,
     language_model,
@@ -202,6 +203,17 @@ def test_language_model(spark, docs, empty):
     assert language_model.score_texts(empty, empty["doc_id"] > 2, RANKS)[0].count() == 0
 
 
+def test_language_model_learns_from_every_training_text(spark):
+    # Each text repeats a word of its own, over more windows than one step takes.
+    texts = [(i, " ".join([word] * 2_000), i != 4) for i, word in enumerate(WORDS)]
+    blocks = (spark.createDataFrame(texts, "doc_id long, text string, train boolean").coalesce(1)
+              .mapInArrow(language_model._describe(RANKS), language_model.BLOCK).localCheckpoint())
+    encoding, size = split_encoding(load_ranks(RANKS)), len(load_ranks(RANKS)) + 1
+    tree = attention_model.Tree(language_model.subword_counts(blocks, size))
+    moved = (language_model.train_model(blocks, tree)["embedding"] != attention_model.first_parameters(tree)["embedding"]).any(axis=1)
+    assert [i for i, word in enumerate(WORDS) if moved[encoding.encode_ordinary(f" {word}")].all()] == [i for i, _, train in texts if train]
+
+
 def test_digest_of_no_spans(spark):
     row = secret_scan.secrets_of_documents(spark, str(data_root() / "sf0.001")).where("spans = ''").first()
     assert row.base_sha256 == hashlib.sha256(b"").hexdigest()
