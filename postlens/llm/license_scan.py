@@ -15,24 +15,29 @@ from pyspark.sql import functions as F
 
 from postlens.llm.text import read_documents
 
+# How a sentence that names a licence begins, and what may follow the name.
+GRANT = (r"((this|the|all|our) (\S+ ){0,6}?(is|are) )?(also |hereby |dual[- ])?(made )?"
+         r"(released|licensed|distributed|available|provided|subject) (under|to) (the |a )?(terms (and conditions )?of )?(the |a )?")
+REST = r"( \(the \Wlicen[cs]e\W\))?(\W+(see|you may|a copy) .*)?"
+VERSION = r",? (version |v\.? ?)?(?P<v>[\d.]+)"
+FREE_SOFTWARE = (r"(\S+ ){{1,6}}is free software[:;,] you can redistribute it and/or modify it under the terms of the gnu {}"
+                 r"general public licen[cs]e as published by the free software foundation"
+                 r"[,;] either version (?P<v>[\d.]+) of the licen[cs]e,? or \(at your option\) any later version")
+
 # Identifier and normalised wording of known sentences.  A group named "v" is a version, which becomes
 # part of the identifier.
 SENTENCES = (
-    ("grant-mit", r"(released|licensed|distributed|available) under (the )?(terms of )?(the )?mit licen[cs]e"),
-    ("grant-apache", r"licensed under (the )?apache licen[cs]e,? (version )?(?P<v>[\d.]+)( \(the \"license\"\))?"),
-    ("grant-gpl", r"(this (work|program|software) is )?(licensed|released|distributed) under (the )?"
-                  r"(terms of )?(the )?gnu general public licen[cs]e,? (version |v)?(?P<v>[\d.]+)"),
-    ("grant-lgpl", r"(this (work|library|software) is )?(licensed|released|distributed) under (the )?"
-                   r"(terms of )?(the )?gnu lesser general public licen[cs]e,? (version |v)?(?P<v>[\d.]+)"),
-    ("grant-agpl", r"(this (work|program|software) is )?(licensed|released|distributed) under (the )?"
-                   r"(terms of )?(the )?gnu affero general public licen[cs]e,? (version |v)?(?P<v>[\d.]+)"),
-    ("grant-mpl", r"(this (work|file|software) is )?(licensed|released|distributed|subject) (under|to) (the )?"
-                  r"(terms of )?(the )?mozilla public licen[cs]e,? (version |v)?(?P<v>[\d.]+)"),
-    ("grant-cc", r"(this work is )?(licensed|released|available) under (the )?(a )?"
-                 r"(cc|creative commons) (?P<v>(by|zero)(-nc)?(-sa|-nd)? [\d.]+)( licen[cs]e)?"),
-    ("free-software", r"this program is free software[:;] you can redistribute it and/or modify it under the terms "
-                      r"of the gnu general public license as published by the free software foundation"
-                      r"[,;] either version (?P<v>[\d.]+) of the license,? or \(at your option\) any later version"),
+    ("grant-mit", GRANT + r"mit licen[cs]e( \(mit\))?" + REST),
+    ("grant-apache", rf"({GRANT}|the asf licenses this file to you under the )apache licen[cs]e{VERSION}{REST}"),
+    ("grant-gpl", GRANT + r"gnu general public licen[cs]e" + VERSION + REST),
+    ("grant-lgpl", GRANT + r"gnu lesser general public licen[cs]e" + VERSION + REST),
+    ("grant-agpl", GRANT + r"gnu affero general public licen[cs]e" + VERSION + REST),
+    ("grant-mpl", GRANT + r"mozilla public licen[cs]e" + VERSION + REST),
+    ("grant-cc", GRANT + r"(cc|creative commons)[ -](?P<v>(by|zero|attribution)(-(nc|noncommercial))?(-(sa|sharealike|nd|noderivatives))?"
+                         r"[ -][\d.]+)( international)?( licen[cs]e)?" + REST),
+    ("free-software", FREE_SOFTWARE.format("")),
+    ("free-software-lgpl", FREE_SOFTWARE.format("lesser ")),
+    ("free-software-agpl", FREE_SOFTWARE.format("affero ")),
     ("permission-mit", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software "
                        r"and associated documentation files .*"),
     ("notice-mit", r"the above copyright notice and this permission notice shall be included in all copies or "
@@ -45,6 +50,8 @@ SENTENCES = (
                        r"without specific prior written permission"),
     ("public-domain", r"this is free and unencumbered software released into the public domain"),
 )
+# Terms of a Creative Commons licence that identifiers shorten.
+SHORT = {"attribution": "by", "noncommercial": "nc", "sharealike": "sa", "noderivatives": "nd"}
 PATTERNS = tuple((name, re.compile(wording)) for name, wording in SENTENCES)
 
 # Licence and the identifiers that make it up, in order; "*" takes the version of the sentence.  Where
@@ -57,7 +64,9 @@ RULES = (
     ("GPL-*", ("grant-gpl",)),
     ("GPL-*-or-later", ("free-software",)),
     ("LGPL-*", ("grant-lgpl",)),
+    ("LGPL-*-or-later", ("free-software-lgpl",)),
     ("AGPL-*", ("grant-agpl",)),
+    ("AGPL-*-or-later", ("free-software-agpl",)),
     ("MPL-*", ("grant-mpl",)),
     ("CC-*", ("grant-cc",)),
     ("BSD-3-Clause", ("redistribution-bsd", "no-endorsement")),
@@ -67,16 +76,21 @@ RULES = (
 LONGEST_FIRST = tuple(sorted(RULES, key=lambda rule: -len(rule[1])))
 
 # Words of which every known sentence has one; a text without any is not split into sentences.
-CUE = re.compile(r"licen[cs]e|permi|redistribution|public domain|endorse|free software", re.IGNORECASE)
-# A sentence ends at an end mark before white space, at a blank line, or where a line ends with an end mark.
-SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
+CUE = re.compile(r"licen[cs]e|permi|redistribution|unencumbered|endorse|commons|\bcc\b", re.IGNORECASE)
+# What begins a line of a comment, or fills one without words.
+MARKS = r"[\s#*/;%!<>=-]"
+# A sentence ends at an end mark before white space, at the colon before a list of conditions, and at a line without
+# words.  The full stop of "v. 2.0" or "Inc. nor" ends none.
+SENTENCE_END = re.compile(
+    r"(?<=[.!?])(?!((?<=\b[Vv]\.)|(?<=\b[Ii]nc\.)|(?<=\b[Ll]td\.)|(?<=\b[Cc]orp\.))" + MARKS + r"+[a-z0-9])\s+"
+    r"|(?<=conditions:)\s+|\n" + MARKS + r"*\n")
 
 FOUND = "n_sentences int, licenses array<string>, spans string"
 
 
 def normalised(sentence: str) -> str:
     """Lower case, comment marks and repeated white space gone, no end mark."""
-    return " ".join(re.sub(r"(?m)^\s*(#|//|\*|;)+", " ", sentence).lower().split()).strip(" .!?*#/")
+    return " ".join(re.sub(rf"(?m)^{MARKS}+", " ", sentence).lower().split()).strip(" .!?*#/")
 
 
 def licence_sentences(text: str) -> list[tuple[str, str, int, int]]:
@@ -109,7 +123,7 @@ def licences(sentences: list[tuple[str, str, int, int]]) -> list[tuple[str, int,
                     break
                 places.append(at)
             if len(places) == len(rule) and places[0] == first:
-                version = sentences[first][1].upper().replace(" ", "-")
+                version = "-".join(SHORT.get(w, w) for w in re.split("[ -]", sentences[first][1])).upper()
                 found.append((name.replace("*", version), sentences[first][2], sentences[places[-1]][3]))
                 used.update(places)
                 break

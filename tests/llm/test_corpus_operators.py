@@ -181,6 +181,47 @@ def test_licences(docs):
     assert docs.select(license_scan.licences_in()["n_sentences"]).distinct().collect()[0][0] == 0
 
 
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS"."""
+FREE_SOFTWARE = """This file is part of Lamp.
+
+Lamp is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License
+as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize("text, expected", [
+    ('Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with '
+     "the License.\nYou may obtain a copy of the License at", ["Apache-2.0"]),
+    ('The ASF licenses this file\n# to you under the Apache License, Version 2.0 (the\n# "License"); you may not use this file '
+     "except in compliance\n# with the License.", ["Apache-2.0"]),
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.", ["MIT"]),
+    ("This project is not licensed under the MIT License.", []),
+    ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+     "distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */", ["MPL-2.0"]),
+    ("Released under CC BY 4.0.", ["CC-BY-4.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    (MIT_TEXT, ["MIT"]),
+    (" ".join(MIT_TEXT.split()), ["MIT"]),
+    *[("\n".join(f"{mark} {line}".rstrip() for line in MIT_TEXT.split("\n")), ["MIT"]) for mark in ("#", " *", "//", "--")],
+    (FREE_SOFTWARE.format(""), ["GPL-3-or-later"]),
+    (FREE_SOFTWARE.format("Lesser "), ["LGPL-3-or-later"]),
+    (FREE_SOFTWARE.format("Affero "), ["AGPL-3-or-later"]),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+     "conditions are met:\n\n * Neither the name of Lamp Inc. nor the names of its contributors may be used to endorse or promote "
+     "products derived from this software without specific prior written permission.", ["BSD-3-Clause"]),
+    ("This is free and unencumbered software released into the public\ndomain.", ["Unlicense"]),
+])
+def test_licence_headers(text, expected):
+    assert [name for name, _, _ in license_scan.licences(license_scan.licence_sentences(text))] == expected
+
+
 def test_classifier_on_held_out_documents(spark):
     scores = quality_classifier.quality_scores_of_documents(spark, str(data_root() / "sf0.01")).where("held_out")
     labels = spark.read.parquet(str(data_root() / "sf0.01" / "labels.parquet"))
