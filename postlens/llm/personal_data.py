@@ -38,10 +38,6 @@ TERM = r"\p{L}{4,}+"
 CONTEXT_CHARS = 80
 # Share of an entity's information that a term may give away: 1 means it occurs with that entity only.
 MAX_DISCLOSURE = 0.95
-# Copies of one text are no evidence: a term has to stand beside an entity in at least so many different
-# surroundings, and these have to make up half of the documents with both.
-MIN_CONTEXTS = 3
-SURROUNDING_CHARS = 20
 
 
 def _digits(value: Column) -> Column:
@@ -90,32 +86,32 @@ def _span_text(spans: Column) -> Column:
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """Terms that disclose an entity beyond the threshold, one row each.
 
-    With N documents, of which n(e) have the entity, n(t) the term, and n(t,e) the
+    With N different texts, of which n(e) have the entity, n(t) the term, and n(t,e) the
     term beside the entity, a term discloses log(n(t,e) N / (n(t) n(e))) of the
-    log(N / n(e)) that the entity is worth.
+    log(N / n(e)) that the entity is worth.  Copies of a text count once.
     """
     text = whole_text()
-    found = (docs.where(text.rlike("[0-9@]")).select("doc_id", text.alias("text"), entity_spans(text).alias("entities"))
-             .select("doc_id", "text", F.explode("entities").alias("entity")))
+    digest = F.xxhash64(ascii_lower(text))
+    found = (docs.where(text.rlike("[0-9@]")).select(digest.alias("digest"), text.alias("text"), entity_spans(text).alias("entities"))
+             .select("digest", "text", F.explode("entities").alias("entity")))
     start, end = F.col("entity.start"), F.col("entity.end")
     before = F.substring(F.col("text"), F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1,
                          F.least(start, F.lit(CONTEXT_CHARS)))
     # Words that the edge of the context cuts are left out.
     around = F.concat_ws(" ", F.regexp_replace(before, r"^\p{L}+", ""), F.regexp_replace(
         F.substring(F.col("text"), end + 1, F.lit(CONTEXT_CHARS)), r"\p{L}+$", ""))
-    next_to = F.xxhash64(F.substring(F.col("text"), start + 1 - F.least(start, F.lit(SURROUNDING_CHARS)),
-                                     end - start + 2 * SURROUNDING_CHARS))
-    beside = (found.select("doc_id", F.col("entity.value").alias("entity"), ascii_lower(around).alias("around"),
-                           next_to.alias("context"))
-              .select("doc_id", "entity", "context",
-                      F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(TERM), F.lit(0)))).alias("term")))
-    together = (beside.groupBy("entity", "term")
-                .agg(F.countDistinct("doc_id").alias("n_both"), F.countDistinct("context").alias("n_contexts"))
-                .where((F.col("n_contexts") >= MIN_CONTEXTS) & (2 * F.col("n_contexts") >= F.col("n_both"))))
-    with_entity = (found.select("doc_id", F.col("entity.value").alias("entity"))
-                   .groupBy("entity").agg(F.countDistinct("doc_id").alias("n_entity")))
-    with_term = (_terms_among(docs.select("text"), together).groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    total = docs.agg(F.count(F.lit(1))).scalar()
+    beside = (found.select("digest", F.col("entity.value").alias("entity"), ascii_lower(around).alias("around"))
+              .select("digest", "entity", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(TERM), F.lit(0)))).alias("term")))
+    together = beside.groupBy("entity", "term").agg(F.countDistinct("digest").alias("n_both"))
+    with_entity = (found.select("digest", F.col("entity.value").alias("entity"))
+                   .groupBy("entity").agg(F.countDistinct("digest").alias("n_entity")))
+    # Only texts that may have copies are told apart while terms are counted.
+    digests = docs.select(digest.alias("digest")).groupBy("digest").count()
+    copied = F.when(may_contain(key_bits(digests.where("count > 1"), "digest"), digest), digest)
+    with_term = (_terms_among(docs.select("text", copied.alias("copied")), together)
+                 .groupBy("term", "copied").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("term").agg(F.sum(F.when(F.col("copied").isNull(), F.col("n")).otherwise(1)).alias("n_term")))
+    total = digests.agg(F.count(F.lit(1))).scalar()
     disclosed = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_entity")))
     return (together.join(with_entity, "entity").join(with_term, "term")
             .where(disclosed >= MAX_DISCLOSURE * F.log(total / F.col("n_entity")))

@@ -181,6 +181,15 @@ def test_licences(docs):
     assert docs.select(license_scan.licences_in()["n_sentences"]).distinct().collect()[0][0] == 0
 
 
+def test_copies_and_signatures_do_not_hide_terms(spark):
+    # Made-up letters with one signature; the first letter and a question without the address have many copies.
+    letters = [f"{prose(600 + i)}\nWith kind regards from Zorblax zed@mail.example.com, by the old harbour" for i in range(10)]
+    texts = [*letters, *[letters[0]] * 100, *["Ask Zorblax."] * 100, *[prose(700 + i) for i in range(140)]]
+    terms = personal_data.disclosing_terms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {r.term for r in terms.collect()}
+    assert "zorblax" in found and not found & set(prose(1, 500).split())
+
+
 MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
 in the Software without restriction, subject to the following conditions:
