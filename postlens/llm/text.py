@@ -35,6 +35,12 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
+def spacing_table(characters: str) -> bytes:
+    """For ``bytes.translate`` on UTF-8: A-Z in lower case, and a space for each ASCII character not in ``characters``."""
+    plain = bytes(range(128)).lower()
+    return bytes(c if chr(c) in characters else 32 for c in plain) + bytes(range(128, 256))
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Runs of characters other than space and U+0009 to U+000D, as UTF-8."""
     return text.encode().split() if text else []
