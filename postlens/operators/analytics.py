@@ -8,13 +8,12 @@ seconds, epoch-aligned and half-open on the post's event time ``ts``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.operators import select, text
 from postlens.operators.windows import (
     DEFAULT_SIZE,
-    first_values,
     latest_per_window,
     top_n_per_window,
     windowed_counts,
@@ -94,22 +93,29 @@ INFLUENCER_FIELDS = ("account_name", "img_url", "followers")
 RETWEET_FIELDS = ("retweet_count", "screen_name", "account_name", "img_url", "text", "permalink")
 
 
-def _latest_row_per_key(df: DataFrame, key: str, size: str) -> DataFrame:
-    """Per window and key, the (ts, id) of the key's latest row.
+def _with_first_values(rows: DataFrame, key: str, fields: tuple[str, ...], size: str, first: DataFrame | None) -> DataFrame:
+    """Per window and key, the (ts, id) of the key's latest row, and the values first seen for the key.
 
-    Rows of one key share their frozen values, so only the latest can win a
-    tie-break on the score; reducing to it first bounds what a hot key sends
-    to the join and the ranking.
+    The rows are read once and reduced to one per window and key, from which the key's
+    first values are taken.  ``first`` gives them instead where they are stored.
     """
-    return latest_per_window(df, key, size, cols=("ts", "id"))
+    latest = F.max(F.struct("ts", "id")).alias("last")
+    by_window = rows.groupBy(tumbling("ts", size).alias("window"), key)
+    if first is not None:
+        return by_window.agg(latest).select(*window_bounds(), key, "last.*").join(first, key)
+    earliest = F.min_by(F.struct(*fields), F.struct("ts", "id")).alias("values")
+    found = by_window.agg(latest, F.min(F.struct("ts", "id")).alias("since"), earliest)
+    over_all = F.min_by("values", "since").over(Window.partitionBy(key))
+    return (found.select(*window_bounds(), key, "last.*", over_all.alias("first"))
+            .select("window_start", "window_end", key, "ts", "id", "first.*"))
 
 
-def top_influencers(posts: DataFrame, size: str = DEFAULT_SIZE, n: int = 10) -> DataFrame:
-    """The n credited authors with the most followers per window, on first-seen author values."""
-    authors = select.attribute_authors(posts)
-    frozen = first_values(authors, "screen_name", INFLUENCER_FIELDS)
-    latest = _latest_row_per_key(authors, "screen_name", size)
-    candidates = latest.join(frozen, "screen_name")
+def top_influencers(posts: DataFrame, size: str = DEFAULT_SIZE, n: int = 10, first: DataFrame | None = None) -> DataFrame:
+    """The n credited authors with the most followers per window, on first-seen author values.
+
+    ``first`` may give these values by ``screen_name``, for posts that begin later than the feed.
+    """
+    candidates = _with_first_values(select.attribute_authors(posts), "screen_name", INFLUENCER_FIELDS, size, first)
     return top_n_per_window(candidates, "followers", n, cols=("screen_name", "account_name", "img_url"))
 
 
@@ -121,15 +127,15 @@ def top_influencers_fresh(posts: DataFrame, size: str = DEFAULT_SIZE, n: int = 1
     return top_n_per_window(latest, "followers", n, cols=("screen_name", "account_name", "img_url"))
 
 
-def top_retweets(posts: DataFrame, as_of: str, size: str = DEFAULT_SIZE, n: int = 10,
-                 max_age: str = "5 days") -> DataFrame:
-    """The n originals with the highest carried retweet count per window, on first-seen values."""
-    candidates = select.recent_retweets(posts, as_of, max_age)
-    frozen = first_values(candidates, "post_id", RETWEET_FIELDS)
-    latest = _latest_row_per_key(candidates, "post_id", size)
-    ranked = top_n_per_window(latest.join(frozen, "post_id"), "retweet_count", n,
-                              cols=("post_id", "screen_name", "account_name", "img_url", "text", "permalink"))
-    return ranked
+def top_retweets(posts: DataFrame, as_of: str | None, size: str = DEFAULT_SIZE, n: int = 10,
+                 max_age: str | None = "5 days", first: DataFrame | None = None) -> DataFrame:
+    """The n originals with the highest carried retweet count per window, on first-seen values.
+
+    ``first`` may give these values by ``post_id``, for posts that begin later than the feed.
+    """
+    candidates = _with_first_values(select.recent_retweets(posts, as_of, max_age), "post_id", RETWEET_FIELDS, size, first)
+    return top_n_per_window(candidates, "retweet_count", n,
+                            cols=("post_id", "screen_name", "account_name", "img_url", "text", "permalink"))
 
 
 def top_posters(posts: DataFrame, size: str = DEFAULT_SIZE, n: int = 10, score: str = "followers") -> DataFrame:

@@ -132,16 +132,18 @@ def permalink(screen_name: Column, post_id: Column) -> Column:
     return F.format_string("https://twitter.com/%s/status/%d", screen_name, post_id)
 
 
-def recent_retweets(posts: DataFrame, as_of: str | None, max_age: str = "5 days") -> DataFrame:
+def recent_retweets(posts: DataFrame, as_of: str | None, max_age: str | None = "5 days") -> DataFrame:
     """Retweets with ``ts`` strictly after ``as_of - max_age``, as the original post.
 
     ``as_of`` of ``None`` means the current time (of each micro-batch, on a
-    stream).  Output: id, ts (the retweet's own), post_id, retweet_count,
+    stream), and ``max_age`` of ``None`` keeps retweets of any age.  Output: id, ts (the retweet's own), post_id, retweet_count,
     screen_name, account_name, img_url, text and a permalink to the original.
     """
-    now = F.current_timestamp() if as_of is None else F.to_timestamp(F.lit(as_of))
-    limit = now - F.expr(f"INTERVAL {max_age}")
-    return (keep_rows(posts, F.col("is_retweet") & (F.col("ts") > limit))
+    wanted = F.col("is_retweet")
+    if max_age is not None:
+        now = F.current_timestamp() if as_of is None else F.to_timestamp(F.lit(as_of))
+        wanted &= F.col("ts") > now - F.expr(f"INTERVAL {max_age}")
+    return (keep_rows(posts, wanted)
             .select("id", "ts",
                     F.col("retweet_id").alias("post_id"),
                     "retweet_count",

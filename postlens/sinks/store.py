@@ -46,11 +46,21 @@ def _dated(df: DataFrame) -> DataFrame:
     return df.withColumn("date", utc_date("window_start"))
 
 
+def _in_file_system(spark: SparkSession, path: str):
+    """The path and the file system it lies in, whichever that is."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has been completed."""
+    marker, fs = _in_file_system(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
 def ensure_table(spark: SparkSession, root: str, result: str) -> None:
     """Create the result table's folder when it is missing (readers supply the schema)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_location(root, result))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = _in_file_system(spark, table_location(root, result))
     if not fs.exists(path):
         fs.mkdirs(path)
 

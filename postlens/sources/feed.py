@@ -31,8 +31,8 @@ _ORIGINAL_USER = T.StructType([
     T.StructField("favourites_count", T.LongType()),
     T.StructField("profile_image_url", T.StringType()),
 ])
-# The fixed status schema every feed message is read against.  ``delete`` is
-# read as raw text: only its presence matters.
+# The fixed status schema every feed message is read against.  ``delete`` is a
+# variant, so that a member without a value still differs from no member.
 STATUS_SCHEMA = T.StructType([
     T.StructField("created_at", T.StringType()),
     T.StructField("id", T.VariantType()),
@@ -55,7 +55,7 @@ STATUS_SCHEMA = T.StructType([
         T.StructField("track", T.VariantType()),
         T.StructField("timestamp_ms", T.StringType()),
     ])),
-    T.StructField("delete", T.StringType()),
+    T.StructField("delete", T.VariantType()),
 ])
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -162,6 +162,13 @@ def limit_notices(raw: DataFrame) -> DataFrame:
     )
 
 
+def deleted_posts(raw: DataFrame) -> DataFrame:
+    """Ids of posts that the feed reports deleted (``id``), as often as it does."""
+    status_id = F.try_variant_get("msg.delete", "$.status.id", "variant")
+    return (parse_messages(raw).where(_is_number(status_id))
+            .select(F.try_variant_get("msg.delete", "$.status.id", "bigint").alias("id")).where("id is not null"))
+
+
 def malformed_feed_messages(raw: DataFrame) -> DataFrame:
     """Quarantine: non-blank messages that are no post, limit or delete notice, and posts whose time does not parse."""
     parsed = parse_messages(raw)
