@@ -5,7 +5,8 @@ is enriched with the same functions as the batch jobs, given a watermark,
 and fanned out into one streaming query per result.  Windowed counts are
 append-mode aggregations, so each window is written once, when the
 watermark passes its end.  The two top-n results keep first-seen values as
-keyed state and rank each closed window inside ``foreachBatch``.  Every
+keyed state, for as long as a time-to-live says, and rank each closed window
+inside ``foreachBatch``.  Every
 query has its own checkpoint, and every write is keyed by the micro-batch
 id, so a restart neither loses nor repeats windows.
 """
@@ -24,7 +25,7 @@ from postlens.operators import analytics, select, text
 from postlens.operators.windows import DEFAULT_SIZE, top_n_per_window
 from postlens.plans import results
 from postlens.sinks import store
-from postlens.streaming.state import first_seen_windows
+from postlens.streaming.state import first_seen_windows, rocksdb_state
 
 
 # A caller's own result: a windowed stream made from the enriched posts.
@@ -33,11 +34,17 @@ OwnResult = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How a live job windows and bounds its state."""
+    """How a live job windows and bounds its state.
+
+    ``max_age`` limits the age of retweets that can be ranked, at ``as_of`` or the current
+    time.  First-seen values are forgotten after ``time_to_live``, or never.
+    """
 
     size: str = DEFAULT_SIZE
     lateness: str = "2 hours"
     as_of: str | None = None
+    max_age: str | None = "5 days"
+    time_to_live: str | None = None
     link_exclude: str = "twitter.com/"
     top_n: int = 10
     results: tuple[str, ...] = tuple(results.RESULTS)
@@ -88,16 +95,16 @@ def profile_bigram_counts_stream(posts: DataFrame, lexicons: DataFrame, size: st
             .select(*window_bounds(), "bigram", "cnt", "first_ts"))
 
 
-def influencer_candidates_stream(posts: DataFrame, size: str) -> DataFrame:
+def influencer_candidates_stream(posts: DataFrame, settings: StreamSettings) -> DataFrame:
     """Credited authors per closed window with their first-seen values (ranked later)."""
-    authors = select.attribute_authors(posts)
-    return first_seen_windows(authors, "screen_name", analytics.INFLUENCER_FIELDS, size)
+    return first_seen_windows(select.attribute_authors(posts), "screen_name", analytics.INFLUENCER_FIELDS, settings.size,
+                              settings.time_to_live)
 
 
-def retweet_candidates_stream(posts: DataFrame, size: str, as_of: str | None) -> DataFrame:
+def retweet_candidates_stream(posts: DataFrame, settings: StreamSettings) -> DataFrame:
     """Recent originals per closed window with their first-seen values (ranked later)."""
-    candidates = select.recent_retweets(posts, as_of)
-    return first_seen_windows(candidates, "post_id", analytics.RETWEET_FIELDS, size)
+    candidates = select.recent_retweets(posts, settings.as_of, settings.max_age)
+    return first_seen_windows(candidates, "post_id", analytics.RETWEET_FIELDS, settings.size, settings.time_to_live)
 
 
 def rank_influencers(candidates: DataFrame, n: int = 10) -> DataFrame:
@@ -123,9 +130,9 @@ def result_streams(enriched: DataFrame, lexicons: DataFrame, settings: StreamSet
         "geo": lambda: (analytics.location_counts(posts, s.size), None),
         "profile-topics": lambda: (analytics.profile_topic_counts(posts, lexicons, s.size), None),
         "profile-bigrams": lambda: (profile_bigram_counts_stream(posts, lexicons, s.size), None),
-        "influencers": lambda: (influencer_candidates_stream(posts, s.size),
+        "influencers": lambda: (influencer_candidates_stream(posts, s),
                                 lambda df: rank_influencers(df, s.top_n)),
-        "retweets": lambda: (retweet_candidates_stream(posts, s.size, s.as_of),
+        "retweets": lambda: (retweet_candidates_stream(posts, s),
                              lambda df: rank_retweets(df, s.top_n)),
     }
     return {name: every[name]() for name in s.results}
@@ -140,12 +147,13 @@ def start_result_query(name: str, stream: DataFrame, finish: Callable[[DataFrame
         out = finish(batch) if finish else batch
         store.write_batch(out, target_root, name, batch_id)
 
-    return (stream.writeStream.outputMode("append")
-            .queryName(f"result_{name.replace('-', '_')}_{abs(hash((target_root, name))) % 10**8}")
-            .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
-            .foreachBatch(write)
-            .trigger(**trigger)
-            .start())
+    with rocksdb_state(stream.sparkSession):
+        return (stream.writeStream.outputMode("append")
+                .queryName(f"result_{name.replace('-', '_')}_{abs(hash((target_root, name))) % 10**8}")
+                .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
+                .foreachBatch(write)
+                .trigger(**trigger)
+                .start())
 
 
 def run_results(enriched: DataFrame, lexicons: DataFrame, settings: StreamSettings, target_root: str,

@@ -1,104 +1,106 @@
-"""Keyed state for live top-n: values first seen per key, latest row per window.
+"""Keyed state for the live top-n: the values first seen for each key, for as long as they live.
 
-``first_seen_windows`` keeps, for every key (a screen name or an original
-post id), the values of its earliest row by (ts, id) for the life of the
-stream, and for every open window the key's latest (ts, id).  When the
-watermark passes a window's end it emits one row per key and window with
-the first-seen values, so the ranking downstream sees frozen scores.
-
-Rows of one key arrive as a stream of Arrow batches and are folded batch by
-batch, so memory per key is bounded by its open windows, not its rows.
+Spark first reduces the posts of a window to one row per key, or one per key and
+moment where values can expire, and hands these on when the window closes.  Only then
+does the state see them, in order of time, so it holds a single row per key: the values
+in force.  Nothing of open windows is kept in Python, and a hot key costs no more there
+than others.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from postlens.functions import tumbling
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
 
-_STATE_SCHEMA = T.StructType([
-    T.StructField("first_ts", T.LongType()),
-    T.StructField("first_id", T.LongType()),
-    T.StructField("first_values", T.StringType()),
-    T.StructField("open_windows", T.StringType()),
-])
+def interval_micros(spark: SparkSession, interval: str) -> int:
+    """Length of an interval such as ``7 days`` in microseconds."""
+    return spark.sql(f"SELECT unix_micros(timestamp_seconds(0) + INTERVAL {interval})").first()[0]
 
 
-def _plain(v):
-    return v.item() if hasattr(v, "item") else v
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, on disk, whatever the session's own setting."""
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(PROVIDER, before)
 
 
-def _interval_micros(size: str) -> int:
-    number, unit = size.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(float(number) * scale * 1_000_000)
+class FirstSeen(StatefulProcessor):
+    """Gives every row the values in force for its key, and starts anew when they have expired."""
 
+    def __init__(self, key: str, frozen: Sequence[str], state: T.StructType, life: int | None, grace: int) -> None:
+        self.key, self.frozen, self.schema, self.life, self.grace = key, list(frozen), state, life, grace
 
-def _micros(series: pd.Series) -> np.ndarray:
-    return series.astype("datetime64[us]").astype("int64").to_numpy()
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.first = handle.getValueState("first", self.schema)
 
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        first = tuple(self.first.get()) if self.first.exists() else None
+        known, found = first, {}
+        for row in pd.concat(list(rows)).sort_values("first_ts").itertuples(index=False):
+            if first is None or (self.life is not None and row.first_ts >= first[0] + self.life):
+                first = (int(row.first_ts), *(value.item() if hasattr(value, "item") else value
+                                              for value in (getattr(row, c) for c in self.frozen)))
+            last = (int(row.last_ts), int(row.last_id))
+            window = (int(row.start), first[0])
+            found[window] = max(found.get(window, (last, first)), (last, first), key=lambda entry: entry[0])
+        if first != known:
+            self.first.update(first)
+            if self.life is not None:
+                self.handle.registerTimer((first[0] + self.life + self.grace) // 1000 + 1)
+        yield pd.DataFrame([(start, key[0], *last, *values[1:]) for (start, _), (last, values) in found.items()],
+                           columns=["start", self.key, "ts", "id", *self.frozen])
 
-def first_seen_windows(rows: DataFrame, key: str, frozen: Sequence[str], size: str) -> DataFrame:
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.first.exists() and self.first.get()[0] + self.life + self.grace < expiredTimerInfo.getExpiryTimeInMs() * 1000:
+            self.first.clear()
+        return iter(())
+
+    def close(self) -> None:
+        pass
+
+
+def first_seen_windows(rows: DataFrame, key: str, frozen: Sequence[str], size: str, time_to_live: str | None = None) -> DataFrame:
     """Per key and closed window: (window_start, window_end, key, ts, id, *frozen).
 
-    ``rows`` is a stream with a watermark on ``ts`` and columns key, ts, id
-    and ``frozen``.  ``ts``/``id`` are the key's latest row in the window;
-    ``frozen`` are the values of its first row over the whole stream.
+    ``rows`` is a stream with a watermark on ``ts`` and columns key, ts, id and ``frozen``.
+    ``ts`` and ``id`` are the key's latest row in the window; ``frozen`` are the values of
+    its first row.  With ``time_to_live`` these hold for rows up to that long after the
+    first one; the next row sets new ones, and a window in which that happens has a row for
+    each.  Expired values leave the state, also those of keys that never come back.
+
+    The query must be started within ``rocksdb_state``.
     """
-    size_us = _interval_micros(size)
-    frozen = list(frozen)
-    types = {f.name: f.dataType for f in rows.schema.fields}
-    out_schema = T.StructType(
-        [T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-         T.StructField(key, types[key]), T.StructField("ts", T.TimestampType()), T.StructField("id", T.LongType())]
-        + [T.StructField(c, types[c]) for c in frozen])
-
-    def fold(key_value: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            first_ts, first_id, first_json, open_json = state.get
-            first = (first_ts, first_id, json.loads(first_json))
-            open_windows = {int(w): tuple(v) for w, v in json.loads(open_json).items()}
-        else:
-            first, open_windows = None, {}
-        if not state.hasTimedOut:
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                ts = _micros(pdf["ts"])
-                ids = pdf["id"].to_numpy()
-                order = np.lexsort((ids, ts))
-                head = order[0]
-                if first is None or (int(ts[head]), int(ids[head])) < (first[0], first[1]):
-                    first = (int(ts[head]), int(ids[head]), {c: _plain(pdf[c].iloc[head]) for c in frozen})
-                starts = ts - np.mod(ts, size_us)
-                last = pd.DataFrame({"w": starts[order], "t": ts[order], "i": ids[order]}).groupby("w").tail(1)
-                for w, t, i in last.itertuples(index=False):
-                    w, cand = int(w), (int(t), int(i))
-                    if w not in open_windows or cand > open_windows[w]:
-                        open_windows[w] = cand
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        closed = sorted(w for w in open_windows if w + size_us <= watermark_us)
-        rows_out = []
-        for w in closed:
-            t, i = open_windows.pop(w)
-            rows_out.append([pd.Timestamp(w, unit="us"), pd.Timestamp(w + size_us, unit="us"), key_value[0],
-                             pd.Timestamp(t, unit="us"), i] + [first[2][c] for c in frozen])
-        if first is not None:
-            state.update((first[0], first[1], json.dumps(first[2]),
-                          json.dumps({str(w): list(v) for w, v in open_windows.items()})))
-            if open_windows:
-                # A timeout fires once the watermark passes it; one millisecond
-                # before the window's end makes that "watermark >= end", the
-                # rule every key uses above, so a window closes for all keys
-                # in the same micro-batch.
-                state.setTimeoutTimestamp((min(open_windows) + size_us) // 1000 - 1)
-        if rows_out:
-            yield pd.DataFrame(rows_out, columns=out_schema.names)
-
-    return (rows.select(key, "ts", "id", *frozen).groupBy(key)
-            .applyInPandasWithState(fold, out_schema, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
+    spark, types = rows.sparkSession, {f.name: f.dataType for f in rows.schema.fields}
+    micros = interval_micros(spark, size)
+    life = None if time_to_live is None else interval_micros(spark, time_to_live)
+    window = tumbling("ts", size).alias("window")
+    moment = [] if life is None else [F.unix_micros("ts").alias("moment")]
+    reduced = (rows.groupBy(window, key, *moment)
+               .agg(F.min_by(F.struct("ts", *frozen), F.struct("ts", "id")).alias("first"), F.max(F.struct("ts", "id")).alias("last"))
+               .select(F.window_time("window").alias("closing"), key, F.unix_micros("window.start").alias("start"),
+                       F.unix_micros("first.ts").alias("first_ts"), F.unix_micros("last.ts").alias("last_ts"),
+                       F.col("last.id").alias("last_id"), *[F.col(f"first.{c}").alias(c) for c in frozen]))
+    values = [T.StructField(c, types[c]) for c in frozen]
+    state = T.StructType([T.StructField("first_ts", T.LongType()), *values])
+    out = T.StructType([T.StructField("start", T.LongType()), T.StructField(key, types[key]), T.StructField("ts", T.LongType()),
+                        T.StructField("id", T.LongType()), *values])
+    found = reduced.groupBy(key).transformWithStateInPandas(FirstSeen(key, frozen, state, life, micros), out, "Append", "eventTime")
+    return found.select(F.timestamp_micros("start").alias("window_start"), F.timestamp_micros(F.col("start") + micros).alias("window_end"),
+                        key, F.timestamp_micros("ts").alias("ts"), "id", *frozen)
