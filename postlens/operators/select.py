@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import bind, exploded, keep_rows
-from postlens.operators.broadcast import LookupTooLarge, lookup_rows, lookup_values
+from postlens.operators.broadcast import lookup_rows
 
 # --- tracking filters ---------------------------------------------------------
 
@@ -55,20 +55,11 @@ def track_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
     return posts.where(bind(term_tokens(F.col("text")), lambda tokens: _term_match(tokens, terms_col)))
 
 
-def _followed_flag(posts: DataFrame, users: DataFrame) -> tuple[DataFrame, Column, bool]:
-    """``posts``, a column that is true for followed authors, and whether any are followed.
-
-    A followed-account list within the set bound is a hash-set test on
-    ``user_id``; a larger one is a left join on it (broadcast or shuffled as
-    the planner decides).
-    """
-    try:
-        ids = lookup_values(users, "user_id")
-    except LookupTooLarge:
-        marked = users.select("user_id").distinct().withColumn("__followed", F.lit(True))
-        joined = posts.join(marked, "user_id", "left").select(*posts.columns, "__followed")
-        return joined, F.coalesce(F.col("__followed"), F.lit(False)), True
-    return posts, (F.coalesce(F.col("user_id").isin(ids), F.lit(False)) if ids else F.lit(False)), bool(ids)
+def _with_mark(df: DataFrame, key: Column, listed: DataFrame, mark: str) -> DataFrame:
+    """Add the column ``mark``: whether ``key`` is among the values of the one column of ``listed``."""
+    marks = listed.toDF(f"{mark}_key").distinct().withColumn(f"{mark}_found", F.lit(True))
+    joined = df.join(marks, key == F.col(f"{mark}_key"), "left")
+    return joined.select(*df.columns, F.coalesce(f"{mark}_found", F.lit(False)).alias(mark))
 
 
 def follow_users(posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -78,27 +69,32 @@ def follow_users(posts: DataFrame, users: DataFrame) -> DataFrame:
 
 def filter_languages(posts: DataFrame, langs: DataFrame) -> DataFrame:
     """Posts whose lower-cased ``lang`` is listed (``langs.lang``, lower-cased)."""
-    try:
-        return posts.where(F.coalesce(F.lower("lang").isin(lookup_values(langs, "lang")), F.lit(False)))
-    except LookupTooLarge:
-        listed = langs.select(F.col("lang").alias("__lang"))
-        return posts.join(listed, F.lower("lang") == F.col("__lang"), "left_semi")
+    listed = langs.select(F.col("lang").alias("__lang"))
+    return posts.join(listed, F.lower("lang") == F.col("__lang"), "left_semi")
 
 
-def tracked_posts(posts: DataFrame, terms: DataFrame, users: DataFrame, langs: DataFrame) -> DataFrame:
+def tracked_posts(posts: DataFrame, terms: DataFrame, users: DataFrame, langs: DataFrame, also: Column | None = None) -> DataFrame:
     """(matching term OR followed author) AND listed language.
 
     A kind with no rules leaves its clause out; with no rules every post is kept.
+    Rows for which ``also`` holds stay in any case.
     """
     words = _term_words(terms)
-    listed = posts if langs.where(F.col("lang").isNotNull()).isEmpty() else filter_languages(posts, langs)
-    flagged, by_user, has_users = _followed_flag(listed, users)
-    if not words and not has_users:
-        return listed
-    terms_col = _terms_column(words)
-    by_term = (bind(term_tokens(F.col("text")), lambda tokens: _term_match(tokens, terms_col))
-               if words else F.lit(False))
-    return flagged.where(by_user | by_term).select(*posts.columns)
+    has_users, has_langs = not users.isEmpty(), not langs.isEmpty()
+    marked, wanted = posts, F.lit(True)
+    if has_langs:
+        marked = _with_mark(marked, F.lower("lang"), langs.select("lang"), "__listed")
+        wanted = F.col("__listed")
+    if words or has_users:
+        by_rule = F.lit(False)
+        if has_users:
+            marked = _with_mark(marked, F.col("user_id"), users.select("user_id"), "__followed")
+            by_rule = F.col("__followed")
+        if words:
+            terms_col = _terms_column(words)
+            by_rule |= bind(term_tokens(F.col("text")), lambda tokens: _term_match(tokens, terms_col))
+        wanted &= by_rule
+    return marked.where(wanted if also is None else wanted | also).select(*posts.columns)
 
 
 # --- labels and projections ---------------------------------------------------

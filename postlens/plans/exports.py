@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,3 +172,50 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, start: str | None = No
                       end: str | None = None) -> DataFrame:
     """Refresh every dashboard panel from the archive's stored result tables."""
     return dashboard_panels(stored_archive_results(spark, data_dir), start, end)
+
+
+# Each saved panel's query, the table it reads, its label columns and its value.
+SAVED_PANELS = {
+    "total_posts": (rollups.total_posts, "count", (), "total"),
+    "post_type_breakdown": (rollups.post_type_breakdown, "count", ("post_type",), "total"),
+    "post_timeline": (rollups.post_timeline, "count", (), "total"),
+    "top_hashtags": (rollups.top_hashtags, "hashtags", ("hashtag",), "total"),
+    "hashtag_timeline": (rollups.hashtag_timeline, "hashtags", ("hashtag",), "total"),
+    "top_links": (rollups.top_links, "links", ("link_url",), "total"),
+    "top_client_apps": (rollups.top_client_apps, "source", ("app",), "total"),
+    "gender_breakdown": (rollups.gender_breakdown, "gender", ("gender",), "total"),
+    "top_profile_hashtags": (rollups.top_profile_hashtags, "profile-topics", ("word",), "total"),
+    "top_profile_topics": (rollups.top_profile_topics, "profile-topics", ("word",), "total"),
+    "top_profile_bigrams": (rollups.top_profile_bigrams, "profile-bigrams", ("bigram",), "total"),
+    "influencer_leaderboard": (rollups.influencer_leaderboard, "influencers", ("img_url", "account_name", "screen_name"), "followers"),
+    "retweet_leaderboard": (rollups.retweet_leaderboard, "retweets",
+                            ("img_url", "account_name", "screen_name", "text", "permalink"), "avg_retweet_count"),
+    "region_totals": (rollups.region_totals, "geo", ("iso_code",), "total"),
+}
+
+
+def refresh_panels(spark: SparkSession, target_root: str, start: str | None = None, end: str | None = None,
+                   days: int = 60) -> DataFrame:
+    """Every saved panel's query over result tables that a live job may be writing: (panel, bucket_start, label, value).
+
+    Covers windows that start in ``[start, end)``: by default the ``days`` up to the end of
+    the latest window in any table.  Only the dates of the range are read, and of a table
+    being written only complete micro-batches.  The cloud of hashtags and the second
+    gender chart show the rows of ``top_hashtags`` and ``gender_breakdown``.
+    """
+    if end is None:
+        latest = [store.read_result(spark, target_root, name, results.RESULT_SCHEMAS[name]).select(F.max("window_end").alias("at"))
+                  for name in results.RESULTS]
+        end = reduce(DataFrame.union, latest).select(F.max("at").cast("string")).first()[0]
+    if start is None and end is not None:
+        start = spark.range(1).select((F.to_timestamp(F.lit(end)) - F.make_dt_interval(F.lit(days))).cast("string")).first()[0]
+    tables = {name: store.read_result(spark, target_root, name, schema, start, end) for name, schema in results.RESULT_SCHEMAS.items()}
+    panels = []
+    for panel, (query, table, labels, value) in SAVED_PANELS.items():
+        rows = query(tables[table])
+        bucket = F.col("bucket_start") if "bucket_start" in rows.columns else F.lit(None).cast("timestamp")
+        # Concatenated with every value, as a null label column counts as an empty one.
+        label = F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in labels]) if labels else F.lit("")
+        panels.append(rows.select(F.lit(panel).alias("panel"), bucket.alias("bucket_start"), label.alias("label"),
+                                  F.col(value).cast("double").alias("value")))
+    return reduce(DataFrame.unionByName, panels)

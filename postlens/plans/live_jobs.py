@@ -19,6 +19,9 @@ targets::
     link_exclude = twitter.com/
     targets = /results            # one folder per result table
     checkpoints = /checkpoints/live
+    retweet_age = 5 days          # older retweets are not ranked; "any" ranks all
+    time_to_live = 7 days         # optional; how long first-seen values are remembered
+    restarts = 10                 # optional; how often a job that failed is started again
     enriched = /tables/enriched   # optional: ingest and enrich once into this
                                   # table; the ten result queries stream from it
 
@@ -28,16 +31,20 @@ The ``(spark, data_dir)`` functions at the bottom run such jobs once
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from postlens.functions import utc_date
+from postlens.functions import keep_rows, utc_date
 from postlens.operators import lookups as lookup_ops
 from postlens.operators import select
-from postlens.plans import archive_jobs, results
+from postlens.operators.windows import windowed_counts
+from postlens.plans import archive_jobs, exports, results
 from postlens.session import shared_path
 from postlens.sinks import store
 from postlens.sources import avro, feed
@@ -46,6 +53,10 @@ from postlens.sources.archive import normalize_posts, table_path
 from postlens.streaming import live
 
 
+RESTART_DELAY_SECONDS = 5.0
+REPLIES_SCHEMA = "window_start timestamp, window_end timestamp, post_id bigint, cnt bigint, first_ts timestamp"
+
+
 @dataclass(frozen=True)
 class LiveJob:
     source_kind: str
@@ -60,6 +71,7 @@ class LiveJob:
     enriched: str | None = None
     topic: str | None = None
     servers: str | None = None
+    restarts: int = 0
 
 
 def load_settings(spark: SparkSession, path: str) -> LiveJob:
@@ -75,6 +87,8 @@ def load_settings(spark: SparkSession, path: str) -> LiveJob:
         size=conf.get("window", live.DEFAULT_SIZE),
         lateness=conf.get("lateness", "2 hours"),
         as_of=conf.get("as_of") or None,
+        max_age=None if conf.get("retweet_age") == "any" else conf.get("retweet_age", "5 days"),
+        time_to_live=conf.get("time_to_live") or None,
         link_exclude=conf.get("link_exclude", "twitter.com/"),
         trigger={"processingTime": conf["trigger"]} if conf.get("trigger") else {"availableNow": True},
     )
@@ -84,7 +98,8 @@ def load_settings(spark: SparkSession, path: str) -> LiveJob:
         source_kind=conf["source.kind"], source_path=conf.get("source.path") or None, source_glob=conf.get("source.glob") or None,
         track_rules=conf.get("track_rules") or None, gazetteer=conf["gazetteer"], lexicons=conf["lexicons"],
         targets=conf["targets"], checkpoints=conf["checkpoints"], settings=stream,
-        enriched=conf.get("enriched") or None, topic=conf.get("source.topic") or None, servers=conf.get("source.servers") or None)
+        enriched=conf.get("enriched") or None, topic=conf.get("source.topic") or None, servers=conf.get("source.servers") or None,
+        restarts=int(conf.get("restarts", "0")))
 
 
 def write_settings(spark: SparkSession, path: str, conf: dict[str, str]) -> None:
@@ -102,50 +117,79 @@ def message_stream(spark: SparkSession, job: LiveJob, value_type: str) -> DataFr
 
 
 def post_stream(spark: SparkSession, job: LiveJob) -> DataFrame:
-    """The job's source as a post stream (tracking rules applied to the JSON feed)."""
+    """The job's source as a post stream, with ``unreadable`` for messages of the JSON feed that go to quarantine.
+
+    Tracking rules apply to the posts of the JSON feed.
+    """
     if job.source_kind == "json":
-        posts = feed.ingest_json_posts(message_stream(spark, job, "string"))
+        posts = feed.posts_and_unreadable(message_stream(spark, job, "string"))
         if job.track_rules:
             rules = spark.read.parquet(job.track_rules)
-            posts = select.tracked_posts(posts, lookup_sources.tracked_terms(rules),
-                                         lookup_sources.followed_users(rules),
-                                         lookup_sources.tracked_languages(rules))
+            posts = select.tracked_posts(posts, lookup_sources.tracked_terms(rules), lookup_sources.followed_users(rules),
+                                         lookup_sources.tracked_languages(rules), also=F.col("unreadable").isNotNull())
         return posts
     if job.source_kind == "avro":
-        return avro.ingest_avro_posts(message_stream(spark, job, "binary"))
-    if job.source_kind == "posts" and job.source_path:
+        posts = avro.ingest_avro_posts(message_stream(spark, job, "binary"))
+    elif job.source_kind == "posts" and job.source_path:
         schema = spark.read.parquet(f"{job.source_path.rstrip('/')}/{job.source_glob or '*'}").schema
-        return normalize_posts(live.read_stream(spark, job.source_path, schema, job.source_glob))
-    raise ValueError(f"unknown source kind {job.source_kind!r}")
+        posts = normalize_posts(live.read_stream(spark, job.source_path, schema, job.source_glob))
+    else:
+        raise ValueError(f"unknown source kind {job.source_kind!r}")
+    return posts.withColumn("unreadable", F.lit(None).cast("string"))
 
 
-def run_live_job(spark: SparkSession, settings_path: str, wait: bool = True, own: dict[str, live.OwnResult] | None = None):
-    """Start the queries of the job the settings file describes, and those of the caller's ``own`` results.
+def start_live_job(spark: SparkSession, job: LiveJob, own: tuple[live.OwnResult, ...] = ()) -> list[StreamingQuery]:
+    """Start the queries of a job and those of the caller's ``own`` results.
 
     Without ``enriched`` each result query parses and enriches the source
     itself.  With it, one query parses and enriches every post once into
-    that date-partitioned table (exactly once, through the file sink's log),
-    and the ten result queries stream from the table.
+    that table (exactly once, through the file sink's log), and the result
+    queries stream from the table.
     """
-    job = load_settings(spark, settings_path)
     gazetteer = lookup_sources.load_gazetteer(spark.read.parquet(job.gazetteer))
     lexicons = lookup_sources.load_lexicons(spark.read.parquet(job.lexicons))
     enriched = results.enrich_posts(post_stream(spark, job), gazetteer, lexicons)
-    live.ensure_result_tables(spark, job.targets, (*results.RESULTS, *(own or {})))
+    live.ensure_result_tables(spark, job.targets)
+    for result in own:
+        store.ensure_table(spark, result.target or job.targets, result.name)
     if not job.enriched:
-        return live.run_results(enriched, lexicons, job.settings, job.targets, job.checkpoints, wait=wait, own=own)
-    dated = enriched.withColumn("date", utc_date("ts"))
-    ingest = (dated.writeStream.outputMode("append").format("parquet").partitionBy("date")
+        posts = enriched.where("unreadable IS NULL").drop("unreadable")
+        return live.start_results(posts, lexicons, job.settings, job.targets, job.checkpoints, own)
+    kind = F.when(F.col("unreadable").isNull(), "post").otherwise("unreadable")
+    dated = enriched.withColumns({"kind": kind, "date": utc_date("ts")})
+    ingest = (dated.writeStream.outputMode("append").format("parquet").partitionBy("kind", "date")
               .option("checkpointLocation", f"{job.checkpoints.rstrip('/')}/enriched")
               .trigger(**job.settings.trigger).start(job.enriched))
-    one_shot = bool({"availableNow", "once"} & set(job.settings.trigger))
-    if one_shot:
-        ingest.awaitTermination()
-    shared = live.read_stream(spark, job.enriched, dated.schema).drop("date")
-    queries = live.run_results(shared, lexicons, job.settings, job.targets, job.checkpoints, wait=wait, own=own)
-    if wait and not one_shot:
+    if "processingTime" not in job.settings.trigger:
         ingest.awaitTermination()
-    return [ingest, *queries]
+    shared = live.read_stream(spark, job.enriched, dated.schema).where("kind = 'post'").drop("kind", "date", "unreadable")
+    return [ingest, *live.start_results(shared, lexicons, job.settings, job.targets, job.checkpoints, own)]
+
+
+def run_live_job(spark: SparkSession, settings_path: str, own: tuple[live.OwnResult, ...] = ()) -> None:
+    """Run the job that the settings file describes, until it is stopped or its source is used up.
+
+    When a query fails, all stop, and the job starts again where it was, up to as many
+    times as the settings say.
+    """
+    job = load_settings(spark, settings_path)
+    for left in range(job.restarts, -1, -1):
+        try:
+            return live.supervise(start_live_job(spark, job, own), ends="processingTime" not in job.settings.trigger)
+        except StreamingQueryException:
+            if not left:
+                raise
+            time.sleep(RESTART_DELAY_SECONDS)
+
+
+def read_enriched(spark: SparkSession, path: str) -> DataFrame:
+    """The posts of a job's shared table."""
+    return spark.read.parquet(path).where("kind = 'post'").drop("kind", "date", "unreadable")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The unreadable messages beside the posts of a job's shared table, as received."""
+    return spark.read.parquet(path).where("kind = 'unreadable'").select("seq", F.col("unreadable").alias("value"))
 
 
 # --- runs over the stored tables ------------------------------------------------------
@@ -154,30 +198,68 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return shared_path(spark, "postlens-runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def _live_over_tables(spark: SparkSession, data_dir: str, kind: str, table: str, rules: bool) -> DataFrame:
+def _live_over_tables(spark: SparkSession, data_dir: str, kind: str, table: str, own: tuple[live.OwnResult, ...] = (),
+                      **settings: str) -> str:
+    """Run a live job over a stored table of messages; returns the folder of its results."""
     run = _run_folder(spark, f"{kind}-live")
     conf = {
         "source.kind": kind, "source.path": data_dir, "source.glob": f"{table}.parquet",
         "gazetteer": table_path(data_dir, "gazetteer_lines"), "lexicons": table_path(data_dir, "lexicon_lines"),
-        "window": "60 seconds", "lateness": "2 hours", "as_of": archive_jobs.ARCHIVE_AS_OF,
-        "link_exclude": archive_jobs.FEED_OWN_HOST, "targets": f"{run}/results", "checkpoints": f"{run}/checkpoints",
-        "enriched": f"{run}/enriched",
+        "window": "60 seconds", "lateness": "2 hours", "link_exclude": archive_jobs.FEED_OWN_HOST,
+        "targets": f"{run}/results", "checkpoints": f"{run}/checkpoints", "enriched": f"{run}/enriched",
     }
-    if rules:
-        conf["track_rules"] = table_path(data_dir, "track_rules")
-    write_settings(spark, f"{run}/settings", conf)
-    run_live_job(spark, f"{run}/settings")
-    return live.read_long_results(spark, f"{run}/results")
+    write_settings(spark, f"{run}/settings", conf | settings)
+    run_live_job(spark, f"{run}/settings", own)
+    return f"{run}/results"
 
 
 def json_feed_live_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main live job over the raw JSON feed: tracked, enriched posts into the ten result tables."""
-    return _live_over_tables(spark, data_dir, "json", "feed_messages", rules=True)
+    return live.read_long_results(spark, _live_over_tables(
+        spark, data_dir, "json", "feed_messages", as_of=archive_jobs.ARCHIVE_AS_OF, track_rules=table_path(data_dir, "track_rules")))
 
 
 def avro_topic_live_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message-topic live job over binary records into the ten result tables."""
-    return _live_over_tables(spark, data_dir, "avro", "avro_records", rules=False)
+    return live.read_long_results(spark, _live_over_tables(spark, data_dir, "avro", "avro_records", as_of=archive_jobs.ARCHIVE_AS_OF))
+
+
+def enriched_stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job over several days of landed feed: every post is stored once, and the ten results read that table."""
+    return live.read_long_results(spark, _live_over_tables(spark, data_dir, "json", "landed_feed", retweet_age="any"))
+
+
+def live_dashboard_refresh(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The dashboard's panels from the tables that the live job over the landed feed writes."""
+    return exports.refresh_panels(spark, _live_over_tables(spark, data_dir, "json", "landed_feed", retweet_age="any"), start, end)
+
+
+def replies_drawn(posts: DataFrame) -> DataFrame:
+    """How many replies each post draws per window, whether or not the feed holds that post."""
+    replies = keep_rows(posts, F.col("post_type") == "Reply")
+    return windowed_counts(replies, "in_reply_to", key_name="post_id")
+
+
+def custom_live_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job over the landed feed with one more result: replies drawn by each post."""
+    own = live.OwnResult("replies", replies_drawn, "replies that each post draws per window")
+    targets = _live_over_tables(spark, data_dir, "json", "landed_feed", (own,), retweet_age="any")
+    return store.read_result(spark, targets, own.name, REPLIES_SCHEMA)
+
+
+def stream_state_expiry(spark: SparkSession, data_dir: str, time_to_live: str = "7 days") -> DataFrame:
+    """Live top tens of the landed feed whose first-seen values are forgotten after ``time_to_live``."""
+    run = _run_folder(spark, "expiring-top-tens")
+    posts = feed.ingest_json_posts(live.read_stream(
+        spark, data_dir, "seq bigint, received_at timestamp, value string", "landed_feed.parquet"))
+    settings = live.StreamSettings(results=("influencers", "retweets"), max_age=None, time_to_live=time_to_live)
+    live.ensure_result_tables(spark, f"{run}/results", settings.results)
+    live.run_results(posts, None, settings, f"{run}/results", f"{run}/checkpoints")
+    tables = live.read_result_tables(spark, f"{run}/results", settings.results)
+    labelled = [tables[name].select(F.lit(name).alias("result"), "window_start", "window_end", "rank",
+                                    F.col(label).cast("string").alias("label"), F.col(score).alias("score"))
+                for name, (label, score) in results.RESULTS.items() if name in tables]
+    return labelled[0].unionByName(labelled[1])
 
 
 def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ Each result lives in its own folder ``<root>/<result>``, partitioned by
 ``date`` (the UTC date of ``window_start``).  Batch backfills overwrite the
 dates of their range, so a rerun over the same range replaces instead of
 doubling.  Streaming appends go through
-``foreachBatch`` and are keyed by the micro-batch id, so a replayed batch
-overwrites its own earlier output.
+``foreachBatch`` and are keyed by the micro-batch id.  A batch counts once a mark
+says that it is complete, so readers can follow a job that is writing, and a
+replayed batch is written once.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from postlens.session import shared_path
 
 WRITE_ATTEMPTS = 5
 RETRY_DELAY_SECONDS = 2.0
+# In place of a micro-batch's number, for dates whose batches are merged.
+MERGED = -1
 
 
 def with_retry(action: Callable[[], None], attempts: int = WRITE_ATTEMPTS,
@@ -88,22 +91,73 @@ def replace_dates(df: DataFrame, root: str, result: str, start: str | None = Non
         with_retry(lambda: rows.drop("date").limit(0).write.mode("overwrite").parquet(f"{path}/date={date}"))
 
 
+def _written_batches(spark: SparkSession, root: str, result: str) -> list[str] | None:
+    """Marks of the micro-batches that are written in full; none at all in a table that no live job writes."""
+    folder, fs = _in_file_system(spark, f"{table_location(root, result)}/_written")
+    return [entry.getPath().getName() for entry in fs.listStatus(folder)] if fs.exists(folder) else None
+
+
 def write_batch(df: DataFrame, root: str, result: str, batch_id: int) -> None:
-    """Append one micro-batch's rows; replaying the same batch id replaces them."""
-    path = table_location(root, result)
-    out = _dated(df).withColumn("batch", F.lit(batch_id).cast("bigint"))
+    """Append one micro-batch's rows; a batch that its query has written before is left as it is.
+
+    Readers see the batch only once its mark is set, so they never see half of it.
+    """
+    spark, path = df.sparkSession, table_location(root, result)
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    mark, fs = _in_file_system(spark, f"{path}/_written/{query}_{batch_id}")
+    if fs.exists(mark):
+        return
+    fs.mkdirs(mark.getParent())
+    out = _dated(df).withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance", "date")
     with_retry(lambda: out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("date", "batch").parquet(path))
+    with_retry(lambda: fs.create(mark, True).close())
 
 
-def read_result(spark: SparkSession, root: str, result: str, schema: str | T.StructType | None = None) -> DataFrame:
-    """A result table without its storage partition columns.
+def merge_batches(spark: SparkSession, root: str, result: str, schema: str | T.StructType, before: str) -> None:
+    """Store every UTC date before ``before`` in few files instead of some for each micro-batch.
 
-    With ``schema`` (DDL of the data columns) an empty or just-created table
-    reads as an empty DataFrame instead of failing schema inference.
+    For dates that a live job has closed; readers should not be at work on them meanwhile.
+    """
+    path = table_location(root, result)
+    stored = spark.read.schema(schema).parquet(path)
+    if "batch" not in stored.columns:
+        return
+    split = (stored.where(F.col("date") < F.to_date(F.lit(before))).groupBy("date").agg(F.countDistinct("batch").alias("n")).where("n > 1"))
+    dates = [row.date for row in split.collect()]
+    if not dates:
+        return
+    fresh = shared_path(spark, "postlens-runs", f"merged-{uuid.uuid4().hex[:12]}")
+    rows = read_result(spark, root, result, schema).withColumn("date", utc_date("window_start")).where(F.col("date").isin(dates))
+    with_retry(lambda: rows.write.mode("overwrite").partitionBy("date").parquet(fresh))
+    fs = _in_file_system(spark, path)[1]
+    fs.create(_in_file_system(spark, f"{path}/_written/merged_{MERGED}")[0], True).close()
+    for date in dates:
+        day = spark.read.schema(rows.drop("date").schema).parquet(f"{fresh}/date={date}").withColumn("batch", F.lit(MERGED))
+        with_retry(lambda: day.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "static")
+                   .partitionBy("batch").parquet(f"{path}/date={date}"))
+
+
+def read_result(spark: SparkSession, root: str, result: str, schema: str | T.StructType | None = None,
+                start: str | None = None, end: str | None = None) -> DataFrame:
+    """A result table without its storage partition columns, or its windows that start in ``[start, end)``.
+
+    Of a table that a live job is writing, only complete micro-batches are read, and the
+    dates of the range alone.  With ``schema`` (DDL of the data columns) an empty or
+    just-created table reads as an empty DataFrame instead of failing schema inference.
     """
+    written = _written_batches(spark, root, result)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_location(root, result))
+    if written is not None and "batch" in df.columns:
+        df = df.where(F.col("batch").isin([int(mark.rsplit("_", 1)[1]) for mark in written]))
+    dated = "date" in df.columns
+    if start is not None:
+        since = F.to_timestamp(F.lit(start))
+        df = df.where((F.col("window_start") >= since) & (F.col("date") >= utc_date(since) if dated else F.lit(True)))
+    if end is not None:
+        until = F.to_timestamp(F.lit(end))
+        df = df.where((F.col("window_start") < until) & (F.col("date") <= utc_date(until) if dated else F.lit(True)))
     return df.drop("date", "batch")

@@ -169,12 +169,24 @@ def deleted_posts(raw: DataFrame) -> DataFrame:
             .select(F.try_variant_get("msg.delete", "$.status.id", "bigint").alias("id")).where("id is not null"))
 
 
+def _unreadable(m: Column) -> Column:
+    """Whether a parsed, non-blank message is no post, limit or delete notice, or a post whose time does not parse."""
+    bad_post = (F.col("kind") == "post") & created_at_ts(m["created_at"]).isNull()
+    other = (F.col("kind") == "other") & ~F.coalesce(m["delete"].isNotNull(), F.lit(False))
+    return bad_post | (other & (java_trim(F.col("value")) != ""))
+
+
 def malformed_feed_messages(raw: DataFrame) -> DataFrame:
     """Quarantine: non-blank messages that are no post, limit or delete notice, and posts whose time does not parse."""
-    parsed = parse_messages(raw)
+    return parse_messages(raw).where(_unreadable(F.col("msg"))).select("seq", "value")
+
+
+def posts_and_unreadable(raw: DataFrame) -> DataFrame:
+    """The rows of ``ingest_json_posts`` and of the quarantine in one pass.
+
+    ``unreadable`` holds a quarantined message as received, and is null for a post.
+    """
     m = F.col("msg")
-    is_delete = m["delete"].isNotNull()
-    blank = java_trim(F.col("value")) == ""
-    bad_post = (F.col("kind") == "post") & created_at_ts(m["created_at"]).isNull()
-    unreadable = (F.col("kind") == "other") & ~F.coalesce(is_delete, F.lit(False)) & ~blank
-    return parsed.where(unreadable | bad_post).select("seq", "value")
+    parsed = parse_messages(raw).withColumn("unreadable", F.when(_unreadable(m), F.col("value")))
+    rows = parsed.where((F.col("kind") == "post") | F.col("unreadable").isNotNull())
+    return rows.select("seq", *status_to_post(m), "unreadable")

@@ -13,6 +13,7 @@ id, so a restart neither loses nor repeats windows.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -28,8 +29,19 @@ from postlens.sinks import store
 from postlens.streaming.state import first_seen_windows, rocksdb_state
 
 
-# A caller's own result: a windowed stream made from the enriched posts.
-OwnResult = Callable[[DataFrame], DataFrame]
+@dataclass(frozen=True)
+class OwnResult:
+    """A caller's own result beside the built-in ones.
+
+    ``make`` turns the enriched posts, with their watermark, into an append-mode stream
+    with ``window_start`` and ``window_end``.  The description names its jobs in Spark's
+    logs, and ``target`` is the folder of its table if that isn't to lie with the others.
+    """
+
+    name: str
+    make: Callable[[DataFrame], DataFrame]
+    description: str = ""
+    target: str | None = None
 
 
 @dataclass(frozen=True)
@@ -141,9 +153,11 @@ def result_streams(enriched: DataFrame, lexicons: DataFrame, settings: StreamSet
 # --- writers ----------------------------------------------------------------------
 
 def start_result_query(name: str, stream: DataFrame, finish: Callable[[DataFrame], DataFrame] | None,
-                       target_root: str, checkpoint_root: str, trigger: dict) -> StreamingQuery:
+                       target_root: str, checkpoint_root: str, trigger: dict, description: str = "") -> StreamingQuery:
     """Start one append-mode query that writes closed windows of ``name`` under ``target_root``."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        if description:
+            batch.sparkSession.sparkContext.setJobDescription(f"{name}: {description}")
         out = finish(batch) if finish else batch
         store.write_batch(out, target_root, name, batch_id)
 
@@ -156,21 +170,38 @@ def start_result_query(name: str, stream: DataFrame, finish: Callable[[DataFrame
                 .start())
 
 
-def run_results(enriched: DataFrame, lexicons: DataFrame, settings: StreamSettings, target_root: str,
-                checkpoint_root: str, wait: bool = True, own: dict[str, OwnResult] | None = None) -> list[StreamingQuery]:
-    """Start (and with ``wait`` run to completion) one query per result.
+def supervise(queries: list[StreamingQuery], ends: bool, pause: float = 1.0) -> None:
+    """Wait for the queries of a job; when one fails, stop the others and raise its error.
 
-    ``own`` adds results by name: each is a function from the enriched posts, with
-    their watermark, to an append-mode stream with ``window_start`` and ``window_end``.
+    A job that ``ends`` is over when all have ended, any other one as soon as one was stopped.
     """
-    posts = enriched.withWatermark("ts", settings.lateness)
-    streams = result_streams(enriched, lexicons, settings) | {name: (make(posts), None) for name, make in (own or {}).items()}
+    running = list(queries)
+    try:
+        while running:
+            for query in [q for q in running if not q.isActive]:
+                query.awaitTermination()
+                running.remove(query)
+                if not ends:
+                    return
+            time.sleep(pause if running else 0)
+    finally:
+        for query in running:
+            query.stop()
+
+
+def start_results(enriched: DataFrame, lexicons: DataFrame, settings: StreamSettings, target_root: str,
+                  checkpoint_root: str, own: tuple[OwnResult, ...] = ()) -> list[StreamingQuery]:
+    """Start one query per result, built-in ones and the caller's own."""
     queries = [start_result_query(name, stream, finish, target_root, checkpoint_root, settings.trigger)
-               for name, (stream, finish) in streams.items()]
-    if wait:
-        for q in queries:
-            q.awaitTermination()
-    return queries
+               for name, (stream, finish) in result_streams(enriched, lexicons, settings).items()]
+    posts = enriched.withWatermark("ts", settings.lateness)
+    return queries + [start_result_query(result.name, result.make(posts), None, result.target or target_root, checkpoint_root,
+                                         settings.trigger, result.description) for result in own]
+
+
+def run_results(enriched: DataFrame, lexicons: DataFrame, settings: StreamSettings, target_root: str, checkpoint_root: str) -> None:
+    """Run the query of each result until it ends; the first one that fails ends all."""
+    supervise(start_results(enriched, lexicons, settings, target_root, checkpoint_root), ends="processingTime" not in settings.trigger, pause=0.1)
 
 
 def read_result_tables(spark: SparkSession, target_root: str, names=tuple(results.RESULTS)) -> dict[str, DataFrame]:

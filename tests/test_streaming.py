@@ -155,7 +155,8 @@ def test_job_that_keeps_running_with_a_result_of_the_callers_own(spark):
     def posts_by_language(posts):
         return windowed_counts(posts, "lang")
 
-    queries = live_jobs.run_live_job(spark, f"{run}/settings", wait=False, own={"languages": posts_by_language})
+    own = live.OwnResult("languages", posts_by_language, "posts in each language")
+    queries = live_jobs.start_live_job(spark, live_jobs.load_settings(spark, f"{run}/settings"), (own,))
     try:
         assert len(queries) == len(results.RESULTS) + 1
         queries[-1].processAllAvailable()
