@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import in_utc_days
-from postlens.operators import analytics, lookups, select, text, windows
+from postlens.operators import analytics, coverage, influence, lookups, select, text, windows
+from postlens.operators import rules as rule_ops
 from postlens.plans import results, rollups
 from postlens.plans.results import ResultSettings
 from postlens.session import shared_path
@@ -78,6 +79,12 @@ def tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
                                 lookup_sources.followed_users(rules), lookup_sources.tracked_languages(rules))
 
 
+def tracking_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    rules = _rules(spark, data_dir)
+    return rule_ops.tracking_rule_report(posts(spark, data_dir), lookup_sources.tracked_terms(rules),
+                                         lookup_sources.followed_users(rules), lookup_sources.tracked_languages(rules))
+
+
 def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return select.classify_posts(posts(spark, data_dir)).select("id", "ts", "post_type")
 
@@ -209,6 +216,10 @@ def approx_unique_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_unique_authors(posts(spark, data_dir))
 
 
+def retweet_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return influence.retweet_influence(posts(spark, data_dir))
+
+
 # --- dashboard rollups ---------------------------------------------------------
 
 def _stored(spark: SparkSession, result: DataFrame) -> DataFrame:
@@ -321,6 +332,10 @@ def limit_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.limit_notices(_feed(spark, data_dir))
 
 
+def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.feed_coverage(_feed(spark, data_dir))
+
+
 def malformed_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.malformed_feed_messages(_feed(spark, data_dir))
 
