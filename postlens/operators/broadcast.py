@@ -35,13 +35,16 @@ def lookup_values(df: DataFrame, col: str, max_values: int = MAX_SET_VALUES) ->
     return sorted(r[0] for r in rows)
 
 
-def lookup_rows(df: DataFrame, *cols: str, max_rows: int = MAX_SET_VALUES) -> list[tuple]:
+def lookup_rows(df: DataFrame, *cols: str, max_rows: int | None = MAX_SET_VALUES) -> list[tuple]:
     """All rows of a small lookup projected to ``cols``, in one bounded job.
 
     Raises when the lookup holds more than ``max_rows`` rows; a caller that
     got rows back therefore also holds a proven size bound for broadcasting
-    the same table.
+    the same table.  ``None`` lifts the bound, for streams, which have no other
+    way than to carry the lookup in their plan.
     """
+    if max_rows is None:
+        return [tuple(r) for r in df.select(*cols).collect()]
     rows = df.select(*cols).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise LookupTooLarge(f"lookup table has more than {max_rows} rows")

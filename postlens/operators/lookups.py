@@ -27,12 +27,12 @@ def resolve_locations(posts: DataFrame, gazetteer: DataFrame, col: str = "profil
 
     Per priority, the leftmost matching part is found inside the row with a
     hash-set test against that priority's (size-checked) aliases; the place
-    fields then come from a broadcast hash join on (priority, alias).  A
-    gazetteer above ``max_set_rows`` is matched by joins instead (see
-    ``resolve_locations_by_join``).
+    fields then come from a hash join on (priority, alias).  A gazetteer above
+    ``max_set_rows`` is matched by joins instead (see ``resolve_locations_by_join``),
+    except on a stream, which cannot gather the parts of a location again.
     """
     try:
-        alias_rows = lookup_rows(gazetteer, "priority", "alias", max_rows=max_set_rows)
+        alias_rows = lookup_rows(gazetteer, "priority", "alias", max_rows=None if posts.isStreaming else max_set_rows)
     except LookupTooLarge:
         return resolve_locations_by_join(posts, gazetteer, col)
     aliases: dict[int, set] = {}
@@ -57,8 +57,7 @@ def resolve_locations(posts: DataFrame, gazetteer: DataFrame, col: str = "profil
         *base, F.col("__best.p").alias("__priority"), F.col("__best.a").alias("__alias"))
     places = gazetteer.select(F.col("priority").cast("int").alias("__priority"), F.col("alias").alias("__alias"),
                               *[F.col(c).alias(f"__g_{c}") for c in PLACE_FIELDS])
-    # lookup_rows above proved the gazetteer's size, so the broadcast is bounded.
-    joined = keyed.join(F.broadcast(places), ["__priority", "__alias"], "left")
+    joined = keyed.join(places, ["__priority", "__alias"], "left")
     g = {c: F.col(f"__g_{c}") for c in PLACE_FIELDS}
     strings = {c: F.coalesce(g[c], F.lit("")).alias(c) for c in ("location", "town", "area", "region", "country",
                                                                    "iso_code")}

@@ -1,8 +1,4 @@
-"""Tracked terms as an index from words to rules, and what each tracking rule brings in.
-
-Posts meet the rules by a join on words, so the work grows with the words that match and
-not with the number of rules.
-"""
+"""What each tracking rule brings in, and what would be lost without it."""
 
 from __future__ import annotations
 
@@ -12,25 +8,6 @@ from pyspark.sql import functions as F
 from postlens.operators import select
 
 
-def term_index(terms: DataFrame) -> DataFrame:
-    """(token, term, word, n_words): which tokens stand for which word of a term, and how many words it has.
-
-    A word without a leading '#' is found as a hashtag too.
-    """
-    words = terms.select("term", F.array_distinct(F.filter(F.split("term", " "), lambda w: w != "")).alias("words"))
-    each = words.select("term", F.explode("words").alias("word"), F.size("words").alias("n_words"))
-    tokens = F.when(F.col("word").startswith("#"), F.array("word")).otherwise(F.array("word", F.concat(F.lit("#"), "word")))
-    return each.select(F.explode(tokens).alias("token"), "term", "word", "n_words")
-
-
-def matching_terms(texts: DataFrame, terms: DataFrame, key: str) -> DataFrame:
-    """(key, term) for every term of which all words occur in the ``text`` of a key."""
-    tokens = texts.select(key, F.explode(F.array_distinct(select.term_tokens(F.col("text")))).alias("token"))
-    return (tokens.join(term_index(terms), "token").select(key, "term", "word", "n_words").distinct()
-            .groupBy(key, "term", "n_words").agg(F.count(F.lit(1)).alias("found"))
-            .where("found = n_words").select(key, "term"))
-
-
 def tracking_rule_report(posts: DataFrame, terms: DataFrame, users: DataFrame, langs: DataFrame) -> DataFrame:
     """Per term and followed account: ``posts`` that match it, ``only_posts`` that no other rule matches, and their ``authors``.
 
@@ -38,7 +15,7 @@ def tracking_rule_report(posts: DataFrame, terms: DataFrame, users: DataFrame, l
     """
     listed = posts if langs.isEmpty() else select.filter_languages(posts, langs)
     once = listed.select("id", "user_id", "text").dropDuplicates(["id"])
-    by_term = matching_terms(once, terms, "id").join(once.select("id", "user_id"), "id").select("id", "user_id", F.lit("term").alias("kind"), F.col("term").alias("value"))
+    by_term = select.matching_terms(once, terms, "id").join(once.select("id", "user_id"), "id").select("id", "user_id", F.lit("term").alias("kind"), F.col("term").alias("value"))
     by_user = once.join(users, "user_id").select("id", "user_id", F.lit("user").alias("kind"), F.col("user_id").cast("string").alias("value"))
     matches = by_term.union(by_user)
     alone = matches.groupBy("id").agg(F.count(F.lit(1)).alias("rules"))

@@ -2,8 +2,8 @@
 
 Tracking filters (terms, followed users, languages), the post-type label,
 author credit, recent retweets, and the exploded hashtag, link and
-posting-app rows the windowed counts read.  All are narrow (no shuffle);
-the (size-checked) tracking rules ride in the plan as literals and hash sets.
+posting-app rows the windowed counts read.  Posts are not shuffled unless a
+tracking list is too long for every task to hold.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import bind, exploded, keep_rows
-from postlens.operators.broadcast import lookup_rows
+from postlens.operators.broadcast import MAX_SET_VALUES, LookupTooLarge, lookup_rows
 
 # --- tracking filters ---------------------------------------------------------
 
@@ -35,24 +35,23 @@ def term_tokens(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{Nd}#_]+"), lambda t: t != "")
 
 
-def _term_words(terms: DataFrame) -> list[list[str]]:
-    words = [[w for w in t.split(" ") if w] for t in sorted({t for (t,) in lookup_rows(terms, "term")})]
-    return [w for w in words if w]
+def term_index(terms: DataFrame) -> DataFrame:
+    """(token, term, word, n_words): which tokens stand for which word of a term, and how many words it has.
 
-
-def _terms_column(words: list[list[str]]) -> Column:
-    return F.array(*[F.array(*[F.lit(w) for w in term]) for term in words]).cast("array<array<string>>")
+    A word without a leading '#' is found as a hashtag too.
+    """
+    words = terms.select("term", F.array_distinct(F.filter(F.split("term", " "), lambda w: w != "")).alias("words"))
+    each = words.select("term", F.explode("words").alias("word"), F.size("words").alias("n_words"))
+    tokens = F.when(F.col("word").startswith("#"), F.array("word")).otherwise(F.array("word", F.concat(F.lit("#"), "word")))
+    return each.select(F.explode(tokens).alias("token"), "term", "word", "n_words")
 
 
-def track_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Posts that match any tracked term (column ``term``, already normalised).
-
-    A term matches when each of its space-separated words matches a token of
-    the post text, in any order.  No terms keep no posts.  The (size-checked)
-    terms ride in the plan; the tokens are split once per post.
-    """
-    terms_col = _terms_column(_term_words(terms))
-    return posts.where(bind(term_tokens(F.col("text")), lambda tokens: _term_match(tokens, terms_col)))
+def matching_terms(texts: DataFrame, terms: DataFrame, key: str) -> DataFrame:
+    """(key, term) for every term of which all words occur in the ``text`` of a key."""
+    tokens = texts.select(key, F.explode(F.array_distinct(term_tokens(F.col("text")))).alias("token"))
+    return (tokens.join(term_index(terms), "token").select(key, "term", "word", "n_words").distinct()
+            .groupBy(key, "term", "n_words").agg(F.count(F.lit(1)).alias("found"))
+            .where("found = n_words").select(key, "term"))
 
 
 def _with_mark(df: DataFrame, key: Column, listed: DataFrame, mark: str) -> DataFrame:
@@ -62,6 +61,29 @@ def _with_mark(df: DataFrame, key: Column, listed: DataFrame, mark: str) -> Data
     return joined.select(*df.columns, F.coalesce(f"{mark}_found", F.lit(False)).alias(mark))
 
 
+def _with_term_mark(posts: DataFrame, terms: DataFrame, mark: str, max_terms: int = MAX_SET_VALUES) -> DataFrame:
+    """Add the column ``mark``: whether any term matches the post's text.
+
+    A term matches when each of its space-separated words matches a token of the text, in
+    any order.  Terms ride in the plan and are tested inside each row.  More than
+    ``max_terms`` meet the distinct texts in a join on words instead, except on a stream,
+    which cannot gather the words of a text again.
+    """
+    try:
+        rows = lookup_rows(terms, "term", max_rows=None if posts.isStreaming else max_terms)
+    except LookupTooLarge:
+        texts = posts.select("text").distinct()
+        return _with_mark(posts, F.col("text"), matching_terms(texts.withColumn("key", F.col("text")), terms, "key").select("key"), mark)
+    words = [[w for w in term.split(" ") if w] for term in sorted({term for (term,) in rows})]
+    listed = F.array(*[F.array(*[F.lit(w) for w in term]) for term in words if term]).cast("array<array<string>>")
+    return posts.withColumn(mark, bind(term_tokens(F.col("text")), lambda tokens: _term_match(tokens, listed)))
+
+
+def track_terms(posts: DataFrame, terms: DataFrame, max_terms: int = MAX_SET_VALUES) -> DataFrame:
+    """Posts that match any tracked term (column ``term``, already normalised); no terms keep no posts."""
+    return _with_term_mark(posts, terms, "__matched", max_terms).where("__matched").drop("__matched")
+
+
 def follow_users(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Posts written by a followed author (``users.user_id``)."""
     return posts.join(users.select("user_id"), "user_id", "left_semi").select(*posts.columns)
@@ -79,21 +101,17 @@ def tracked_posts(posts: DataFrame, terms: DataFrame, users: DataFrame, langs: D
     A kind with no rules leaves its clause out; with no rules every post is kept.
     Rows for which ``also`` holds stay in any case.
     """
-    words = _term_words(terms)
-    has_users, has_langs = not users.isEmpty(), not langs.isEmpty()
+    has_terms, has_users, has_langs = (not rules.isEmpty() for rules in (terms, users, langs))
     marked, wanted = posts, F.lit(True)
     if has_langs:
         marked = _with_mark(marked, F.lower("lang"), langs.select("lang"), "__listed")
         wanted = F.col("__listed")
-    if words or has_users:
-        by_rule = F.lit(False)
-        if has_users:
-            marked = _with_mark(marked, F.col("user_id"), users.select("user_id"), "__followed")
-            by_rule = F.col("__followed")
-        if words:
-            terms_col = _terms_column(words)
-            by_rule |= bind(term_tokens(F.col("text")), lambda tokens: _term_match(tokens, terms_col))
-        wanted &= by_rule
+    if has_users:
+        marked = _with_mark(marked, F.col("user_id"), users.select("user_id"), "__followed")
+    if has_terms:
+        marked = _with_term_mark(marked, terms, "__matched")
+    if has_terms or has_users:
+        wanted &= (F.col("__matched") if has_terms else F.lit(False)) | (F.col("__followed") if has_users else F.lit(False))
     return marked.where(wanted if also is None else wanted | also).select(*posts.columns)
 
 

@@ -1,21 +1,18 @@
 """Binary post records from a message topic: headerless Avro, one record per value.
 
-The record schema is fixed (52 fields, no unions).  When Spark's Avro module
-is on the classpath, ``from_avro`` decodes on the JVM.  Otherwise an Arrow
-batch decoder runs inside ``mapInArrow``: Spark still partitions the work,
-and each task decodes its batches without per-row round trips to the JVM.
+The record schema is fixed (52 fields, no unions).  A decoder of Arrow batches
+runs inside ``mapInArrow``, so no Avro module is needed: Spark partitions the
+work, and each task decodes its batches without per-row round trips to the JVM.
 A value that does not decode to exactly one record fails the job.
 """
 
 from __future__ import annotations
 
-import json
 import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postlens.schema import POST_COLUMNS, POST_SCHEMA
 
@@ -50,14 +47,6 @@ FIELD_OF_COLUMN = {
 _KEPT = {f for f in FIELD_OF_COLUMN.values()} | {"date", "links"}
 
 
-def avro_schema_json() -> str:
-    """The record schema as Avro JSON, for ``from_avro``."""
-    def avro_type(t: str):
-        return {"type": "array", "items": "string"} if t == "array<string>" else t
-    return json.dumps({"type": "record", "name": "Post",
-                       "fields": [{"name": n, "type": avro_type(t)} for n, t in RECORD_FIELDS]})
-
-
 class RecordDecodeError(ValueError):
     """A value is not exactly one record of the post schema."""
 
@@ -164,16 +153,7 @@ def _decode_batch(batch: pa.RecordBatch, drop_malformed: bool) -> pa.RecordBatch
     return pa.RecordBatch.from_arrays(arrays, schema=_OUT_SCHEMA)
 
 
-def _has_avro_module(df: DataFrame) -> bool:
-    try:
-        jvm = df.sparkSession.sparkContext._jvm
-        jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroDataSourceV2")
-        return True
-    except Exception:
-        return False
-
-
-def ingest_avro_posts(raw: DataFrame, native: bool | None = None, mode: str = "FAILFAST") -> DataFrame:
+def ingest_avro_posts(raw: DataFrame, mode: str = "FAILFAST") -> DataFrame:
     """Post rows (seq, then the post record) from binary records in column ``value``.
 
     ``ts`` is the record's ``date`` (epoch milliseconds, UTC); ``links`` is
@@ -183,18 +163,5 @@ def ingest_avro_posts(raw: DataFrame, native: bool | None = None, mode: str = "F
     """
     if mode not in ("FAILFAST", "DROPMALFORMED"):
         raise ValueError("mode must be FAILFAST or DROPMALFORMED")
-    drop = mode == "DROPMALFORMED"
-    use_native = _has_avro_module(raw) if native is None else native
-    if use_native:
-        from pyspark.sql.avro.functions import from_avro
-        rec = from_avro(F.col("value"), avro_schema_json(), {"mode": "PERMISSIVE" if drop else "FAILFAST"})
-        decoded = raw.select("seq", rec.alias("r"))
-        if drop:
-            decoded = decoded.where(F.col("r").isNotNull())
-        cols = {c: F.col(f"r.{f}") for c, f in FIELD_OF_COLUMN.items()}
-        cols["ts"] = F.timestamp_millis(F.col("r.date"))
-        cols["links"] = F.when(F.col("r.links") == "", F.array().cast("array<string>")).otherwise(
-            F.split(F.col("r.links"), " ", -1))
-        return decoded.select("seq", *[cols[c].alias(c) for c in POST_COLUMNS])
     spark_schema = "seq bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in POST_SCHEMA)
-    return raw.select("seq", "value").mapInArrow(_decoder(drop), spark_schema)
+    return raw.select("seq", "value").mapInArrow(_decoder(mode == "DROPMALFORMED"), spark_schema)

@@ -34,12 +34,12 @@ def posts_df(spark, rows: list[dict]):
     return spark.createDataFrame(data, POST_SCHEMA)
 
 
-# Made-up word lists: general stop words, extra bio stop words, stock bio phrases, first names.
-GENERAL_STOP = ["the", "of", "and", "a", "i've", "in"]
-PROFILE_STOP = ["loves", "opinions", "twitter", "fan"]
-STOP_BIGRAMS = ["follow back", "views expressed"]
-MALE_NAMES = ["Nick", "robin"]
-FEMALE_NAMES = ["astrid", "Robin"]
+# Invented for the tests: filler words, more of them for bios, set phrases, and first names, one of them on both lists.
+GENERAL_STOP = ["at", "by", "its", "we're", "of"]
+PROFILE_STOP = ["living", "mostly", "here"]
+STOP_BIGRAMS = ["est 1987", "ask away"]
+MALE_NAMES = ["Oswin", "marlo"]
+FEMALE_NAMES = ["tilde", "Marlo"]
 
 
 def lexicon_lines(spark, general=GENERAL_STOP, profile=PROFILE_STOP, bigrams=STOP_BIGRAMS,
@@ -58,26 +58,25 @@ def lexicons(spark, **kw):
     return load_lexicons(lexicon_lines(spark, **kw))
 
 
-# Made-up gazetteer: a priority-1 file with ISO codes and a priority-2 file without.
-GB_LINES = [
-    "Oxford,Oxford,Oxfordshire,England,UK,4,51.75,-1.25,GB-OXF",
-    "oxfordshire,,Oxfordshire,England,UK,3,51.8,-1.3,GB-OXF",
-    "scotland,,,Scotland,UK,2,56.5,-4.2,GB-SCT",
-    "uk|United Kingdom,,,,UK,1,54.0,-2.0,GB-UKM\r",
-    "leeds,Leeds,West Yorkshire,England,UK,4,53.8,-1.55,GB-WYK",
-    "leeds,Leeds,Yorkshire,England,UK,4,53.8,-1.55,GB-YOR",
+# An invented country in two files: islands, which go first and have codes, and the mainland, which has none.
+ISLAND_LINES = [
+    "vessa|Port Vessa,Vessa,Inner Isles,Westreach,Oria,4,10.5,-3.25,OR-VES",
+    "inner isles,,Inner Isles,Westreach,Oria,3,10.6,-3.3,OR-INN",
+    "westreach,,,Westreach,Oria,2,11.0,-3.0,OR-WES\r",
+    "oria|the realm,,,,Oria,1,12.0,-2.0,OR-ALL",
+    "skerry,Skerry,Outer Isles,Westreach,Oria,4,10.1,-4.5,OR-OUT",
+    "skerry,Skerry,Far Isles,Westreach,Oria,4,10.2,-4.6,OR-FAR",
 ]
-US_LINES = [
-    "houston,Houston,Texas,,US,4,29.76,-95.37",
-    "texas|TX,,Texas,,US,3,31.0,-99.0",
-    "portland,Portland,Oregon,,US,4,45.5,-122.7",
-    "maine,,Maine,,US,3,45.3,-69.0",
+MAINLAND_LINES = [
+    "dunmar,Dunmar,Low Plain,,Oria,4,14.5,1.5",
+    "low plain|LP,,Low Plain,,Oria,3,14.0,1.0",
+    "vessa,Vessa,High Plain,,Oria,4,15.5,2.5",
 ]
 
 
-def gazetteer(spark, gb=GB_LINES, us=US_LINES):
+def gazetteer(spark, first=ISLAND_LINES, second=MAINLAND_LINES):
     rows, line_id = [], 0
-    for rank, (name, lines) in enumerate([("gb-places.csv", gb), ("us-places.csv", us)], start=1):
+    for rank, (name, lines) in enumerate([("islands.csv", first), ("mainland.csv", second)], start=1):
         for no, line in enumerate(lines, start=1):
             line_id += 1
             rows.append((line_id, name, rank, no, line))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from postlens.operators import analytics, lookups, select, text, windows
@@ -86,9 +87,9 @@ def test_normalized_tokens_rules(spark):
 
 def test_content_words_remove_after_cleaning(spark):
     lex = lexicons(spark)
-    df = posts_df(spark, [{"profile_text": "I've the loves data"}])
+    df = posts_df(spark, [{"profile_text": "We're mostly at sea"}])
     out = text.content_words(df, lex).orderBy("pos").collect()
-    assert [(r.pos, r.word) for r in out] == [(0, "ive"), (1, "data")]
+    assert [(r.pos, r.word) for r in out] == [(0, "were"), (1, "sea")]
 
 
 def test_text_bigrams(spark):
@@ -100,26 +101,23 @@ def test_text_bigrams(spark):
 
 def test_profile_bigrams(spark):
     lex = lexicons(spark)
-    df = posts_df(spark, [{"profile_text": "runner, data nerd. #ai fan"},
-                          {"profile_text": "follow back | views expressed; x"},
-                          {"profile_text": "semi; colon ok"}])
+    df = posts_df(spark, [{"profile_text": "harbour, tide tables. #maps old"},
+                          {"profile_text": "ask away | est 1987; y"},
+                          {"profile_text": "dusk; lamp lit"}])
     assert collect(text.profile_bigrams(df, lex), "id", "bigram") == [
-        (1, "data nerd"), (2, "back views"), (2, "expressed; x"), (3, "colon ok"), (3, "semi; colon")]
+        (1, "tide tables"), (2, "1987; y"), (2, "away est"), (3, "dusk; lamp"), (3, "lamp lit")]
 
 
-BIOS = ["Night nurse, restores clocks", "Baker, restores bicycles", "restores clocks", "Quiet tenor, restores clocks"]
-
-
-def test_profile_topics(spark):
-    df = posts_df(spark, [{"user_id": i, "profile_text": b} for i, b in enumerate(BIOS, start=1)])
-    out = analytics.profile_topic_counts(df, lexicons(spark))
-    assert collect(out, "word", "cnt") == [("clocks", 3), ("restores", 4)]
-
-
-def test_profile_bigram_counts(spark):
-    df = posts_df(spark, [{"user_id": i, "profile_text": b} for i, b in enumerate(BIOS, start=1)])
-    out = analytics.profile_bigram_counts(df, lexicons(spark))
-    assert collect(out, "bigram", "cnt") == [("restores clocks", 3)]
+def test_bio_words_and_phrases_need_two_in_a_window(spark):
+    # Word k of the invented vocabulary stands in the bios of k accounts, always before the same word.
+    vocabulary = ["quartz", "vellum", "sextant", "plover"]
+    bios = [" | ".join(f"{word} x{k}" for k, word in enumerate(vocabulary, 1) if k > account) for account in range(4)]
+    df = posts_df(spark, [{"user_id": account, "profile_text": bio} for account, bio in enumerate(bios, 1)])
+    words = {(w, k) for k, word in enumerate(vocabulary, 1) if k > 1 for w in (word, f"x{k}")}
+    found = set(collect(analytics.profile_topic_counts(df, lexicons(spark)), "word", "cnt"))
+    assert {row for row in found if row[0] != "|"} == words
+    phrases = {r.bigram: r.cnt for r in analytics.profile_bigram_counts(df, lexicons(spark)).collect()}
+    assert {f"{word} x{k}": k for k, word in enumerate(vocabulary, 1) if k > 1}.items() <= phrases.items()
 
 
 def test_repeat_poster_counts_twice_for_topics_once_for_phrases(spark):
@@ -134,44 +132,38 @@ def test_repeat_poster_counts_twice_for_topics_once_for_phrases(spark):
 # --- lookups ------------------------------------------------------------------
 
 def test_lexicons(spark):
-    lex = lexicons(spark)
-    rows = {(r.lexicon, r.term): r.label for r in lex.collect()}
-    assert ("general", "the") in rows and ("profile", "the") in rows
-    assert ("profile", "opinions") in rows and ("general", "opinions") not in rows
-    assert ("bigram", "follow back") in rows
-    assert rows[("name", "robin")] == "Female" and rows[("name", "nick")] == "Male"
-    assert not any(term == "" for _, term in rows)
+    rows = {(r.lexicon, r.term): r.label for r in lexicons(spark).collect()}
+    terms = {name: {term for lexicon, term in rows if lexicon == name} for name in ("general", "profile", "bigram", "name")}
+    assert terms["profile"] - terms["general"] == {"living", "mostly", "here"} and terms["general"] < terms["profile"]
+    assert terms["bigram"] == {"est 1987", "ask away"}
+    assert {term: rows["name", term] for term in terms["name"]} == {"oswin": "Male", "tilde": "Female", "marlo": "Female"}
 
 
-def test_gender_labels(spark):
-    lex = lexicons(spark)
-    rows = [{"account_name": "nick jones"}, {"account_name": "Astrid"}, {"account_name": "nobody"},
-            {"account_name": " nick"}, {"account_name": "   "}, {"account_name": "Robin V"}]
-    out = lookups.label_gender(posts_df(spark, rows), lex)
-    assert collect(out, "id", "gender") == [(1, "Male"), (2, "Female"), (3, ""), (4, ""), (5, ""), (6, "Female")]
+@pytest.mark.parametrize("name, label", [
+    ("OSWIN of the hills", "Male"), ("Tilde", "Female"), ("marlo", "Female"), (" Tilde", ""), ("Tilde-Ann", ""), ("    ", ""), ("", "")])
+def test_gender_comes_from_the_first_word_as_written(spark, name, label):
+    found = lookups.label_gender(posts_df(spark, [{"account_name": name}]), lexicons(spark)).first()
+    assert found.gender == label
+
+
+# What each free-text location resolves to, by rule.
+PLACES = {
+    "any case and padding": ("  pOrT vEsSa ", "Vessa, Inner Isles, Westreach, Oria", 4, "OR-VES"),
+    "the first file before an earlier part": ("Dunmar, westreach", "Westreach, Oria", 2, "OR-WES"),
+    "the leftmost part within a file": ("the realm, vessa", "Oria", 1, "OR-ALL"),
+    "parts do not tell places apart": ("vessa, low plain", "Vessa, Inner Isles, Westreach, Oria", 4, "OR-VES"),
+    "the later line of a file": ("skerry", "Skerry, Far Isles, Westreach, Oria", 4, "OR-FAR"),
+    "no code in the second file": ("somewhere,lp", "Low Plain, Oria", 3, ""),
+    "whole parts only": ("near vessa", "", 0, ""),
+    "nothing": ("", "", 0, ""),
+}
 
 
 def test_places(spark):
-    gaz = gazetteer(spark)
-    locations = ["Oxford, UK", "Lower Quibble, oxfordshire", "Lower Quibble, scotland",
-                 "Lower Quibble, Wobbleshire, uk", "houston", "texas", "TX", "Rue Imaginaire, Lyonnais",
-                 "Houston, UK", "Portland, Maine", "", "  Leeds  ", "united kingdom"]
-    df = posts_df(spark, [{"profile_location": loc} for loc in locations])
-    out = {r.id: r for r in lookups.resolve_locations(df, gaz).collect()}
-    assert (out[1].town, out[1].area, out[1].region, out[1].country, out[1].iso_code, out[1].accuracy) == (
-        "Oxford", "Oxfordshire", "England", "UK", "GB-OXF", 4)
-    assert out[1].location == "Oxford, Oxfordshire, England, UK"
-    assert (out[2].area, out[2].accuracy) == ("Oxfordshire", 3)
-    assert (out[3].region, out[3].iso_code, out[3].accuracy) == ("Scotland", "GB-SCT", 2)
-    assert (out[4].country, out[4].iso_code, out[4].accuracy) == ("UK", "GB-UKM", 1)
-    assert (out[5].town, out[5].area, out[5].country, out[5].accuracy) == ("Houston", "Texas", "US", 4)
-    assert out[6].area == "Texas" and out[7].area == "Texas"
-    assert (out[8].location, out[8].accuracy, out[8].lat) == ("", 0, None)
-    assert (out[9].country, out[9].accuracy) == ("UK", 1)
-    assert out[10].town == "Portland" and out[10].area == "Oregon"
-    assert out[11].accuracy == 0
-    assert out[12].area == "Yorkshire"
-    assert out[13].iso_code == "GB-UKM"
+    df = posts_df(spark, [{"text": rule, "profile_location": place[0]} for rule, place in PLACES.items()])
+    found = lookups.resolve_locations(df, gazetteer(spark)).collect()
+    assert {r.text: (r.profile_location, r.location, r.accuracy, r.iso_code) for r in found} == PLACES
+    assert all((r.lat is None) == (r.accuracy == 0) for r in found)
 
 
 def test_large_gazetteer_join_path_matches_set_path(spark):
@@ -270,7 +262,7 @@ def _feed(spark, values):
 STATUS = json.dumps({
     "id": 5, "created_at": "Sat May 16 12:00:02 +0000 2026", "text": "RT @o: hi", "source": "web", "lang": "en",
     "in_reply_to_status_id": None,
-    "user": {"id": 1, "name": "Nick", "screen_name": "n", "followers_count": 3, "verified": False},
+    "user": {"id": 1, "name": "Oswin", "screen_name": "o", "followers_count": 3, "verified": False},
     "entities": {"hashtags": [{"text": "Tag"}], "urls": []},
     "retweeted_status": {"id": 9, "text": "hi there", "retweet_count": 4,
                          "user": {"name": "O", "screen_name": "o", "followers_count": 10, "favourites_count": 99}},
@@ -300,6 +292,36 @@ def test_documents_strip_non_ascii_only_in_export(spark):
     assert doc["hashtag"] == "caf" and doc["cnt"] == 2 and isinstance(doc["timestamp"], int)
 
 
+# One made-up row of each result, and its document.
+MADE_UP_DOCUMENTS = {
+    "hashtags": ("'Früh' AS hashtag", {"hashtag": "Frh", "cnt": 3}),
+    "count": ("'Reply' AS post_type", {"tweetType": "Reply", "cnt": 3}),
+    "links": ("'https://a.example/é' AS link_url", {"linkUrl": "https://a.example/", "cnt": 3}),
+    "source": ("'Büro' AS app, 'https://b.example' AS app_url", {"source": "Büro", "sourceUrl": "https://b.example", "cnt": 3}),
+    "gender": ("'Female' AS gender", {"gender": "Female", "cnt": 3}),
+    "geo": ("'Vessa, Oria' AS location, 'Vessa' AS town, '' AS area, '' AS region, 'Oria' AS country, 10.5D AS lat, -3.25D AS lon, "
+            "4 AS accuracy, 'OR-VES' AS iso_code",
+            {"location": "Vessa, Oria", "town": "Vessa", "area": "", "region": "", "country": "Oria",
+             "locationGeo": "10.5000000,-3.2500000", "accuracy": 4, "iso31662": "OR-VES", "count": 3}),
+    "profile-topics": ("'#ñandu' AS word, true AS is_hashtag", {"word": "#andu", "isHashtag": True, "cnt": 3}),
+    "profile-bigrams": ("'tide tables' AS bigram", {"word": "tide tables", "cnt": 3}),
+    "influencers": ("1 AS rank, 9L AS followers, 'ann' AS screen_name, 'Änn' AS account_name, 'i' AS img_url",
+                    {"screenName": "ann", "accountName": "Änn", "imgUrl": "i", "numFollowers": 9}),
+    "retweets": ("1 AS rank, 9L AS retweet_count, 5L AS post_id, 'ann' AS screen_name, 'Ann' AS account_name, 'i' AS img_url, "
+                 "'é' AS text, 'p' AS permalink",
+                 {"tweetId": 5, "numRetweets": 9, "screenName": "ann", "accountName": "Ann", "imgUrl": "i", "tweetText": "é", "tweetLink": "p"}),
+}
+
+
+@pytest.mark.parametrize("result", MADE_UP_DOCUMENTS)
+def test_document_of_each_result(spark, result):
+    columns, fields = MADE_UP_DOCUMENTS[result]
+    table = spark.sql(f"SELECT timestamp_seconds(60) AS window_start, timestamp_seconds(120) AS window_end, 3L AS cnt, "
+                      f"timestamp_seconds(61) AS first_ts, {columns}")
+    first = 60_000 if result in ("influencers", "retweets") else 61_000
+    assert json.loads(documents.result_documents(table, result).first().doc) == fields | {"timestamp": first}
+
+
 def test_tracking_filters(spark):
     rules = spark.createDataFrame([(1, "term", " Harbor League "), (2, "term", "#QuayCup"), (3, "user", " 42"),
                                    (4, "lang", "EN")], "rule_id bigint, kind string, value string")
@@ -319,27 +341,15 @@ def test_tracking_filters(spark):
                                 tracked_languages(no_rules)).count() == len(rows)
 
 
-def test_large_follow_list_join_path(spark, monkeypatch):
+def test_many_terms_are_joined_with_the_same_result(spark):
     from tests.conftest import data_root
-    from postlens.operators import broadcast
     from postlens.plans import archive_jobs
+    from postlens.sources.lookups import tracked_terms
     data_dir = str(data_root() / "sf0.01")
-    by_set = archive_jobs.follow_users(spark, data_dir)
-    tracked_by_set = archive_jobs.tracked_posts(spark, data_dir)
-    real = select.lookup_values
-
-    def too_large(df, col, *args, **kwargs):
-        if col == "user_id":
-            raise broadcast.LookupTooLarge("forced for the test")
-        return real(df, col, *args, **kwargs)
-
-    monkeypatch.setattr(select, "lookup_values", too_large)
-    by_join = archive_jobs.follow_users(spark, data_dir)
-    assert by_join.columns == by_set.columns
-    assert by_set.count() == by_join.count() > 0 and by_set.exceptAll(by_join).count() == 0
-    tracked_by_join = archive_jobs.tracked_posts(spark, data_dir)
-    assert tracked_by_set.count() == tracked_by_join.count() > 0
-    assert tracked_by_set.exceptAll(tracked_by_join).count() == 0
+    posts, terms = archive_jobs.posts(spark, data_dir), tracked_terms(spark.read.parquet(f"{data_dir}/track_rules.parquet"))
+    in_row, joined = select.track_terms(posts, terms), select.track_terms(posts, terms, max_terms=1)
+    assert in_row.columns == joined.columns
+    assert in_row.count() == joined.count() > 0 and in_row.exceptAll(joined).isEmpty()
 
 
 def test_feed_messages_are_read_strictly(spark):

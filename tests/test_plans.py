@@ -34,13 +34,18 @@ def test_lookups_are_broadcast_and_stay_on_the_jvm(spark):
 
 
 def test_text_jobs_do_not_shuffle(spark):
-    for job in (archive_jobs.content_words, archive_jobs.text_bigrams, archive_jobs.profile_bigrams,
-                archive_jobs.tracked_posts):
+    for job in (archive_jobs.content_words, archive_jobs.text_bigrams, archive_jobs.profile_bigrams):
         text = plan(job(spark, str(data_root() / SCALE)))
         assert "hashpartitioning" not in text and "SortMergeJoin" not in text
         assert "EvalPython" not in text
 
 
+def test_posts_meet_tracking_lists_without_a_shuffle(spark):
+    text = plan(archive_jobs.tracked_posts(spark, str(data_root() / SCALE)))
+    assert "BroadcastHashJoin LeftOuter BuildRight" in text and "SortMergeJoin" not in text
+    assert "EvalPython" not in text
+
+
 def test_top_n_limits_each_window_before_the_shuffle(spark):
     text = plan(archive_jobs.top_influencers(spark, str(data_root() / SCALE)))
     assert text.count("WindowGroupLimit") >= 2

@@ -7,9 +7,8 @@ from collections import Counter
 import numpy as np
 
 from postlens.operators.influence import retweet_influence
-from postlens.operators.rules import matching_terms
-from postlens.plans import archive_jobs
 from postlens.operators import select
+from postlens.plans import archive_jobs
 from postlens.sources import lookups
 from tests.conftest import data_root
 from tests.helpers import posts_df
@@ -66,5 +65,5 @@ def test_a_rule_loses_only_its_own_posts(spark):
 def test_terms_match_by_their_words(spark):
     texts = spark.createDataFrame([(1, "Goal! late goal"), (2, "#Goal for the city"), (3, "city goals"), (4, ""), (5, "goal_city")], "id long, text string")
     terms = spark.createDataFrame([("goal",), ("#goal",), ("city goal",), ("goal  goal",)], "term string")
-    found = {(r.id, r.term) for r in matching_terms(texts, terms, "id").collect()}
+    found = {(r.id, r.term) for r in select.matching_terms(texts, terms, "id").collect()}
     assert found == {(1, "goal"), (1, "goal  goal"), (2, "goal"), (2, "#goal"), (2, "city goal"), (2, "goal  goal")}
