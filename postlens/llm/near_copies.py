@@ -34,6 +34,8 @@ LEVEL_SHIFT = 57
 # Documents under one key are dealt to tiles of about this many.
 TILE = 2000
 SIGNATURE_BITS = 4096
+# Length of the shorter signatures that pairs outside tiles are tested with, in 64-bit words.
+SKETCH_WORDS = 16
 # Shingles are counted by hash in so many buckets to tell common from rare ones.
 COUNT_BITS = 18
 
@@ -89,14 +91,14 @@ def _commonness(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id``, number of shingles, digest of the set and keys of each document, rarest first."""
+    """``doc_id``, number of shingles, digest of the set, keys (rarest first) and a sketch of each document."""
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(_commonness(docs, size))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, levels = WordHashes(), common.value
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, keys, sketches = [], [], [], []
             for text in batch["text"]:
                 found = shingles(text.as_py(), hashes, size)
                 ordered = (levels[(found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] << np.uint64(LEVEL_SHIFT)) | (found >> np.uint64(64 - LEVEL_SHIFT))
@@ -106,12 +108,16 @@ def _shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 # A set links to a different one only if one shingle more or less leaves them similar.
                 alone = 100 * len(found) < percent * (len(found) + 1)
                 keys.append(np.empty(0, np.int64) if alone else np.sort(ordered)[:begin].astype(np.int64))
+                bits = np.zeros(64 * SKETCH_WORDS, np.uint8)
+                bits[(found % np.uint64(len(bits))).astype(np.int64)] = 1
+                sketches.append(np.packbits(bits).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "keys"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "keys", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, digest binary, keys array<long>")
+        describe, "doc_id long, n_shingles long, digest binary, keys array<long>, sketch array<long>")
 
 
 def linked_pairs(doc_ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -159,21 +165,34 @@ def _links_in_tiles(texts: DataFrame, homes: DataFrame, size: int, percent: int)
             .groupBy("at").applyInArrow(compare, "a long, b long"))
 
 
-def _links_elsewhere(texts: DataFrame, keyed: DataFrame, homes: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between documents that share keys but no home, and aren't connected yet."""
+def _links_elsewhere(texts: DataFrame, keyed: DataFrame, homes: DataFrame, groups: DataFrame, sketches: DataFrame,
+                     size: int, percent: int) -> DataFrame:
+    """Links between documents that share keys but no home, and aren't connected yet.
+
+    The sketches are compared as pairs meet, so only pairs that may be similar come out.
+    """
     known = (keyed.join(homes, "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .select("key", "doc_id", "n_shingles", "homes", F.coalesce("component", "doc_id").alias("component")))
-    # Under most keys all documents are connected by now.
-    open_keys = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    known = known.join(open_keys.select("key"), "key", "left_semi")
+             .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")).checkpoint())
+    # Under most keys all documents are connected by now.  Keys with the same documents, such as those of one
+    # passage, count as one.
+    open_keys = (known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("documents"))
+                 .where("low < high").groupBy("documents", "n", "low", "high").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("weight")))
+    meeting = known.join(open_keys.select("key", "weight"), "key")
+    enough = meeting.groupBy("doc_id").agg(F.sum("weight").alias("shared")).where(F.col("shared") >= SHARED)
+    about = (sketches.join(enough.select("doc_id"), "doc_id").join(homes, "doc_id")
+             .select("doc_id", "n_shingles", "homes", *[F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_WORDS)]))
+    known = meeting.join(about, "doc_id")
     other = known.select("key", *[F.col(c).alias(f"other_{c}") for c in known.columns if c != "key"])
     low, high = F.col("n_shingles"), F.col("other_n_shingles")
-    pairs = (known.join(other, "key")
-             .where((F.col("component") != F.col("other_component"))
-                    & ((low < high) | ((low == high) & (F.col("doc_id") < F.col("other_doc_id"))))
-                    & (100 * low >= percent * high) & ~F.arrays_overlap("homes", "other_homes"))
-             .groupBy(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).count()
-             .where(F.col("count") >= SHARED).select("a", "b").checkpoint())
+    # Each bit that only the smaller set has stands for a shingle that the other one lacks.
+    lacking = sum((F.bit_count(F.col(f"s{k}").bitwiseAND(F.bitwise_not(f"other_s{k}"))) for k in range(SKETCH_WORDS)), F.lit(0))
+    may_link = (((low < high) | ((low == high) & (F.col("doc_id") < F.col("other_doc_id"))))
+                & (100 * low >= percent * high) & (F.col("component") != F.col("other_component"))
+                & ((100 + percent) * (low - lacking) >= percent * (low + high)) & ~F.arrays_overlap("homes", "other_homes"))
+    pairs = (known.join(other, (known["key"] == other["key"]) & may_link)
+             .groupBy(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).agg(F.sum(known["weight"]).alias("shared"))
+             .where(F.col("shared") >= SHARED).select("a", "b").checkpoint())
 
     @F.pandas_udf("boolean")
     def similar(one: pd.Series, other: pd.Series) -> pd.Series:
@@ -201,9 +220,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    keyed = (filled.where("size(keys) > 0").groupBy("digest")
-             .agg(F.min(F.struct("doc_id", "n_shingles", "keys")).alias("first"))
-             .select("first.doc_id", "first.n_shingles", F.explode("first.keys").alias("key")))
+    firsts = (filled.where("size(keys) > 0").groupBy("digest")
+              .agg(F.min(F.struct("doc_id", "n_shingles", "keys", "sketch")).alias("first")).select("first.*").checkpoint())
+    keyed = firsts.select("doc_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     keyed = keyed.join(shared.select("key"), "key", "left_semi").checkpoint()
     level = F.shiftright("key", LEVEL_SHIFT)
@@ -213,7 +232,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
              .where(F.col("n") >= SHARED).select("doc_id", "homes").checkpoint())
     candidates = texts.where(may_contain(key_bits(homes, "doc_id"), F.col("doc_id")))
     links = _links_in_tiles(candidates, homes, size, percent).checkpoint()
-    more = _links_elsewhere(candidates, keyed, homes, connected_components(links), size, percent)
+    more = _links_elsewhere(candidates, keyed, homes, connected_components(links), firsts, size, percent)
     # A document that repeats an id ties its classes together.
     same_id = filled.join(classes, "digest").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
     groups = connected_components(links.union(more).union(same_id))
