@@ -88,7 +88,8 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
 
     With N different texts, of which n(e) have the entity, n(t) the term, and n(t,e) the
     term beside the entity, a term discloses log(n(t,e) N / (n(t) n(e))) of the
-    log(N / n(e)) that the entity is worth.  Copies of a text count once.
+    log(N / n(e)) that the entity is worth.  Copies of a text count once.  A term beside an
+    entity in a single text is no sign of it in others, so it takes two.
     """
     text = whole_text()
     digest = F.xxhash64(ascii_lower(text))
@@ -102,7 +103,7 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
         F.substring(F.col("text"), end + 1, F.lit(CONTEXT_CHARS)), r"\p{L}+$", ""))
     beside = (found.select("digest", F.col("entity.value").alias("entity"), ascii_lower(around).alias("around"))
               .select("digest", "entity", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(TERM), F.lit(0)))).alias("term")))
-    together = beside.groupBy("entity", "term").agg(F.countDistinct("digest").alias("n_both"))
+    together = beside.groupBy("entity", "term").agg(F.countDistinct("digest").alias("n_both")).where("n_both > 1")
     with_entity = (found.select("digest", F.col("entity.value").alias("entity"))
                    .groupBy("entity").agg(F.countDistinct("digest").alias("n_entity")))
     # Only texts that may have copies are told apart while terms are counted.
@@ -134,11 +135,12 @@ def personal_data(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """
     terms = disclosing_terms(docs) if terms is None else terms
     text = whole_text()
-    # Few documents have such a term; only those look for its places, and none ships its text.
+    # Few documents have such a term; only those look for its places.  The join is on what they find, so that
+    # Spark can't move it ahead of the search, where it would ship whole texts.
     as_word = F.concat(F.lit(r"(?<!\p{L})"), F.col("term"), F.lit(r"(?!\p{L})"))
     places = (_terms_among(docs.select("doc_id", "text"), terms)
-              .select("doc_id", "term", F.explode(F.transform(find_spans(F.col("text"), as_word), _as_span("term"))).alias("span"))
-              .join(terms, "term", "left_semi")
+              .select("doc_id", F.explode(F.transform(find_spans(F.col("text"), as_word), _as_span("term"))).alias("span"))
+              .join(terms.select(F.col("term").alias("known")), F.col("span.value") == F.col("known"), "left_semi")
               .groupBy("doc_id").agg(F.sort_array(F.collect_set("span")).alias("terms")))
     return docs.select("doc_id", entity_spans(text).alias("entities")).join(places, "doc_id", "left")
 
