@@ -6,10 +6,13 @@ import numpy as np
 import pyarrow as pa
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Numbers as compressed bytes: all lowest bytes first, then all second ones, and so on."""
+def packed(numbers: np.ndarray, level: int = 1) -> bytes:
+    """Numbers as compressed bytes: all lowest bytes first, then all second ones, and so on.
+
+    A higher ``level`` takes longer and gives less to ship.
+    """
     planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    return len(planes).to_bytes(8, "little") + pa.Codec("zstd", compression_level=level).compress(planes, asbytes=True)
 
 
 def unpacked(data: bytes, kind: type = np.uint32) -> np.ndarray:

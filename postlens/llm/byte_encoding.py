@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.arrays import packed, ragged, unpacked
-from postlens.llm.text import read_documents
+from postlens.llm.text import REMEMBERED_WORDS, read_documents
 from postlens.llm.tokens import SPLIT_PATTERN, load_ranks, split_encoding
 from postlens.llm.word_blocks import word_blocks
 
@@ -30,6 +30,8 @@ WORD = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"
 # A block's words go out in so many shares by hash; one task encodes one share of so many blocks.
 SHARES = 64
 BLOCKS_TOGETHER = 1024
+# Compression of what is shipped.
+LEVEL = 6
 
 ROW = "block long, share int, words binary, texts binary, sizes binary, doc_ids binary"
 # A byte that no UTF-8 text has.
@@ -45,11 +47,11 @@ def _send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             raw = word.encode()
             share_of[k] = share = xxhash.xxh32_intdigest(raw) % SHARES
             shares[share].append(raw)
-        sent = [(block, k, packed(np.frombuffer(BETWEEN.join(own), np.uint8)), None, None, None) for k, own in enumerate(shares) if own]
+        sent = [(block, k, packed(np.frombuffer(BETWEEN.join(own), np.uint8), LEVEL), None, None, None) for k, own in enumerate(shares) if own]
         ids = pd.array(rows["doc_id"], "Int64")
         known = np.array([ids.isna(), ids.fillna(0)], np.int64).ravel()
         sizes = np.array([len(text) for text in texts], np.uint32)
-        stays = (block, -1, packed(share_of), packed(np.concatenate(texts)), packed(sizes), packed(known))
+        stays = (block, -1, packed(share_of), packed(np.concatenate(texts), LEVEL), packed(sizes), packed(known))
         yield _rows([*sent, stays])
 
 
@@ -92,13 +94,15 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
             rows = []
             for row in batch.to_pylist():
                 if row["share"] >= 0:
+                    if len(known) > REMEMBERED_WORDS:
+                        known.clear()
                     found = []
                     for word in unpacked(row["words"], np.uint8).tobytes().split(BETWEEN):
                         if word not in known:
                             known[word] = encoding.encode_ordinary(word.decode())
                         found.append(known[word])
                     flat = np.fromiter((i for ids in found for i in ids), np.uint32)
-                    row |= {"words": None, "texts": packed(flat), "sizes": packed(np.array([*map(len, found)], np.uint32))}
+                    row |= {"words": None, "texts": packed(flat, LEVEL), "sizes": packed(np.array([*map(len, found)], np.uint32))}
                 rows.append(tuple(row.values()))
             if rows:
                 yield _rows(rows)
