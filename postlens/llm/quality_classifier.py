@@ -111,6 +111,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_documents: int = TRAI
         yield pd.DataFrame({"vectors": [vectors.tobytes()], "weights": [weights.tobytes()]})
 
     model = samples.repartition(1).mapInPandas(fit, MODEL).first()
+    if model is None:  # Spark starts no task for a table that it knows to be empty.
+        return train([], [])
     return (np.frombuffer(model["vectors"], np.float32).reshape(-1, DIMENSIONS),
             np.frombuffer(model["weights"], np.float32).reshape(-1, 2))
 

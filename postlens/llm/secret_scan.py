@@ -92,10 +92,13 @@ def secret_spans(text: str, ratios: np.ndarray) -> list[tuple[int, int, str, int
     found = [(m.start(), 0, "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, "hex", m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    known, next_known, covered = sorted(found), 0, 0
     for m in KEY_LIKE.finditer(text):
-        inside = any(start <= m.start() and m.end() <= end for start, _, _, end in known)
-        if not inside and looks_random(m[0], ratios):
+        # How far the secrets reach that begin no later than this string.
+        while next_known < len(known) and known[next_known][0] <= m.start():
+            covered = max(covered, known[next_known][3])
+            next_known += 1
+        if m.end() > covered and looks_random(m[0], ratios):
             found.append((m.start(), 3, "random", m.end()))
     return sorted(found)
 

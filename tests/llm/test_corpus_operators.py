@@ -159,6 +159,21 @@ def test_secrets(spark, docs, empty):
     assert secret_scan.mask_secrets(empty).count() == 0
 
 
+def test_a_long_text_with_many_secrets_takes_linear_time():
+    # Made-up keys, 5 MB of them.
+    text = "token=q7Zp2LxV9sKd4RtB8mWc1NfH and more of it\n" * 110_000
+    spans = secret_scan.secret_spans(text, np.zeros((128, 128)))
+    assert len(spans) == 110_000 and {kind for _, _, kind, _ in spans} == {"assign"}
+
+
+def test_classifier_without_documents_or_labels(spark, docs, empty):
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    for texts in (docs, empty):
+        model = quality_classifier.fit_classifier(texts, labels)
+        scores = texts.select(quality_classifier.quality_scores(spark, model).alias("score")).collect()
+        assert len(scores) == texts.count() and all(row.score == 0.5 for row in scores)
+
+
 def test_personal_data(spark, docs, empty):
     rows = [(i, f"{prose(200 + i, 9)} Zorblax {prose(300 + i, 9)} zed@mail.example.com {prose(400 + i, 9)}") for i in range(8)]
     rows = [(i, t.replace("zed@", "Zorblax zed@")) for i, t in rows]
@@ -257,7 +272,7 @@ def test_language_model_learns_from_every_training_text(spark):
     # Each text repeats a word of its own, over more windows than one step takes.
     texts = [(i, " ".join([word] * 2_000), i != 4) for i, word in enumerate(WORDS)]
     blocks = (spark.createDataFrame(texts, "doc_id long, text string, train boolean").coalesce(1)
-              .mapInArrow(language_model._describe(RANKS), language_model.BLOCK).localCheckpoint())
+              .mapInArrow(language_model._describe(RANKS), language_model.BLOCK).checkpoint())
     encoding, size = split_encoding(load_ranks(RANKS)), len(load_ranks(RANKS)) + 1
     tree = attention_model.Tree(language_model.subword_counts(blocks, size))
     moved = (language_model.train_model(blocks, tree)["embedding"] != attention_model.first_parameters(tree)["embedding"]).any(axis=1)
