@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from postlens.functions import in_utc_days
 from postlens.operators import analytics, coverage, influence, lookups, select, text, windows
 from postlens.operators import rules as rule_ops
+from postlens.operators import spread as spread_ops
 from postlens.plans import results, rollups
 from postlens.plans.results import ResultSettings
 from postlens.session import shared_path
@@ -220,6 +221,14 @@ def retweet_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence.retweet_influence(posts(spark, data_dir))
 
 
+def retweet_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_ops.retweet_spread(posts(spark, data_dir))
+
+
+def related_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_ops.related_hashtags(posts(spark, data_dir))
+
+
 # --- dashboard rollups ---------------------------------------------------------
 
 def _stored(spark: SparkSession, result: DataFrame) -> DataFrame:
