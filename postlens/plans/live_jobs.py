@@ -49,7 +49,7 @@ from postlens.session import shared_path
 from postlens.sinks import store
 from postlens.sources import avro, feed
 from postlens.sources import lookups as lookup_sources
-from postlens.sources.archive import normalize_posts, table_path
+from postlens.sources.archive import normalize_posts, stream_path, table_path
 from postlens.streaming import live
 
 
@@ -203,7 +203,7 @@ def _live_over_tables(spark: SparkSession, data_dir: str, kind: str, table: str,
     """Run a live job over a stored table of messages; returns the folder of its results."""
     run = _run_folder(spark, f"{kind}-live")
     conf = {
-        "source.kind": kind, "source.path": data_dir, "source.glob": f"{table}.parquet",
+        "source.kind": kind, "source.path": stream_path(data_dir, table),
         "gazetteer": table_path(data_dir, "gazetteer_lines"), "lexicons": table_path(data_dir, "lexicon_lines"),
         "window": "60 seconds", "lateness": "2 hours", "link_exclude": archive_jobs.FEED_OWN_HOST,
         "targets": f"{run}/results", "checkpoints": f"{run}/checkpoints", "enriched": f"{run}/enriched",
@@ -251,7 +251,7 @@ def stream_state_expiry(spark: SparkSession, data_dir: str, time_to_live: str =
     """Live top tens of the landed feed whose first-seen values are forgotten after ``time_to_live``."""
     run = _run_folder(spark, "expiring-top-tens")
     posts = feed.ingest_json_posts(live.read_stream(
-        spark, data_dir, "seq bigint, received_at timestamp, value string", "landed_feed.parquet"))
+        spark, stream_path(data_dir, "landed_feed"), "seq bigint, received_at timestamp, value string"))
     settings = live.StreamSettings(results=("influencers", "retweets"), max_age=None, time_to_live=time_to_live)
     live.ensure_result_tables(spark, f"{run}/results", settings.results)
     live.run_results(posts, None, settings, f"{run}/results", f"{run}/checkpoints")
@@ -264,7 +264,7 @@ def stream_state_expiry(spark: SparkSession, data_dir: str, time_to_live: str =
 
 def _archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = spark.read.parquet(table_path(data_dir, "post_archive")).schema
-    return normalize_posts(live.read_stream(spark, data_dir, schema, "post_archive.parquet"))
+    return normalize_posts(live.read_stream(spark, stream_path(data_dir, "post_archive"), schema))
 
 
 def _stream_one(spark: SparkSession, data_dir: str, result: str, prepare=None) -> DataFrame:
@@ -319,6 +319,7 @@ def stream_limit_notices(spark: SparkSession, source_path: str, source_glob: str
 
 def streaming_limit_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_folder(spark, "limit-notices")
-    q = stream_limit_notices(spark, data_dir, "feed_messages.parquet", f"{run}/notices", f"{run}/checkpoint")
+    q = stream_limit_notices(spark, stream_path(data_dir, "feed_messages"), None, f"{run}/notices", f"{run}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/notices").select("seq", "limited", "ts")
+    # Without a notice there is no file that names the columns.
+    return spark.read.schema("seq bigint, limited bigint, ts timestamp, date date").parquet(f"{run}/notices").select("seq", "limited", "ts")

@@ -13,6 +13,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path by which a stream reads table ``name``: a pattern, as it must match one file as well as a folder of files."""
+    return table_path(data_dir, f"{{{name}}}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

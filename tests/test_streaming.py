@@ -14,6 +14,7 @@ from postlens.sinks import store
 from postlens.sources.archive import normalize_posts, table_path
 from postlens.streaming import live
 from tests.conftest import data_root
+from tests.helpers import at, collect, posts_df
 
 SCALE = "sf0.01"
 
@@ -84,6 +85,26 @@ def test_streaming_limit_notices_equal_batch(spark):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_streams_read_tables_stored_as_folders(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made up for the test: two notices, each in a file of its own, and one post long before another.
+    notices = [(k, at(k), '{"limit": {"track": %d, "timestamp_ms": "%d"}}' % (10 * k, 1000 * k)) for k in (1, 2)]
+    messages = spark.createDataFrame(notices, "seq bigint, received_at timestamp, value string")
+    messages.repartition(2, "seq").write.parquet(table_path(folder, "feed_messages"))
+    posts = posts_df(spark, [{"hashtags": ["fen", "fen"], "has_hashtags": True}, {"ts": at(90_000)}])
+    posts.repartition(2, "id").write.parquet(table_path(folder, "post_archive"))
+    spark.createDataFrame([], "line_id bigint, list_name string, list_order int, line_no int, entry string").write.parquet(
+        table_path(folder, "lexicon_lines"))
+    assert collect(live_jobs.streaming_limit_notices(spark, folder), "seq", "limited") == [(1, 10), (2, 20)]
+    assert collect(live_jobs.streaming_hashtag_counts(spark, folder), "hashtag", "cnt") == [("fen", 2)]
+
+
+def test_feed_without_notices_gives_an_empty_table(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([], "seq bigint, received_at timestamp, value string").write.parquet(table_path(folder, "feed_messages"))
+    assert live_jobs.streaming_limit_notices(spark, folder).count() == 0
+
+
 def _batch_live_equivalent(spark, data_dir, posts):
     gaz, lex = archive_jobs.gazetteer(spark, data_dir), archive_jobs.lexicons(spark, data_dir)
     tables = results.result_tables(results.enrich_posts(posts, gaz, lex), lex, archive_jobs.ARCHIVE_SETTINGS)
