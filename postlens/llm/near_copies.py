@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.arrays import packed, unpacked
 from postlens.llm.components import connected_components
 from postlens.llm.key_filter import key_bits, may_contain
-from postlens.llm.text import WordHashes, read_documents
+from postlens.llm.text import hash_words, read_documents
 from postlens.session import checkpoint_dir
 
 SHARED = 3
@@ -40,24 +41,24 @@ SKETCH_WORDS = 16
 COUNT_BITS = 18
 
 
-def shingles(text: str | None, hashes: WordHashes, size: int) -> np.ndarray:
+def shingles(text: bytes | None, size: int) -> np.ndarray:
     """Sorted hashes of the distinct word runs of a text."""
-    return np.unique(word_runs(text, hashes, size))
+    runs = np.sort(word_runs(text, size))
+    return runs[np.concatenate([runs[:1] == runs[:1], runs[1:] != runs[:-1]])]
 
 
-def word_runs(text: str | None, hashes: WordHashes, size: int) -> np.ndarray:
-    """Hashes of all runs of ``size`` words of a text, with A-Z in lower case.
+def word_runs(text: bytes | None, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words of a text in UTF-8, with A-Z in lower case.
 
     A shorter text is one run as a whole, and one without words has none.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    single = hashes.of(words)
+    words = hash_words((text or b"").lower())
+    if not len(words):
+        return words
     size = min(size, len(words))
     mixed = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
-        mixed = (mixed ^ single[k:k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ words[k:k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
     return mixed
 
@@ -71,10 +72,10 @@ def _commonness(docs: DataFrame, size: int) -> np.ndarray:
     """How many times more often than the mean each bucket of shingles occurs, as a power of two from 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), np.zeros(1 << COUNT_BITS, np.int64)
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(counts, (word_runs(text.as_py(), hashes, size) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
+            for text in batch["text"].cast(pa.binary()):
+                np.add.at(counts, (word_runs(text.as_py(), size) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
         parts = counts.reshape(-1, 1 << 12)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array([p.tobytes() for p in parts])], ["part", "n"])
 
@@ -96,11 +97,11 @@ def _shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     common = spark.sparkContext.broadcast(_commonness(docs, size))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, levels = WordHashes(), common.value
+        levels = common.value
         for batch in batches:
             sizes, digests, keys, sketches = [], [], [], []
-            for text in batch["text"]:
-                found = shingles(text.as_py(), hashes, size)
+            for text in batch["text"].cast(pa.binary()):
+                found = shingles(text.as_py(), size)
                 ordered = (levels[(found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] << np.uint64(LEVEL_SHIFT)) | (found >> np.uint64(64 - LEVEL_SHIFT))
                 begin = len(found) - -(-percent * len(found) // 100) + SHARED
                 sizes.append(len(found))
@@ -143,6 +144,21 @@ def linked_pairs(doc_ids: list[int], sets: list[np.ndarray], percent: int) -> li
     return links
 
 
+def _compressed(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` as compressed bytes, which is less to shuffle; a null text is an empty one."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            small = [packed(np.frombuffer(text.as_py() or b"", np.uint8)) for text in batch["text"].cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(small, pa.binary())], ["doc_id", "text"])
+
+    return texts.select("doc_id", "text").mapInArrow(compress, "doc_id long, text binary")
+
+
+def _unpacked_shingles(text: bytes, size: int) -> np.ndarray:
+    return shingles(unpacked(text, np.uint8).tobytes(), size)
+
+
 def _links_in_tiles(texts: DataFrame, homes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between documents with a common home."""
     by_key = homes.select("doc_id", F.explode("homes").alias("key"))
@@ -156,12 +172,11 @@ def _links_in_tiles(texts: DataFrame, homes: DataFrame, size: int, percent: int)
              .groupBy("doc_id").agg(F.collect_list(F.struct("key", "tile")).alias("tiles")))
 
     def compare(tile: pa.Table) -> pa.Table:
-        hashes = WordHashes()
-        sets = [shingles(text.as_py(), hashes, size) for text in tile["text"]]
+        sets = [_unpacked_shingles(text.as_py(), size) for text in tile["text"]]
         links = linked_pairs(tile["doc_id"].to_pylist(), sets, percent)
         return pa.table({name: pa.array([link[k] for link in links], pa.int64()) for k, name in enumerate("ab")})
 
-    return (texts.join(tiles, "doc_id").select("doc_id", "text", F.explode("tiles").alias("at"))
+    return (_compressed(texts).join(tiles, "doc_id").select("doc_id", "text", F.explode("tiles").alias("at"))
             .groupBy("at").applyInArrow(compare, "a long, b long"))
 
 
@@ -196,11 +211,10 @@ def _links_elsewhere(texts: DataFrame, keyed: DataFrame, homes: DataFrame, group
 
     @F.pandas_udf("boolean")
     def similar(one: pd.Series, other: pd.Series) -> pd.Series:
-        hashes = WordHashes()
-        sets = ((shingles(a, hashes, size), shingles(b, hashes, size)) for a, b in zip(one, other))
+        sets = ((_unpacked_shingles(a, size), _unpacked_shingles(b, size)) for a, b in zip(one, other))
         return pd.Series([len(np.intersect1d(a, b, True)) >= overlap_needed(len(a), len(b), percent) for a, b in sets])
 
-    involved = texts.where(may_contain(key_bits(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id"), F.col("doc_id")))
+    involved = _compressed(texts.where(may_contain(key_bits(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id"), F.col("doc_id"))))
     one, other = involved.toDF("a", "text_a"), involved.toDF("b", "text_b")
     return pairs.join(one, "a").join(other, "b").where(similar("text_a", "text_b")).select("a", "b")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 import xxhash
@@ -46,6 +48,44 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
+# Texts are hashed in pieces of about so many bytes, which end between words.
+PIECE = 1 << 16
+SPACE = re.compile(rb"[ \t-\r]")
+IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+BASE = 0x9E3779B97F4A7C15
+BYTE_HASHES = np.random.default_rng(1).integers(0, (1 << 64) - 1, 256, dtype=np.uint64, endpoint=True)
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, modulo 2^64."""
+    ups, downs = (np.full(size, base, np.uint64) for base in (BASE, pow(BASE, -1, 1 << 64)))
+    ups[0] = downs[0] = 1
+    return np.multiply.accumulate(ups), np.multiply.accumulate(downs)
+
+
+def hash_words(text: bytes) -> np.ndarray:
+    """64-bit hash of each word of a text in UTF-8, in order.
+
+    A word's hash is the sum of its bytes' hashes, each times a power of the base, so running
+    sums give those of all words at once.  Mix it further before using only some of its bits.
+    """
+    found, at = [np.empty(0, np.uint64)], 0
+    while at < len(text):
+        cut = SPACE.search(text, at + PIECE)
+        end = cut.start() if cut else len(text)
+        piece = np.frombuffer(text, np.uint8, end - at, at)
+        ups, downs = _powers(max(2 * PIECE, 1 << len(piece).bit_length()))
+        gaps = np.ones(len(piece) + 2, bool)
+        gaps[1:-1] = IS_SPACE[piece]
+        edges = np.flatnonzero(gaps[1:] != gaps[:-1])
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(BYTE_HASHES[piece] * ups[:len(piece)], out=sums[1:])
+        found.append((sums[edges[1::2]] - sums[edges[::2]]) * downs[edges[::2]])
+        at = end
+    return np.concatenate(found)
+
+
 class WordHashes(dict):
     """64-bit hash of each word, computed once while the word is remembered."""
 

@@ -27,6 +27,7 @@ from postlens.llm import (
     secret_scan,
     sequence_packing,
 )
+from postlens.llm.text import PIECE, hash_words
 from postlens.llm.tokens import load_ranks, split_encoding
 from tests.conftest import data_root, duckdb_rows, spark_rows
 
@@ -69,6 +70,23 @@ def test_exact_copies_of_odd_rows(docs, empty):
     assert exact_copies.exact_copies(empty).count() == 0
 
 
+def test_word_hashes_tell_words_apart():
+    draw = random.Random(4)
+    # Made up for the test: every kind of gap, words longer than a piece, and a text of several pieces.
+    words = ["".join(draw.choices("ab\xa0é中", k=draw.randint(1, 6))) for _ in range(60_000)] + ["ab" * PIECE, "ba" * PIECE, "b"]
+    joined = "".join(word + draw.choice([" ", "  ", "\t", "\r\n", "\x0b", "\x0c"]) for word in words)
+    hashes = hash_words(f" {joined}".encode()).tolist()
+    assert len(hashes) == len(words) and len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+    assert len(hash_words(b"")) == len(hash_words(b" \n")) == 0
+
+
+def test_near_copies_shuffle_compressed_texts(spark):
+    df = spark.createDataFrame([(1, "one fen and one moor " * 200), (2, None)], "doc_id long, text string")
+    small = {r.doc_id: bytes(r.text) for r in near_copies._compressed(df).collect()}
+    assert len(small[1]) < 200 and near_copies._unpacked_shingles(small[2], 4).size == 0
+    assert (near_copies._unpacked_shingles(small[1], 4) == near_copies.shingles(df.first().text.encode(), 4)).all()
+
+
 def plain_groups(texts: dict[int, str | None], size: int, percent: int) -> dict[int, int]:
     sets = {i: (t or "").encode().lower().split() for i, t in texts.items()}
     sets = {i: {tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set() for i, w in sets.items()}
