@@ -9,6 +9,7 @@ predicts by frequency alone.
 from __future__ import annotations
 
 import heapq
+from functools import cached_property
 
 import numpy as np
 
@@ -18,6 +19,8 @@ WINDOW = 32
 STRIDE = 24
 DIMENSIONS = 16
 RATE = 0.1
+# So many branchings, those that most ids pass, are worked out for every place at once.
+COMMON = 64
 
 
 class Tree:
@@ -45,12 +48,22 @@ class Tree:
         self.lengths = (steps >= 0).sum(axis=1)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.nodes, self.sides = steps[steps >= 0], sides[steps >= 0]
+        # Branchings are numbered by rising weight, and each id's decisions begin with the rarest.
+        self.first_common = max(0, size - 1 - COMMON)
+        self.rare = (steps >= 0).sum(axis=1) - (steps >= self.first_common).sum(axis=1)
 
-    def decisions(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Branchings and sides for all ids in one row, and where each id's begin."""
-        lengths = self.lengths[ids]
-        at = ragged(self.starts[ids], lengths)
-        return self.nodes[at], self.sides[at], np.cumsum(lengths) - lengths
+    @cached_property
+    def common_sides(self) -> np.ndarray:
+        """For each id, its side at every common branching, or 0; made where it is used, since it is large to ship."""
+        common, owner = self.nodes >= self.first_common, np.repeat(np.arange(len(self.lengths)), self.lengths)
+        sides = np.zeros((len(self.lengths), len(self.first_guess) - self.first_common), np.int8)
+        sides[owner[common], self.nodes[common] - self.first_common] = self.sides[common]
+        return sides
+
+    def decisions(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first ``lengths`` branchings and sides of all ids in one row, and where each id's begin."""
+        at = ragged(self.starts.take(ids), lengths)
+        return self.nodes.take(at), self.sides.take(at), np.cumsum(lengths) - lengths
 
 
 def first_parameters(tree: Tree, seed: int = 1) -> dict[str, np.ndarray]:
@@ -67,6 +80,12 @@ def first_parameters(tree: Tree, seed: int = 1) -> dict[str, np.ndarray]:
 
 DISTANCES = np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW))
 MASK = np.where(DISTANCES < 0, -np.inf, 0).astype(np.float32)
+ROOT = np.float32(np.sqrt(DIMENSIONS))
+
+
+def row_sums(rows: np.ndarray) -> np.ndarray:
+    """Sums over the last axis; for short rows a product is faster than ``sum``."""
+    return rows @ np.ones(rows.shape[-1], rows.dtype)
 
 
 def blend(own: np.ndarray, query: np.ndarray, key: np.ndarray, value: np.ndarray, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,44 +101,72 @@ def blend(own: np.ndarray, query: np.ndarray, key: np.ndarray, value: np.ndarray
 
 def projected(p: dict[str, np.ndarray]) -> np.ndarray:
     """What each id brings to :func:`blend`, side by side, so that scoring only looks it up."""
-    scaled = p["query"] / np.float32(np.sqrt(DIMENSIONS))
+    scaled = p["query"] / ROOT
     return p["embedding"] @ np.concatenate([p["own"], scaled, p["key"], p["value"]], axis=1)
 
 
 def log_probabilities(p: dict[str, np.ndarray], tree: Tree, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log P(target) after each hidden state."""
-    nodes, sides, starts = tree.decisions(targets)
-    margins = np.einsum("ij,ij->i", np.repeat(hidden, tree.lengths[targets], axis=0), p["branch"][nodes]) + p["guess"][nodes]
+    lengths = tree.lengths.take(targets)
+    nodes, sides, starts = tree.decisions(targets, lengths)
+    margins = np.einsum("ij,ij->i", np.repeat(hidden, lengths, axis=0), p["branch"].take(nodes, axis=0)) + p["guess"].take(nodes)
     return -np.add.reduceat(np.log1p(np.exp(np.minimum(-sides * margins, 80))), starts, dtype=np.float64)
 
 
+def totals(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each number in ``at`` once, and the sum of its rows."""
+    # Numbers of 16 bits sort in linear time.
+    order = np.argsort(at.astype(np.min_scalar_type(at.max(initial=0))), kind="stable")
+    at = at.take(order)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    return at.take(first), np.add.reduceat(rows.take(order, axis=0), first)
+
+
 def train_step(p: dict[str, np.ndarray], squares: dict[str, np.ndarray], tree: Tree, ids: np.ndarray, targets: np.ndarray) -> None:
     """One step up the gradient of the mean log probability, with a rate per parameter (Adagrad)."""
-    x = p["embedding"][ids]
-    query, key, value = x @ p["query"], x @ p["key"], x @ p["value"]
-    hidden, weights = blend(x @ p["own"], query / np.float32(np.sqrt(DIMENSIONS)), key, value, p["distance"])
-    nodes, sides, starts = tree.decisions(targets.ravel())
-    own = np.repeat(hidden.reshape(-1, DIMENSIONS), tree.lengths[targets.ravel()], axis=0)
-    branch = p["branch"][nodes]
-    pull = sides / (1 + np.exp(np.clip(sides * (np.einsum("ij,ij->i", own, branch) + p["guess"][nodes]), -30, 30)))
-    d_hidden = np.add.reduceat(pull[:, None] * branch, starts).reshape(hidden.shape)
-    d_weights = d_hidden @ value.transpose(0, 2, 1)
-    d_scores = weights * (d_weights - (weights * d_weights).sum(axis=2, keepdims=True))
-    scaled = d_scores / np.float32(np.sqrt(DIMENSIONS))
-    d = {"query": scaled @ key, "key": scaled.transpose(0, 2, 1) @ query, "value": weights.transpose(0, 2, 1) @ d_hidden, "own": d_hidden}
-    d_x = sum(g @ p[k].T for k, g in d.items())
-    distance = np.bincount(np.abs(DISTANCES).ravel(), d_scores.sum(axis=0).ravel(), WINDOW)
-    for name, gradient in {**{k: np.einsum("bld,ble->de", x, g) for k, g in d.items()}, "distance": distance}.items():
-        squares[name] += (gradient / targets.size) ** 2
-        p[name] += (RATE * gradient / targets.size / np.sqrt(squares[name] + 1e-8)).astype(np.float32)
-    for name, at, gradient in (("branch", nodes, pull[:, None] * own), ("guess", nodes, pull), ("embedding", ids.ravel(), d_x.reshape(-1, DIMENSIONS))):
-        # Numbers of 16 bits sort in linear time.
-        order = np.argsort(at.astype(np.min_scalar_type(at.max())), kind="stable")
-        at = at[order]
-        first = np.flatnonzero(np.diff(at, prepend=-1))
-        found, gradient = at[first], np.add.reduceat(gradient[order], first) / targets.size
-        squares[name][found] += gradient ** 2
-        p[name][found] += RATE * gradient / np.sqrt(squares[name][found] + 1e-8)
+    given, wanted = ids.ravel(), targets.ravel()
+    x = p["embedding"].take(given, axis=0)
+    own, query, key, value = ((x @ p[k]).reshape(*ids.shape, DIMENSIONS) for k in ("own", "query", "key", "value"))
+    query /= ROOT
+    blended, weights = blend(own, query, key, value, p["distance"])
+    hidden = blended.reshape(-1, DIMENSIONS)
+
+    # The pull of a decision is its side times the probability of the other side: s * (1 - s * tanh(margin / 2)) / 2.
+    common = slice(tree.first_common, None)
+    branch, sides = p["branch"][common], tree.common_sides.take(wanted, axis=0).astype(np.float32)
+    pull = hidden @ (branch.T / 2)
+    pull += p["guess"][common] / 2
+    np.tanh(pull, out=pull)
+    pull *= sides
+    np.subtract(1, pull, out=pull)
+    pull *= sides / 2
+    d_hidden = pull @ branch
+    moves = [("branch", common, pull.T @ hidden), ("guess", common, row_sums(pull.T))]
+
+    lengths = tree.rare.take(wanted)
+    nodes, sides, starts = tree.decisions(wanted, lengths)
+    if len(nodes):
+        branch, before = p["branch"].take(nodes, axis=0), np.repeat(hidden, lengths, axis=0)
+        pull = sides * (1 - sides * np.tanh((row_sums(before * branch) + p["guess"].take(nodes)) / 2)) / 2
+        some = np.flatnonzero(lengths)
+        d_hidden[some] += np.add.reduceat(pull[:, None] * branch, starts[some])
+        found, sums = totals(nodes, np.column_stack([before, np.ones_like(pull)]) * pull[:, None])
+        moves += [("branch", found, sums[:, :-1]), ("guess", found, sums[:, -1])]
+
+    d_hidden = d_hidden.reshape(blended.shape)
+    d_scores = d_hidden @ value.transpose(0, 2, 1)
+    d_scores -= row_sums(d_hidden * (blended - own))[:, :, None]
+    d_scores *= weights
+    d = {"query": d_scores @ key / ROOT, "key": d_scores.transpose(0, 2, 1) @ query, "value": weights.transpose(0, 2, 1) @ d_hidden, "own": d_hidden}
+    d = {k: g.reshape(-1, DIMENSIONS) for k, g in d.items()}
+    moves += [(k, slice(None), x.T @ g) for k, g in d.items()]
+    moves += [("distance", slice(None), np.bincount(np.abs(DISTANCES).ravel(), d_scores.sum(axis=0).ravel(), WINDOW)),
+              ("embedding", *totals(given, sum(g @ p[k].T for k, g in d.items())))]
+    for name, at, gradient in moves:
+        gradient = gradient / targets.size
+        square = squares[name][at] + gradient ** 2
+        squares[name][at] = square
+        p[name][at] += (RATE * gradient / np.sqrt(square + 1e-8)).astype(p[name].dtype)
 
 
 def windows(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

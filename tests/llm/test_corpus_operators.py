@@ -297,6 +297,36 @@ def test_language_model_learns_from_every_training_text(spark):
     assert [i for i, word in enumerate(WORDS) if moved[encoding.encode_ordinary(f" {word}")].all()] == [i for i, _, train in texts if train]
 
 
+@pytest.mark.parametrize("size", [3, 400])
+def test_training_step_follows_the_gradient(size):
+    draw = np.random.default_rng(size)
+    tree = attention_model.Tree(1000 / np.arange(1, size + 1))
+    # Common branchings stand in a table, and an id's first decisions are all the others.
+    for i, (start, length, rare) in enumerate(zip(tree.starts, tree.lengths, tree.rare)):
+        nodes, sides = tree.nodes[start:start + length], tree.sides[start:start + length]
+        assert (nodes[:rare] < tree.first_common).all()
+        row = np.zeros(tree.common_sides.shape[1])
+        row[nodes[rare:] - tree.first_common] = sides[rare:]
+        assert (tree.common_sides[i] == row).all()
+    before = {k: v + draw.normal(0, 0.3, v.shape) for k, v in attention_model.first_parameters(tree).items()}
+    ids, targets = draw.integers(0, size, (2, 5, attention_model.WINDOW))
+
+    def mean(p):
+        hidden, _ = attention_model.blend(*np.split(attention_model.projected(p)[ids], 4, axis=2), p["distance"])
+        return attention_model.log_probabilities(p, tree, hidden.reshape(-1, attention_model.DIMENSIONS), targets.ravel()).mean()
+
+    after, squares = {k: v.copy() for k, v in before.items()}, {k: np.zeros_like(v) for k, v in before.items()}
+    attention_model.train_step(after, squares, tree, ids, targets)
+    for name, values in before.items():
+        for at in draw.integers(0, values.size, 12):
+            ahead, behind = ({**before, name: values.copy()} for _ in range(2))
+            ahead[name].flat[at] += 1e-4
+            behind[name].flat[at] -= 1e-4
+            gradient = (mean(ahead) - mean(behind)) / 2e-4
+            assert np.sqrt(squares[name].flat[at]) == pytest.approx(abs(gradient), rel=1e-3, abs=1e-7)
+            assert (after[name] - values).flat[at] == pytest.approx(attention_model.RATE * gradient / np.sqrt(gradient ** 2 + 1e-8), rel=1e-2, abs=1e-4)
+
+
 def test_digest_of_no_spans(spark):
     row = secret_scan.secrets_of_documents(spark, str(data_root() / "sf0.001")).where("spans = ''").first()
     assert row.base_sha256 == hashlib.sha256(b"").hexdigest()
